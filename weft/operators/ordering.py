@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.session import shared_dir
+
 ColumnLike = str | Column
 _POS_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
@@ -28,9 +30,26 @@ def _range_count(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _range_sorted(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
-    keys = [_as_col(c) for c in order_by]
-    return df.repartitionByRange(_range_count(df, num_partitions), *keys).sortWithinPartitions(*keys)
+def _numbered_ranges(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order_by``, with ``_part`` (range
+    number) and ``_pos`` (position inside the range), materialised once.
+
+    A unique tiebreaker taken at the input is appended to the keys, so rows
+    that tie on every key (a hot key) can be split over several ranges.
+    The numbered ranges are checkpointed to the shared checkpoint folder:
+    Spark may draw different range bounds each time a range shuffle is
+    planned, so positions and range sizes must come from one materialised
+    copy.  The checkpoint also cuts the lineage.
+    """
+    shared_dir(df.sparkSession)
+    keys = [_as_col(c) for c in order_by] + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(_range_count(df, num_partitions), *keys).sortWithinPartitions(*keys))
+    tagged = (ranged.withColumn("_rid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_rid", _POS_BITS))
+              .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1))
+              .drop("_rid", "_tie"))
+    return tagged.checkpoint(eager=True)
 
 
 def _range_starts(sizes: DataFrame, part: str, size: str, start: str) -> DataFrame:
@@ -52,15 +71,12 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnLike], index_col: str
     must be identical for the result to be deterministic.  The answer does
     not depend on the input partitioning.
     """
-    ranged = _range_sorted(df, order_by, num_partitions)
-    tagged = (ranged.withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_rid", _POS_BITS))
-              .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1)))
+    tagged = _numbered_ranges(df, order_by, num_partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = _range_starts(sizes, "_part", "_n", "_start")
     out = (tagged.join(F.broadcast(starts), "_part")
            .withColumn(index_col, F.col("_start") + F.col("_pos"))
-           .drop("_rid", "_part", "_pos", "_start"))
+           .drop("_part", "_pos", "_start"))
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(index_col).alias("_first"))
         out = (out.join(firsts, list(partition_by))
@@ -73,18 +89,18 @@ def running_total(df: DataFrame, order_by: Sequence[ColumnLike], value: str, out
                   num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of non-negative ``value`` over all earlier rows.
 
-    Earlier means before in ``order_by``; with ``partition_by`` (leading
-    columns of ``order_by``) the total restarts in every group.
+    Earlier means before in ``order_by``, whose keys must be unique; with
+    ``partition_by`` (leading columns of ``order_by``) the total restarts in
+    every group.
     """
-    ranged = _range_sorted(df, order_by, num_partitions).withColumn("_part", F.spark_partition_id())
-    keys = [_as_col(c) for c in order_by]
-    inside = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    sizes = ranged.groupBy("_part").agg(F.sum(value).alias("_n"))
+    tagged = _numbered_ranges(df, order_by, num_partitions)
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    sizes = tagged.groupBy("_part").agg(F.sum(value).alias("_n"))
     starts = _range_starts(sizes, "_part", "_n", "_start")
     out = (local.join(F.broadcast(starts), "_part")
            .withColumn(out_col, (F.col("_start") + F.col("_local")).cast("bigint"))
-           .drop("_part", "_local", "_start"))
+           .drop("_part", "_pos", "_local", "_start"))
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(out_col).alias("_first"))
         out = (out.join(firsts, list(partition_by))
