@@ -9,7 +9,8 @@ from weft.functions.numbers import finite_double
 from weft.functions.text import drop_final_cr, single_space_fields
 
 
-def _checked(rows: DataFrame) -> DataFrame:
+def checked_points(rows: DataFrame) -> DataFrame:
+    """Every row with x, y and reason (NULL when the row is valid)."""
     f = single_space_fields(drop_final_cr(F.col("line")))
     parsed = rows.select("seq", "arrived", "line", f.alias("_f"))
     x, y = finite_double(F.get(F.col("_f"), 0)), finite_double(F.get(F.col("_f"), 1))
@@ -27,9 +28,9 @@ def read_points(rows: DataFrame) -> DataFrame:
     the first two are finite decimal numbers; further fields are ignored.
     Works on batch and streaming DataFrames alike.
     """
-    return _checked(rows).where(F.col("reason").isNull()).select("seq", "arrived", "x", "y")
+    return checked_points(rows).where(F.col("reason").isNull()).select("seq", "arrived", "x", "y")
 
 
 def point_rejects(rows: DataFrame) -> DataFrame:
     """Rejected rows with seq, arrival time, line and reason."""
-    return _checked(rows).where(F.col("reason").isNotNull()).select("seq", "arrived", "line", "reason")
+    return checked_points(rows).where(F.col("reason").isNotNull()).select("seq", "arrived", "line", "reason")
