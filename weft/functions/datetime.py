@@ -1,4 +1,9 @@
-"""Validation of the unpadded ``D_M_YYYY`` and ``H_M_S`` fields."""
+"""Validation of the unpadded ``D_M_YYYY`` and ``H_M_S`` fields.
+
+Each field is first turned into a struct of its integer parts (NULL when
+its shape is wrong); validity and the timestamp are then computed from the
+struct, so the text is matched and split once.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +14,20 @@ DATE_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}$"
 TIME_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2}$"
 
 
-def _part(text: Column, index: int) -> Column:
-    return F.split(text, "_").getItem(index).cast("int")
+def _parts(text: Column, shape: str, names: tuple[str, str, str]) -> Column:
+    pieces = F.split(text, "_")
+    return F.when(F.coalesce(text.rlike(shape), F.lit(False)),
+                  F.struct(*[pieces.getItem(i).cast("int").alias(n) for i, n in enumerate(names)]))
+
+
+def date_parts(text: Column) -> Column:
+    """struct(day, month, year) of a D_M_YYYY field, NULL when misshapen."""
+    return _parts(text, DATE_SHAPE, ("day", "month", "year"))
+
+
+def clock_parts(text: Column) -> Column:
+    """struct(hour, minute, second) of a H_M_S field, NULL when misshapen."""
+    return _parts(text, TIME_SHAPE, ("hour", "minute", "second"))
 
 
 def _days_in_month(year: Column, month: Column) -> Column:
@@ -20,33 +37,23 @@ def _days_in_month(year: Column, month: Column) -> Column:
             .otherwise(31))
 
 
-def date_ok(text: Column) -> Column:
-    """True when ``text`` is a real Gregorian date written D_M_YYYY.
-
-    Day and month have one or two digits (leading zeros allowed), the year
-    four.  Never NULL for a non-NULL input.
-    """
-    shaped = F.coalesce(text.rlike(DATE_SHAPE), F.lit(False))
-    day, month, year = _part(text, 0), _part(text, 1), _part(text, 2)
-    real = (month >= 1) & (month <= 12) & (day >= 1) & (day <= _days_in_month(year, month))
-    return F.when(shaped, real).otherwise(F.lit(False))
+def real_date(parts: Column) -> Column:
+    """True when date parts form a real Gregorian date; false for NULL parts."""
+    day, month, year = parts["day"], parts["month"], parts["year"]
+    ok = (month >= 1) & (month <= 12) & (day >= 1) & (day <= _days_in_month(year, month))
+    return F.coalesce(ok, F.lit(False))
 
 
-def time_ok(text: Column) -> Column:
-    """True when ``text`` is a clock time H_M_S with parts of one or two digits."""
-    shaped = F.coalesce(text.rlike(TIME_SHAPE), F.lit(False))
-    hour, minute, second = _part(text, 0), _part(text, 1), _part(text, 2)
-    real = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(shaped, real).otherwise(F.lit(False))
+def real_clock(parts: Column) -> Column:
+    """True when clock parts form a time of day; false for NULL parts."""
+    ok = (parts["hour"] <= 23) & (parts["minute"] <= 59) & (parts["second"] <= 59)
+    return F.coalesce(ok, F.lit(False))
 
 
-def local_timestamp(date_text: Column, time_text: Column) -> Column:
-    """TIMESTAMP_NTZ of a date and time field, NULL unless both are real."""
-    valid = date_ok(date_text) & time_ok(time_text)
-    ts = F.make_timestamp_ntz(
-        _part(date_text, 2), _part(date_text, 1), _part(date_text, 0),
-        _part(time_text, 0), _part(time_text, 1), _part(time_text, 2))
-    return F.when(valid, ts)
+def parts_timestamp(date: Column, clock: Column) -> Column:
+    """TIMESTAMP_NTZ of valid date and clock parts (NULL otherwise)."""
+    return F.when(real_date(date) & real_clock(clock), F.make_timestamp_ntz(
+        date["year"], date["month"], date["day"], clock["hour"], clock["minute"], clock["second"]))
 
 
 def half_hour(ts: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal: optional minus, digits, optional point with up to 16 digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,16})?$"
-# Decimal number with optional sign, fraction and exponent.
-FLOAT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Decimal number: optional sign, digits, optional fraction, optional exponent.
+FLOAT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 UNSIGNED_INT = r"^[0-9]+$"
 SIGNED_INT = r"^-?[0-9]+$"
 
@@ -32,8 +32,16 @@ def signed_long(text: Column) -> Column:
     return F.when(_matches(text, SIGNED_INT), text.try_cast("bigint"))
 
 
+def number_double(text: Column) -> Column:
+    """Nearest double of a decimal number field (possibly infinite); NULL if malformed."""
+    return F.when(_matches(text, FLOAT_NUMBER), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value`` when it is a finite double, else NULL."""
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def finite_double(text: Column) -> Column:
     """Nearest double of a decimal number field; NULL if malformed or not finite."""
-    value = F.when(_matches(text, FLOAT_NUMBER), text.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    return finite(number_double(text))

@@ -156,11 +156,18 @@ def matrix_multiply(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
         .select("family", "i", F.col("j").alias("t"), F.col("v").alias("av"))
     b = to_cells(family_rows(rows, right).join(good, "family", "left_semi"), ["family"]) \
         .select("family", F.col("i").alias("t"), "j", F.col("v").alias("bv"))
-    term = F.col("av").cast("decimal(20,0)") * F.col("bv").cast("decimal(20,0)")
-    terms = a.join(b, ["family", "t"]).select("family", "i", "j", term.cast(_WIDE).alias("term"))
-    cells = terms.groupBy("family", "i", "j").agg(
-        F.sum(F.when(fits_long(F.col("term")), F.col("term"))).alias("cell"),
-        F.max((~fits_long(F.col("term"))).cast("int")).alias("_bad_term"))
+    # Exact sums with long arithmetic: a term that overflows 64 bits is NULL
+    # (and rejects the family); other terms are summed as their high and low
+    # 32-bit halves, which cannot overflow for fewer than 2^31 terms, and the
+    # exact cell is rebuilt once per cell.
+    term = F.try_multiply(F.col("av"), F.col("bv"))
+    terms = a.join(b, ["family", "t"]).select(
+        "family", "i", "j", F.shiftright(term, 32).alias("hi"), term.bitwiseAND(0xFFFFFFFF).alias("lo"),
+        term.isNull().cast("int").alias("bad"))
+    sums = terms.groupBy("family", "i", "j").agg(
+        F.sum("hi").alias("_hi"), F.sum("lo").alias("_lo"), F.max("bad").alias("_bad_term"))
+    exact = F.col("_hi").cast(_WIDE) * F.lit(2 ** 32).cast(_WIDE) + F.col("_lo").cast(_WIDE)
+    cells = sums.select("family", "i", "j", F.when(F.col("_bad_term") == 0, exact).alias("cell"), "_bad_term")
     cells = cells.withColumn("_over", (F.col("_bad_term") == 1) | ~fits_long(F.col("cell")))
     over = (cells.groupBy("family").agg(F.max(F.col("_over").cast("int")).alias("_o"))
             .where(F.col("_o") == 1).select("family", F.lit("overflow").alias("reason")))

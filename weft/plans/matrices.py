@@ -19,8 +19,12 @@ def _load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return reader.read_matrix(lines, files), files
 
 
-def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir)[0]
+def read_matrix(spark: SparkSession, tables_dir: str, rejected: str | None = None) -> DataFrame:
+    """Rows of the well-formed matrix files; rejected files and reasons go to ``rejected``."""
+    rows, files = _load(spark, tables_dir)
+    write_table(files.where(F.col("reason").isNotNull()).select("file", "reason"),
+                rejected or f"{run_dir(spark, 'read_matrix')}/rejected")
+    return rows
 
 
 def matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,15 +38,15 @@ def matrix_get(spark: SparkSession, tables_dir: str, i: int = 3, j: int = 1) ->
 
 
 def first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.first_row(read_matrix(spark, tables_dir))
+    return ops.first_row(_load(spark, tables_dir)[0])
 
 
 def matrix_format(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.matrix_format(read_matrix(spark, tables_dir))
+    return ops.matrix_format(_load(spark, tables_dir)[0])
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.matrix_transpose(read_matrix(spark, tables_dir))
+    return ops.matrix_transpose(_load(spark, tables_dir)[0])
 
 
 def matrix_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +59,20 @@ def zip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.zip_rows(rows, files)
 
 
-def matrix_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+def matrix_add(spark: SparkSession, tables_dir: str, rejected: str | None = None) -> DataFrame:
+    """a + c per family; rejected families and reasons go to ``rejected``."""
     rows, files = _load(spark, tables_dir)
-    return ops.matrix_add(rows, files)[0]
+    sums, bad = ops.matrix_add(rows, files)
+    write_table(bad, rejected or f"{run_dir(spark, 'matrix_add')}/rejected")
+    return sums
 
 
-def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def matrix_multiply(spark: SparkSession, tables_dir: str, rejected: str | None = None) -> DataFrame:
+    """a * b per family; rejected families and reasons go to ``rejected``."""
     rows, files = _load(spark, tables_dir)
-    return ops.matrix_multiply(rows, files)[0]
+    products, bad = ops.matrix_multiply(rows, files)
+    write_table(bad, rejected or f"{run_dir(spark, 'matrix_multiply')}/rejected")
+    return products
 
 
 def multiply_matrix_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from weft.session import run_dir
 from weft.sources import points as reader
 from weft.sources.sinks import read_sequence_file, write_sequence_file as write_pairs
 from weft.sources.sinks import write_table
-from weft.sources.tables import read_table
+from weft.sources.tables import read_table, spread
 
 PI_ESTIMATE_SQL = r"""
 WITH f AS (
@@ -17,8 +17,8 @@ WITH f AS (
 ), v AS (
   SELECT TRY_CAST(p[1] AS DOUBLE) AS x, TRY_CAST(p[2] AS DOUBLE) AS y FROM f
   WHERE len(p) >= 2
-    AND regexp_full_match(p[1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-    AND regexp_full_match(p[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(p[1], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(p[2], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
 )
 SELECT count(*) FILTER (WHERE x * x + y * y < 1) AS inside, count(*) AS total,
        CASE WHEN count(*) > 0 THEN 4.0 * count(*) FILTER (WHERE x * x + y * y < 1) / count(*) END AS estimate
@@ -27,24 +27,31 @@ FROM v WHERE isfinite(x) AND isfinite(y)
 
 
 def point_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "point_lines").select("seq", "arrived", "line")
+    return spread(read_table(spark, tables_dir, "point_lines").select("seq", "arrived", "line"))
 
 
-def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reader.read_points(point_rows(spark, tables_dir))
 
 
+def read_points(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Valid points; rejected rows (with seq) are written to ``quarantine``."""
+    rows = point_rows(spark, tables_dir)
+    write_table(reader.point_rejects(rows), quarantine or f"{run_dir(spark, 'read_points')}/rejects")
+    return reader.read_points(rows)
+
+
 def classify_points(spark: SparkSession, tables_dir: str, radius: float = 1.0,
                     inclusive: bool = False) -> DataFrame:
-    return ops.classify_points(read_points(spark, tables_dir), radius, inclusive)
+    return ops.classify_points(valid_points(spark, tables_dir), radius, inclusive)
 
 
 def in_circle_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.in_circle_ratio(read_points(spark, tables_dir))
+    return ops.in_circle_ratio(valid_points(spark, tables_dir))
 
 
 def in_circle_ratio_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.in_circle_ratio(read_points(spark, tables_dir), inclusive=True)
+    return ops.in_circle_ratio(valid_points(spark, tables_dir), inclusive=True)
 
 
 def pi_estimate_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from weft.operators import ordering
 from weft.operators import relational as ops
+from weft.session import run_dir
+from weft.sources.listens import listen_rejects
 from weft.sources.listens import read_listens as parse_listens
+from weft.sources.sinks import write_table
 from weft.sources.tables import read_line_table, read_table
 
 WEIGHTED_MEAN_SQL = r"""
@@ -79,12 +82,19 @@ def is_sorted_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.is_sorted(series(spark, tables_dir), "series_id", "pos", "value", ops.NON_ASCENDING)
 
 
-def read_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_listens(read_line_table(spark, tables_dir, "listen_lines"))
 
 
+def read_listens(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Listening counts; rejected lines (file, offset, line, reason) go to ``quarantine``."""
+    lines = read_line_table(spark, tables_dir, "listen_lines")
+    write_table(listen_rejects(lines), quarantine or f"{run_dir(spark, 'read_listens')}/rejects")
+    return parse_listens(lines)
+
+
 def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track, the user with the most local plays (ties to the smallest user)."""
-    listens = read_listens(spark, tables_dir)
+    listens = valid_listens(spark, tables_dir)
     return ordering.top_per_group(listens, ["track_id"], "local_plays", "user_id", score_alias="score") \
         .select("track_id", "user_id", "score")

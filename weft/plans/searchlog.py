@@ -27,8 +27,11 @@ def search_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_search_log(search_lines(spark, tables_dir))
 
 
-def read_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_records(spark, tables_dir)
+def read_search_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed records; rejected lines (file, offset, line, reason) go to ``quarantine``."""
+    lines = search_lines(spark, tables_dir)
+    write_table(parse_rejects(lines), quarantine or f"{run_dir(spark, 'read_search_log')}/rejects")
+    return parse_search_log(lines)
 
 
 def search_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

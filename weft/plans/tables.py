@@ -50,12 +50,17 @@ def load_city_table(spark: SparkSession, tables_dir: str, table: str | None = No
     return store.upsert_keyed_table(spark, table, ops.city_rows(parse_delimited(lines, names), names))
 
 
-def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_delimited(read_line_table(spark, tables_dir, "city_lines"))
+def read_delimited(spark: SparkSession, tables_dir: str, names: Sequence[str] = CITY_COLUMNS,
+                   quarantine: str | None = None) -> DataFrame:
+    """City lines split under the given names; lines with too many tokens go to ``quarantine``."""
+    lines = read_line_table(spark, tables_dir, "city_lines")
+    write_table(delimited_rejects(lines, names), quarantine or f"{run_dir(spark, 'read_delimited')}/rejects")
+    return parse_delimited(lines, names)
 
 
 def city_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cities = ops.city_rows(read_delimited(spark, tables_dir), CITY_COLUMNS)
+    lines = read_line_table(spark, tables_dir, "city_lines")
+    cities = ops.city_rows(parse_delimited(lines, CITY_COLUMNS), CITY_COLUMNS)
     return geo.city_prefixes(cities)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import vectors as ops
-from weft.sources.tables import read_table
+from weft.sources.tables import read_table, spread
 
 
 def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "vector_pairs")
+    return spread(read_table(spark, tables_dir, "vector_pairs"))
 
 
 def vector_length(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import drop_final_cr, space_tokens
+from weft.sources.checked import rejected, rows_where
 
 CITY_COLUMNS = ("city", "ip1", "ip2")
 
 
-def _checked(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def checked_delimited(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every line with row_key, token count, the named cells and ``reason``."""
     toks = lines.select("file", "offset", "line", space_tokens(drop_final_cr(F.col("line"))).alias("_t"))
     reason = F.when(F.size("_t") > len(names), F.lit("too_many_tokens"))
     return toks.select("file", "offset", "line", F.md5(F.col("line")).alias("row_key"),
@@ -27,10 +29,10 @@ def read_delimited(lines: DataFrame, names: Sequence[str] = CITY_COLUMNS) -> Dat
     is dropped; missing tokens give NULL cells.  Blank lines give no row;
     lines with more tokens than names are rejected.  Repeated lines stay.
     """
-    return (_checked(lines, names).where(F.col("reason").isNull() & (F.col("_n") > 0))
-            .select("file", "offset", "row_key", *names))
+    return rows_where(checked_delimited(lines, names), F.col("reason").isNull() & (F.col("_n") > 0),
+                      ["file", "offset", "row_key", *names])
 
 
 def delimited_rejects(lines: DataFrame, names: Sequence[str] = CITY_COLUMNS) -> DataFrame:
     """Lines with more tokens than names."""
-    return _checked(lines, names).where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
+    return rejected(checked_delimited(lines, names))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from weft.functions.numbers import unsigned_long
 from weft.functions.text import drop_final_cr, drop_trailing_spaces, single_space_fields
+from weft.sources.checked import accepted, rejected
 
 LISTEN_COLUMNS = ("user_id", "track_id", "local_plays", "radio_plays", "skips")
 
 
-def _checked(lines: DataFrame) -> DataFrame:
+def checked_listens(lines: DataFrame) -> DataFrame:
+    """Every line with its five values and ``reason`` (NULL when valid)."""
     body = drop_trailing_spaces(drop_final_cr(F.col("line")))
     parsed = lines.select("file", "offset", "line", single_space_fields(body).alias("_f"))
     values = [unsigned_long(F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(LISTEN_COLUMNS)]
@@ -25,9 +27,9 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def read_listens(lines: DataFrame) -> DataFrame:
     """Valid lines of exactly five unsigned 64-bit integers, in field order."""
-    return _checked(lines).where(F.col("reason").isNull()).select("file", "offset", *LISTEN_COLUMNS)
+    return accepted(checked_listens(lines), ("file", "offset", *LISTEN_COLUMNS))
 
 
 def listen_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with file, offset and reason (field_count or bad_field)."""
-    return _checked(lines).where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
+    return rejected(checked_listens(lines))

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.numbers import finite_double
+from weft.functions.numbers import finite, number_double
 from weft.functions.text import drop_final_cr, single_space_fields
+from weft.sources.checked import accepted, rejected
+
+POINT_COLUMNS = ("seq", "arrived", "x", "y")
 
 
 def checked_points(rows: DataFrame) -> DataFrame:
     """Every row with x, y and reason (NULL when the row is valid)."""
-    f = single_space_fields(drop_final_cr(F.col("line")))
-    parsed = rows.select("seq", "arrived", "line", f.alias("_f"))
-    x, y = finite_double(F.get(F.col("_f"), 0)), finite_double(F.get(F.col("_f"), 1))
-    out = parsed.select("seq", "arrived", "line", x.alias("x"), y.alias("y"), F.size("_f").alias("_n"))
+    split = rows.select("seq", "arrived", "line", single_space_fields(drop_final_cr(F.col("line"))).alias("_f"))
+    f = F.col("_f")
+    parsed = split.select("seq", "arrived", "line", F.size(f).alias("_n"),
+                          number_double(F.get(f, 0)).alias("_x"), number_double(F.get(f, 1)).alias("_y"))
+    values = parsed.select("seq", "arrived", "line", "_n", finite(F.col("_x")).alias("x"),
+                           finite(F.col("_y")).alias("y"))
     reason = (F.when(F.col("_n") < 2, F.lit("field_count"))
               .when(F.col("x").isNull(), F.lit("bad_x"))
               .when(F.col("y").isNull(), F.lit("bad_y")))
-    return out.withColumn("reason", reason)
+    return values.withColumn("reason", reason)
 
 
 def read_points(rows: DataFrame) -> DataFrame:
@@ -28,9 +33,9 @@ def read_points(rows: DataFrame) -> DataFrame:
     the first two are finite decimal numbers; further fields are ignored.
     Works on batch and streaming DataFrames alike.
     """
-    return checked_points(rows).where(F.col("reason").isNull()).select("seq", "arrived", "x", "y")
+    return accepted(checked_points(rows), POINT_COLUMNS)
 
 
 def point_rejects(rows: DataFrame) -> DataFrame:
     """Rejected rows with seq, arrival time, line and reason."""
-    return checked_points(rows).where(F.col("reason").isNotNull()).select("seq", "arrived", "line", "reason")
+    return rejected(checked_points(rows), ("seq", "arrived", "line", "reason"))

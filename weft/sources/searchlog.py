@@ -6,6 +6,9 @@ inside tokens and doubled spaces separate nothing.  A line may hold several
 records.  A line is rejected whole when its token count is not a multiple
 of four or any record has an unreal date or time; blank lines hold no
 records and are not rejected.
+
+Parsing is staged: tokens, then records of raw fields, then their date and
+clock parts, then validity and timestamps, each computed once per line.
 """
 
 from __future__ import annotations
@@ -13,32 +16,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.datetime import date_ok, local_timestamp, time_ok
+from weft.functions.datetime import clock_parts, date_parts, parts_timestamp, real_clock, real_date
 from weft.functions.keywords import keyword_list
 from weft.functions.text import drop_final_cr, space_tokens
+from weft.sources.checked import rejected, rows_where
+
+RECORD_FIELDS = ("record", "date", "time", "ip", "raw", "ts", "last_record")
 
 
-def _checked_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their records as an array and the reason they fail, if any."""
+def checked_search_lines(lines: DataFrame) -> DataFrame:
+    """Lines with ``_recs`` (their records) and ``reason`` (NULL when accepted)."""
     toks = lines.select("file", "offset", "line", space_tokens(drop_final_cr(F.col("line"))).alias("_toks"))
     tk = F.col("_toks")
-    records = F.transform(
+    raw = F.transform(
         F.filter(tk, lambda x, i: i % 4 == 0),
-        lambda x, r: F.struct(
-            r.alias("record"),
-            x.alias("date"),
-            F.get(tk, r * 4 + 1).alias("time"),
-            F.get(tk, r * 4 + 2).alias("ip"),
-            F.get(tk, r * 4 + 3).alias("raw"),
-            date_ok(x).alias("date_ok"),
-            time_ok(F.get(tk, r * 4 + 1)).alias("time_ok"),
-        ))
-    checked = toks.select("file", "offset", "line", F.size(tk).alias("_n"), records.alias("_recs"))
+        lambda x, r: F.struct(r.alias("record"), x.alias("date"), F.get(tk, r * 4 + 1).alias("time"),
+                              F.get(tk, r * 4 + 2).alias("ip"), F.get(tk, r * 4 + 3).alias("raw")))
+    stage1 = toks.select("file", "offset", "line", F.size(tk).alias("_n"), raw.alias("_r"))
+    parts = F.transform("_r", lambda r: F.struct(
+        r["record"].alias("record"), r["date"].alias("date"), r["time"].alias("time"), r["ip"].alias("ip"),
+        r["raw"].alias("raw"), date_parts(r["date"]).alias("dp"), clock_parts(r["time"]).alias("tp")))
+    stage2 = stage1.select("file", "offset", "line", "_n", F.size("_r").alias("_k"), parts.alias("_p"))
+    k = F.col("_k")
+    recs = F.transform("_p", lambda r: F.struct(
+        r["record"].alias("record"), r["date"].alias("date"), r["time"].alias("time"), r["ip"].alias("ip"),
+        r["raw"].alias("raw"), parts_timestamp(r["dp"], r["tp"]).alias("ts"),
+        (r["record"] == k - 1).alias("last_record"),
+        real_date(r["dp"]).alias("date_ok"), real_clock(r["tp"]).alias("time_ok")))
+    stage3 = stage2.select("file", "offset", "line", "_n", recs.alias("_recs"))
     first_bad = F.get(F.filter("_recs", lambda r: ~(r["date_ok"] & r["time_ok"])), 0)
+    stage4 = stage3.select("file", "offset", "line", "_n", "_recs", first_bad.alias("_bad"))
     reason = (F.when(F.col("_n") % 4 != 0, F.lit("token_count"))
-              .when(first_bad.isNotNull(),
-                    F.when(~first_bad["date_ok"], F.lit("bad_date")).otherwise(F.lit("bad_time"))))
-    return checked.withColumn("reason", reason)
+              .when(F.col("_bad").isNotNull(),
+                    F.when(~F.col("_bad.date_ok"), F.lit("bad_date")).otherwise(F.lit("bad_time"))))
+    return stage4.select("file", "offset", "line", "_recs", reason.alias("reason"))
 
 
 def search_record_fields(lines: DataFrame) -> DataFrame:
@@ -47,15 +58,12 @@ def search_record_fields(lines: DataFrame) -> DataFrame:
     Columns: file, offset, line, record, date, time, ip, raw, ts, keywords,
     and last_record (true for the line's final record).
     """
-    recs = (_checked_lines(lines).where(F.col("reason").isNull())
-            .select("file", "offset", "line", F.size("_recs").alias("_k"), F.inline("_recs")))
-    return recs.select(
-        "file", "offset", "line",
-        F.col("record").cast("int").alias("record"),
-        "date", "time", "ip", "raw",
-        local_timestamp(F.col("date"), F.col("time")).alias("ts"),
-        keyword_list(F.col("raw")).alias("keywords"),
-        (F.col("record") == F.col("_k") - 1).alias("last_record"))
+    checked = checked_search_lines(lines)
+    per_line = rows_where(checked, F.col("reason").isNull(), ["file", "offset", "line", "_recs"])
+    recs = per_line.select("file", "offset", "line", F.inline("_recs"))
+    return recs.select("file", "offset", "line", F.col("record").cast("int").alias("record"),
+                       "date", "time", "ip", "raw", "ts", keyword_list(F.col("raw")).alias("keywords"),
+                       "last_record")
 
 
 def read_search_log(lines: DataFrame) -> DataFrame:
@@ -65,7 +73,10 @@ def read_search_log(lines: DataFrame) -> DataFrame:
     ip (the address token as is) and keywords (the '+' pieces of the fourth
     token, empty pieces dropped; possibly empty).
     """
-    return search_record_fields(lines).select("file", "offset", "record", "ts", "ip", "keywords")
+    checked = checked_search_lines(lines)
+    recs = checked.select("file", "offset", F.inline(F.when(F.col("reason").isNull(), F.col("_recs"))))
+    return recs.select("file", "offset", F.col("record").cast("int").alias("record"), "ts", "ip",
+                       keyword_list(F.col("raw")).alias("keywords"))
 
 
 def search_log_rejects(lines: DataFrame) -> DataFrame:
@@ -75,5 +86,4 @@ def search_log_rejects(lines: DataFrame) -> DataFrame:
     otherwise ``bad_date`` or ``bad_time`` for the first failing field,
     records scanned in order and the date before the time.
     """
-    return (_checked_lines(lines).where(F.col("reason").isNotNull())
-            .select("file", "offset", "line", "reason"))
+    return rejected(checked_search_lines(lines))

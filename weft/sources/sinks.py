@@ -21,14 +21,16 @@ def write_text_report(df: DataFrame, key: str | Column, value: str | Column, pat
 
     The sort is a range-partitioned global order, so part files follow one
     another in key order.  With ``partition_by`` one folder per value of that
-    column is written, each holding its lines sorted by key.
+    column is written; rows are range-partitioned on (folder, key), so a
+    large folder is written by several tasks whose part files follow one
+    another in key order.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
     line = F.concat(k, F.lit("\t"), v.cast("string")).alias("value")
     if partition_by:
         out = (df.select(F.col(partition_by), k.alias("_k"), line)
-               .repartition(partition_by).sortWithinPartitions(partition_by, "_k").drop("_k"))
+               .repartitionByRange(partition_by, "_k").sortWithinPartitions(partition_by, "_k").drop("_k"))
         out.write.mode("overwrite").partitionBy(partition_by).text(path)
     else:
         df.select(k.alias("_k"), line).orderBy("_k").drop("_k").write.mode("overwrite").text(path)

@@ -10,14 +10,28 @@ from weft.session import table_path
 LINE_COLUMNS = ("file", "offset", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan has fewer splits.
+
+    A small table stored as one Parquet row group is read by one task, and
+    every per-line parse after it would run on one core.  Large inputs have
+    at least as many splits as cores and are left as they are, so no
+    shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of input tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw line table: ``file``, ``offset`` and ``line``."""
-    return read_table(spark, tables_dir, name).select(*LINE_COLUMNS)
+    """A raw line table: ``file``, ``offset`` and ``line``, spread over the cores."""
+    return spread(read_table(spark, tables_dir, name).select(*LINE_COLUMNS))
 
 
 def read_lines(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weft.operators.points import inside_circle, pi_columns
+from weft.sources.checked import rows_where
 from weft.sources.points import checked_points
 
 POINT_SCHEMA = "seq bigint, arrived timestamp, line string"
@@ -49,14 +50,18 @@ def classified(rows: DataFrame, radius: float = 1.0, inclusive: bool = False) ->
                                            inside_circle(F.col("x"), F.col("y"), radius, inclusive)))
 
 
+def _valid(points: DataFrame) -> DataFrame:
+    return rows_where(points, F.col("reason").isNull(), ["seq", "arrived", "x", "y", "inside"])
+
+
 def running_counts(points: DataFrame) -> DataFrame:
     """Cumulative count per class (inside true or false); counts never expire."""
-    return points.where(F.col("reason").isNull()).groupBy("inside").agg(F.count(F.lit(1)).alias("n"))
+    return _valid(points).groupBy("inside").agg(F.count(F.lit(1)).alias("n"))
 
 
 def running_ratio(points: DataFrame) -> DataFrame:
     """One global aggregate: cumulative inside and total counts."""
-    valid = points.where(F.col("reason").isNull())
+    valid = _valid(points)
     return valid.agg(F.count_if(F.col("inside")).alias("inside"), F.count(F.lit(1)).alias("total"))
 
 
@@ -66,7 +71,7 @@ def windowed_ratio(points: DataFrame, length: str = "10 seconds", slide: str = "
     ``slide`` and last ``length``.  Without a watermark every late row still
     counts in its window (state grows with the number of windows); with one,
     state is bounded and rows later than the watermark are dropped."""
-    valid = points.where(F.col("reason").isNull())
+    valid = _valid(points)
     if watermark:
         valid = valid.withWatermark("arrived", watermark)
     return (valid.groupBy(F.window("arrived", length, slide).alias("w"))
@@ -109,8 +114,8 @@ def per_batch_writer(path: str, summarize):
 def split_writer(valid_path: str, rejected_path: str):
     """foreachBatch function writing valid and rejected rows of each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("reason").isNull()).select("seq", "arrived", "x", "y")
-        rejected = batch.where(F.col("reason").isNotNull()).select("seq", "arrived", "line", "reason")
+        valid = rows_where(batch, F.col("reason").isNull(), ["seq", "arrived", "x", "y"])
+        rejected = rows_where(batch, F.col("reason").isNotNull(), ["seq", "arrived", "line", "reason"])
         valid.write.mode("overwrite").parquet(_batch_folder(valid_path, batch_id))
         rejected.write.mode("overwrite").parquet(_batch_folder(rejected_path, batch_id))
     return write
@@ -119,7 +124,7 @@ def split_writer(valid_path: str, rejected_path: str):
 def reject_writer(path: str):
     """foreachBatch function writing the rejected rows of each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNotNull()).select("seq", "arrived", "line", "reason") \
+        rows_where(batch, F.col("reason").isNotNull(), ["seq", "arrived", "line", "reason"]) \
             .write.mode("overwrite").parquet(_batch_folder(path, batch_id))
     return write
 
