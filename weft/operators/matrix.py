@@ -152,8 +152,12 @@ def matrix_multiply(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
     fam = families(files, left, right)
     checked = fam.withColumn("reason", _shape_reason(fam, F.col("l_cols") == F.col("r_rows")))
     good = checked.where(F.col("reason").isNull()).select("family")
-    a = to_cells(family_rows(rows, left).join(good, "family", "left_semi"), ["family"]) \
-        .select("family", "i", F.col("j").alias("t"), F.col("v").alias("av"))
+    # Each left cell yields one term per right column, so the left rows are
+    # spread over a fixed number of partitions (not coalesced by adaptive
+    # execution, which would size them by their small input bytes).
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_rows = family_rows(rows, left).join(good, "family", "left_semi").repartition(spread, "family", "i")
+    a = to_cells(left_rows, ["family"]).select("family", "i", F.col("j").alias("t"), F.col("v").alias("av"))
     b = to_cells(family_rows(rows, right).join(good, "family", "left_semi"), ["family"]) \
         .select("family", F.col("i").alias("t"), "j", F.col("v").alias("bv"))
     # Exact sums with long arithmetic: a term that overflows 64 bits is NULL

@@ -48,13 +48,33 @@ def vector_scale(a: Column, k: Column) -> Column:
     return F.when(a.isNotNull() & k.isNotNull() & ~_overflowed(trip), F.transform(trip, lambda p: p["r"]))
 
 
+def _nulls(v: Column) -> Column:
+    return F.size(F.filter(v, lambda x: x.isNull()))
+
+
+# Below this bound (with a wide margin under 2^63) a product or sum of two
+# magnitudes computed in doubles cannot overflow 64 bits.
+_SAFE = 9.0e18
+
+
+def _max_abs(v: Column) -> Column:
+    return F.coalesce(F.array_max(F.transform(v, lambda x: F.abs(x.cast("double")))), F.lit(0.0))
+
+
 def vector_outer(a: Column, b: Column) -> Column:
-    """Outer product: row i is a[i] * b; NULL on 64-bit overflow."""
-    rows = F.transform(a, lambda x: F.transform(
-        b, lambda y: F.struct(x.alias("x"), y.alias("y"), F.try_multiply(x, y).alias("r"))))
-    over = F.exists(rows, lambda row: _overflowed(row))
-    return F.when(a.isNotNull() & b.isNotNull() & ~over,
-                  F.transform(rows, lambda row: F.transform(row, lambda p: p["r"])))
+    """Outer product: row i is a[i] * b; NULL on 64-bit overflow.
+
+    The product is built once with ``try_multiply``.  A cell is NULL when
+    either factor is NULL or the exact product overflows, so an overflow
+    shows as more NULL cells than the NULL factors explain; the cells are
+    only counted when the largest magnitudes could overflow at all.
+    """
+    rows = F.transform(a, lambda x: F.transform(b, lambda y: F.try_multiply(x, y)))
+    null_cells = F.aggregate(rows, F.lit(0), lambda acc, row: acc + _nulls(row))
+    na, nb = _nulls(a), _nulls(b)
+    explained = na * F.size(b) + F.size(a) * nb - na * nb
+    exact = F.when(_max_abs(a) * _max_abs(b) < F.lit(_SAFE), F.lit(True)).otherwise(null_cells == explained)
+    return F.when(a.isNotNull() & b.isNotNull() & exact, rows)
 
 
 def vector_format(a: Column) -> Column:

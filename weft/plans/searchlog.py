@@ -18,6 +18,75 @@ from weft.sources.sinks import write_table, write_text_report
 from weft.sources.tables import read_line_table
 
 
+# Accepted search records stated in DuckDB SQL, as a common table
+# expression ``records`` over the ``search_log`` table.
+SEARCH_RECORDS_CTE = r"""
+WITH t AS (
+  SELECT file, "offset", list_filter(string_split(regexp_replace(line, '\r$', ''), ' '), lambda x: x <> '') AS toks
+  FROM search_log
+), r AS (
+  SELECT file, "offset", len(toks) AS n, unnest(range(len(toks) // 4)) AS rec, toks FROM t
+), f AS (
+  SELECT file, "offset", n, rec, toks[4 * rec + 1] AS d, toks[4 * rec + 2] AS tm, toks[4 * rec + 3] AS ip,
+         toks[4 * rec + 4] AS raw,
+         CASE WHEN regexp_full_match(toks[4 * rec + 1], '[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}')
+              THEN string_split(toks[4 * rec + 1], '_') END AS dp,
+         CASE WHEN regexp_full_match(toks[4 * rec + 2], '[0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2}')
+              THEN string_split(toks[4 * rec + 2], '_') END AS tp
+  FROM r
+), v AS (
+  SELECT *, dp[1]::INT AS dd, dp[2]::INT AS mm, dp[3]::INT AS yy, tp[1]::INT AS hh, tp[2]::INT AS mi,
+         tp[3]::INT AS ss FROM f
+), g AS (
+  SELECT *, coalesce(mm BETWEEN 1 AND 12 AND dd >= 1 AND hh <= 23 AND mi <= 59 AND ss <= 59 AND dd <=
+           CASE WHEN mm = 2 THEN CASE WHEN (yy % 4 = 0 AND yy % 100 <> 0) OR yy % 400 = 0 THEN 29 ELSE 28 END
+                WHEN mm IN (4, 6, 9, 11) THEN 30 ELSE 31 END, false) AS good
+  FROM v
+), ok_lines AS (
+  SELECT file, "offset" FROM g GROUP BY file, "offset", n HAVING n % 4 = 0 AND bool_and(good)
+), records AS (
+  SELECT g.file, g."offset", rec, mm AS month, hh AS hour, mi AS minute, ss AS second, ip,
+         CASE WHEN mi < 30 THEN 0 ELSE 30 END AS slot_minute,
+         list_filter(string_split(raw, '+'), lambda x: x <> '') AS keywords
+  FROM g JOIN ok_lines USING (file, "offset")
+)
+"""
+
+KEYWORD_COUNTS_SQL = SEARCH_RECORDS_CTE + r"""
+SELECT hour, slot_minute, keyword, count(*) AS n
+FROM (SELECT hour, slot_minute, unnest(keywords) AS keyword FROM records)
+GROUP BY hour, slot_minute, keyword
+"""
+
+TOP_KEYWORD_BY_SLOT_SQL = SEARCH_RECORDS_CTE + r"""
+, counts AS (
+  SELECT hour, slot_minute, keyword, count(*) AS n
+  FROM (SELECT hour, slot_minute, unnest(keywords) AS keyword FROM records)
+  GROUP BY hour, slot_minute, keyword
+), best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hour, slot_minute ORDER BY n DESC, keyword) AS rk
+                 FROM counts) WHERE rk = 1
+)
+SELECT s.hour, s.slot_minute, b.keyword, coalesce(b.n, 0) AS n
+FROM (SELECT DISTINCT hour, slot_minute FROM records) s
+LEFT JOIN best b ON s.hour = b.hour AND s.slot_minute = b.slot_minute
+"""
+
+TOP_KEYWORD_BY_MONTH_SLOT_SQL = SEARCH_RECORDS_CTE + r"""
+, counts AS (
+  SELECT month, hour, slot_minute, keyword, count(*) AS n
+  FROM (SELECT month, hour, slot_minute, unnest(keywords) AS keyword FROM records)
+  GROUP BY month, hour, slot_minute, keyword
+), best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY month, hour, slot_minute ORDER BY n DESC, keyword) AS rk
+                 FROM counts) WHERE rk = 1
+)
+SELECT s.month, s.hour, s.slot_minute, b.keyword, coalesce(b.n, 0) AS n
+FROM (SELECT DISTINCT month, hour, slot_minute FROM records) s
+LEFT JOIN best b ON s.month = b.month AND s.hour = b.hour AND s.slot_minute = b.slot_minute
+"""
+
+
 def search_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, "search_log")
 
