@@ -78,3 +78,20 @@ def test_top_per_group(spark, tables):
                 best[track] = (user, local)
     got = {r.track_id: (r.user_id, r.score) for r in relational.top_per_group(spark, tables).collect()}
     assert got == best
+
+
+def test_track_play_totals(spark, tables):
+    per_track = {}
+    for r in brute.rows(tables, "listen_lines"):
+        v = brute.listen_line(r["line"])
+        if v:
+            t = per_track.setdefault(v[1], [set(), 0, 0, 0, 0])
+            t[0].add(v[0])
+            t[1] += 1
+            t[2] += v[2]
+            t[3] += v[3]
+            t[4] += v[4]
+    expected = {k: (len(u), n, lp, rp, sk) for k, (u, n, lp, rp, sk) in per_track.items()}
+    got = {r.track_id: (r.listeners, r.lines, int(r.local_plays), int(r.radio_plays), int(r.skips))
+           for r in relational.track_play_totals(spark, tables).collect()}
+    assert got == expected

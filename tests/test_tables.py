@@ -4,6 +4,7 @@ from tests import brute
 from weft.operators import geo
 from weft.operators import keyed as ops
 from weft.plans import tables
+from weft.plans import tables as tables_plan
 from weft.sources import keyed as store
 from weft.sources.delimited import read_delimited
 from weft.sources.searchlog import search_record_fields
@@ -77,3 +78,23 @@ def test_jobs_match_rules(spark, odd):
     cities = tables.load_city_table(spark, odd).count()
     assert union.count() == len(conns) + cities
     assert tables.read_keyed_table(spark, odd).count() == cities
+
+
+def test_keyword_counts_by_locality(spark, tables):
+    from collections import Counter
+    claims = {}
+    for r in brute.rows(tables, "city_lines"):
+        reason, cells = brute.city_line(r["line"])
+        if reason is None:
+            for ip in cells[1:]:
+                p = brute.prefix(ip, strip=False)
+                if ip is not None and p is not None:
+                    claims.setdefault(p, set()).add(cells[0])
+    owner = {p: min(c, key=brute.utf8_key) for p, c in claims.items()}
+    expected = Counter()
+    for f, o, i, ts, ip, kws in brute.search_records(brute.rows(tables, "search_log")):
+        loc = owner.get(brute.prefix(ip), "default")
+        for kw in kws:
+            expected[(loc, kw)] += 1
+    got = {(r.locality, r.keyword): r.n for r in tables_plan.keyword_counts_by_locality(spark, tables).collect()}
+    assert got == dict(expected)

@@ -38,3 +38,19 @@ def locate_connections(connections: DataFrame, prefixes: DataFrame) -> DataFrame
     located = conns.join(prefix_owner(prefixes), "prefix", "left")
     return located.select("row_key", "address", "prefix",
                           F.coalesce(F.col("locality"), F.lit(DEFAULT_LOCALITY)).alias("locality"))
+
+
+def keyword_counts_by_locality(records: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Keyword occurrences per locality of the searching address.
+
+    Each search record is located by the /16 prefix of its address (the
+    smallest city name owning it, else 'default'); the result has one row
+    per locality and keyword with n, the number of occurrences.  Records are
+    joined to the prefix owners before their keywords are exploded, and the
+    count combines partial results in each task.
+    """
+    located = (records.select(ip_prefix(F.col("ip")).alias("prefix"), "keywords")
+               .join(prefix_owner(prefixes), "prefix", "left"))
+    words = located.select(F.coalesce(F.col("locality"), F.lit(DEFAULT_LOCALITY)).alias("locality"),
+                           F.explode("keywords").alias("keyword"))
+    return words.groupBy("locality", "keyword").agg(F.count(F.lit(1)).alias("n"))

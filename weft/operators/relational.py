@@ -73,3 +73,23 @@ def is_sorted(df: DataFrame, by: str, order_by: str, value: str,
         F.max(F.col(value).isNull().cast("int")).alias("_nulls"),
         F.bool_and(ordered(F.col(value), F.col("_next"))).alias("_ok"))
     return verdict.select(by, F.when(F.col("_nulls") == 0, F.coalesce(F.col("_ok"), F.lit(True))).alias("is_sorted"))
+
+
+def track_play_totals(listens: DataFrame) -> DataFrame:
+    """Per track: listeners (distinct users), lines, and exact totals of
+    local plays, radio plays and skips.
+
+    Distinct users are counted by first reducing to (track, user) pairs, so
+    both aggregations combine partial results in each task and a popular
+    track is not gathered in one task.
+    """
+    wide = "decimal(38,0)"
+    per_user = listens.groupBy("track_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("local_plays").cast(wide)).alias("_local"),
+        F.sum(F.col("radio_plays").cast(wide)).alias("_radio"),
+        F.sum(F.col("skips").cast(wide)).alias("_skips"))
+    return per_user.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("_lines").alias("lines"),
+        F.sum("_local").cast(wide).alias("local_plays"), F.sum("_radio").cast(wide).alias("radio_plays"),
+        F.sum("_skips").cast(wide).alias("skips"))

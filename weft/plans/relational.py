@@ -98,3 +98,8 @@ def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     listens = valid_listens(spark, tables_dir)
     return ordering.top_per_group(listens, ["track_id"], "local_plays", "user_id", score_alias="score") \
         .select("track_id", "user_id", "score")
+
+
+def track_play_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners, lines and play and skip totals per track."""
+    return ops.track_play_totals(valid_listens(spark, tables_dir))

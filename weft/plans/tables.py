@@ -19,7 +19,7 @@ from weft.session import run_dir
 from weft.sources import keyed as store
 from weft.sources.delimited import CITY_COLUMNS, delimited_rejects
 from weft.sources.delimited import read_delimited as parse_delimited
-from weft.sources.searchlog import search_log_rejects, search_record_fields
+from weft.sources.searchlog import read_search_log, search_log_rejects, search_record_fields
 from weft.sources.sinks import write_table
 from weft.sources.tables import read_line_table
 
@@ -115,3 +115,9 @@ def update_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = geo.locate_connections(conns, geo.city_prefixes(cities))
     merged = store.upsert_keyed_table(spark, table, located.select("row_key", "locality"))
     return merged.where(F.col("address").isNotNull()).select("row_key", "address", "locality")
+
+
+def keyword_counts_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences per city of the searching address (or 'default')."""
+    lines = read_line_table(spark, tables_dir, "search_log")
+    return geo.keyword_counts_by_locality(read_search_log(lines), city_prefixes(spark, tables_dir))
