@@ -18,9 +18,13 @@ def content_key(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_by_content(lines: DataFrame) -> DataFrame:
-    """One row per distinct line text: row_key, line and copies."""
-    return (lines.groupBy(F.md5(F.col("line")).alias("row_key"))
-            .agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("copies")))
+    """One row per distinct line text: row_key, line and copies.
+
+    The key is a function of the line, so grouping on both keeps the
+    aggregation hash-based with partial counts in every task.
+    """
+    return (lines.groupBy(F.md5(F.col("line")).alias("row_key"), "line")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def connection_rows(fields: DataFrame, names: Sequence[str] = CONNECTION_CELLS) -> DataFrame:
@@ -28,18 +32,19 @@ def connection_rows(fields: DataFrame, names: Sequence[str] = CONNECTION_CELLS)
 
     The cells hold the raw tokens of the line's last record under the given
     names; the keyword cell gains a trailing '+' when it holds none.
-    Identical lines share a key and collapse to one row.
+    Identical lines share a key and identical cells, so they collapse to
+    one row under a plain ``distinct``.
     """
     last = fields.where(F.col("last_record"))
     cells = [F.col("date"), F.col("time"), F.col("ip"), stored_keywords(F.col("raw"))]
     rows = last.select(F.md5(F.col("line")).alias("row_key"),
                        *[c.alias(n) for c, n in zip(cells, names)])
-    return rows.dropDuplicates(["row_key"])
+    return rows.distinct()
 
 
 def city_rows(delimited: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per distinct accepted city line: row_key and the named cells."""
-    return delimited.select("row_key", *names).dropDuplicates(["row_key"])
+    return delimited.select("row_key", *names).distinct()
 
 
 def with_cell(table: DataFrame, cell: str = "address", present: bool = True) -> DataFrame:

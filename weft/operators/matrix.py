@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.formatting import vector_text
+from weft.session import shared_dir
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 _WIDE = "decimal(38,0)"
@@ -172,7 +173,11 @@ def matrix_multiply(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
         F.sum("hi").alias("_hi"), F.sum("lo").alias("_lo"), F.max("bad").alias("_bad_term"))
     exact = F.col("_hi").cast(_WIDE) * F.lit(2 ** 32).cast(_WIDE) + F.col("_lo").cast(_WIDE)
     cells = sums.select("family", "i", "j", F.when(F.col("_bad_term") == 0, exact).alias("cell"), "_bad_term")
-    cells = cells.withColumn("_over", (F.col("_bad_term") == 1) | ~fits_long(F.col("cell")))
+    # The family-wide overflow rule reads the cell sums twice (to list the
+    # overflowing families and to keep the others); they are materialised
+    # once so the term join is not computed again.  They are output-sized.
+    shared_dir(rows.sparkSession)
+    cells = cells.withColumn("_over", (F.col("_bad_term") == 1) | ~fits_long(F.col("cell"))).checkpoint(eager=True)
     over = (cells.groupBy("family").agg(F.max(F.col("_over").cast("int")).alias("_o"))
             .where(F.col("_o") == 1).select("family", F.lit("overflow").alias("reason")))
     kept = cells.join(over, "family", "left_anti").select("family", "i", "j", F.col("cell").cast("bigint").alias("v"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import matrix as ops
-from weft.session import run_dir
+from weft.session import run_dir, shared_dir
 from weft.sources import matrix as reader
 from weft.sources.sinks import write_table
 from weft.sources.tables import read_line_table
@@ -15,7 +15,10 @@ from weft.sources.tables import read_line_table
 def _load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows of accepted files, per-file summary)."""
     lines = read_line_table(spark, tables_dir, "matrix_lines")
-    files = reader.matrix_files(reader.parse_matrix_lines(lines))
+    # One small row per file, read by several steps: materialised once so
+    # the lines are not parsed again for each of them.
+    shared_dir(spark)
+    files = reader.matrix_files(reader.parse_matrix_lines(lines)).checkpoint(eager=True)
     return reader.read_matrix(lines, files), files
 
 

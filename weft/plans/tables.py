@@ -26,27 +26,31 @@ from weft.sources.tables import read_line_table
 
 def load_search_log_table(spark: SparkSession, tables_dir: str, table: str | None = None,
                           names: Sequence[str] = ops.CONNECTION_CELLS,
-                          quarantine: str | None = None) -> DataFrame:
+                          quarantine: str | None = None, keep_rejects: bool = True) -> DataFrame:
     """Upsert the accepted search log lines into the connections table.
 
-    Rejected lines go to ``quarantine``.  Reloading the same lines leaves
-    the table unchanged, since identical lines share a key and supply the
-    same cells.  Returns the table's new version.
+    Rejected lines go to ``quarantine`` (skipped with ``keep_rejects=False``,
+    when only the table is wanted).  Reloading the same lines leaves the
+    table unchanged, since identical lines share a key and supply the same
+    cells.  Returns the table's new version.
     """
     base = run_dir(spark, "load_search_log_table")
     table = table or f"{base}/connections"
     lines = read_line_table(spark, tables_dir, "search_log")
-    write_table(search_log_rejects(lines), quarantine or f"{base}/rejects")
+    if keep_rejects:
+        write_table(search_log_rejects(lines), quarantine or f"{base}/rejects")
     return store.upsert_keyed_table(spark, table, ops.connection_rows(search_record_fields(lines), names))
 
 
 def load_city_table(spark: SparkSession, tables_dir: str, table: str | None = None,
-                    names: Sequence[str] = CITY_COLUMNS, quarantine: str | None = None) -> DataFrame:
+                    names: Sequence[str] = CITY_COLUMNS, quarantine: str | None = None,
+                    keep_rejects: bool = True) -> DataFrame:
     """Upsert the accepted city lines into the cities table; returns the new version."""
     base = run_dir(spark, "load_city_table")
     table = table or f"{base}/cities"
     lines = read_line_table(spark, tables_dir, "city_lines")
-    write_table(delimited_rejects(lines, names), quarantine or f"{base}/rejects")
+    if keep_rejects:
+        write_table(delimited_rejects(lines, names), quarantine or f"{base}/rejects")
     return store.upsert_keyed_table(spark, table, ops.city_rows(parse_delimited(lines, names), names))
 
 
@@ -66,7 +70,7 @@ def city_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The connections table as loaded from the search log."""
-    return load_search_log_table(spark, tables_dir)
+    return load_search_log_table(spark, tables_dir, keep_rejects=False)
 
 
 def with_cell(spark: SparkSession, tables_dir: str, cell: str = "address", present: bool = True) -> DataFrame:
@@ -80,13 +84,13 @@ def format_log_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_keyed_table(spark: SparkSession, tables_dir: str, cells: Sequence[str] = CITY_COLUMNS) -> DataFrame:
     """The wanted cells of every row of the cities table."""
     base = run_dir(spark, "read_keyed_table")
-    load_city_table(spark, tables_dir, table=f"{base}/cities", quarantine=f"{base}/rejects")
+    load_city_table(spark, tables_dir, table=f"{base}/cities", keep_rejects=False)
     return store.read_keyed_table(spark, f"{base}/cities", cells)
 
 
 def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     conns = connections(spark, tables_dir)
-    cities = load_city_table(spark, tables_dir)
+    cities = load_city_table(spark, tables_dir, keep_rejects=False)
     out = ops.union_tables({"connection": conns, "city": cities})
     return out.select("source", "row_key", *ops.CONNECTION_CELLS, *CITY_COLUMNS)
 
@@ -99,7 +103,7 @@ def upsert_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the located (row_key, locality) rows into the connections table."""
     base = run_dir(spark, "upsert_keyed_table")
     table = f"{base}/connections"
-    conns = load_search_log_table(spark, tables_dir, table=table, quarantine=f"{base}/rejects")
+    conns = load_search_log_table(spark, tables_dir, table=table, keep_rejects=False)
     updates = geo.locate_connections(conns, city_prefixes(spark, tables_dir)).select("row_key", "locality")
     merged = store.upsert_keyed_table(spark, table, updates)
     return merged.select("row_key", *ops.CONNECTION_CELLS, "locality")
@@ -110,8 +114,8 @@ def update_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
     connections table, using the cities table; other cells stay."""
     base = run_dir(spark, "update_localities")
     table = f"{base}/connections"
-    conns = load_search_log_table(spark, tables_dir, table=table, quarantine=f"{base}/conn_rejects")
-    cities = load_city_table(spark, tables_dir, table=f"{base}/cities", quarantine=f"{base}/city_rejects")
+    conns = load_search_log_table(spark, tables_dir, table=table, keep_rejects=False)
+    cities = load_city_table(spark, tables_dir, table=f"{base}/cities", keep_rejects=False)
     located = geo.locate_connections(conns, geo.city_prefixes(cities))
     merged = store.upsert_keyed_table(spark, table, located.select("row_key", "locality"))
     return merged.where(F.col("address").isNotNull()).select("row_key", "address", "locality")

@@ -66,6 +66,18 @@ def read_keyed_table(spark: SparkSession, path: str, cells: Sequence[str] | None
     return table.select(KEY, *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cells])
 
 
+def collapse_updates(updates: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per key: identical updates collapse; differing updates of one
+    key raise an error when the result is computed."""
+    cells = [c for c in updates.columns if c != key]
+    packed = F.struct(*[F.col(c) for c in cells])
+    return (updates.groupBy(key).agg(F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
+            .select(key, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+                    .otherwise(F.raise_error(F.concat(F.lit("conflicting updates for key "), F.col(key))))
+                    .alias("_u"))
+            .select(key, *[F.col(f"_u.{c}").alias(c) for c in cells]))
+
+
 def merge_updates(current: DataFrame, updates: DataFrame, key: str = KEY) -> DataFrame:
     """Merge keyed updates into a table.
 
@@ -75,12 +87,7 @@ def merge_updates(current: DataFrame, updates: DataFrame, key: str = KEY) -> Dat
     one key raise an error when the result is computed.
     """
     cells = [c for c in updates.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in cells])
-    dedup = (updates.groupBy(key).agg(F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
-             .select(key, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-                     .otherwise(F.raise_error(F.concat(F.lit("conflicting updates for key "), F.col(key))))
-                     .alias("_u"))
-             .select(key, *[F.col(f"_u.{c}").alias(c) for c in cells]))
+    dedup = collapse_updates(updates, key)
     old_cols = [c for c in current.columns if c != key]
     merged = current.alias("o").join(dedup.alias("u"), key, "full")
     out = [F.col(key)]
@@ -98,8 +105,7 @@ def upsert_keyed_table(spark: SparkSession, path: str, updates: DataFrame, key:
     """Merge ``updates`` into the table at ``path`` as a new version; return it."""
     folder = latest_version(spark, path)
     if folder is None:
-        current = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in updates.dtypes))
+        merged = collapse_updates(updates, key)
     else:
-        current = spark.read.parquet(folder)
-    merged = merge_updates(current, updates, key)
+        merged = merge_updates(spark.read.parquet(folder), updates, key)
     return spark.read.parquet(write_version(merged, path))

@@ -10,19 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.numbers import signed_long
 from weft.functions.text import drop_trailing_spaces, single_space_fields
 from weft.operators.ordering import with_row_index
 
 
+# A well-formed matrix line: integers separated by single spaces.
+ROW_SHAPE = r"^-?[0-9]+( -?[0-9]+)*$"
+
+
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed cells: file, offset, row, n_fields, empty, bad."""
-    body = drop_trailing_spaces(F.col("line"))
-    parsed = lines.select("file", "offset", body.alias("_b"),
-                          F.transform(single_space_fields(body), signed_long).alias("row"))
+    """Every line with its parsed cells: file, offset, row, n_fields, empty, bad.
+
+    The line's shape is checked with one regular expression; each field is
+    then cast, and a field outside 64 bits casts to NULL and marks the line
+    bad.
+    """
+    body = lines.select("file", "offset", drop_trailing_spaces(F.col("line")).alias("_b"))
+    b = F.col("_b")
+    parsed = body.select("file", "offset", "_b", F.coalesce(b.rlike(ROW_SHAPE), F.lit(False)).alias("_shaped"),
+                         F.transform(single_space_fields(b), lambda x: x.try_cast("bigint")).alias("row"))
     return parsed.select("file", "offset", "row", F.size("row").alias("n_fields"),
                          (F.col("_b") == "").alias("empty"),
-                         F.exists("row", lambda v: v.isNull()).alias("bad"))
+                         (~F.col("_shaped") | F.exists("row", lambda v: v.isNull())).alias("bad"))
 
 
 def matrix_files(parsed: DataFrame) -> DataFrame:
