@@ -84,3 +84,22 @@ def test_matrix_files(spark, tables):
     assert got == expected
     shapes = sorted((f, v[2], v[3], v[4]) for f, v in files.items() if v[1] in (None, "ragged"))
     assert sorted(tuple(r) for r in matrices.matrix_shape(spark, tables).collect()) == shapes
+
+
+def test_line_terminators_inside_fields(spark):
+    # Made-up lines whose fields end in a carriage return or line separator
+    # that is not the single final one dropped by the readers.
+    from weft.sources.listens import read_listens as parse_listens
+    from weft.sources.matrix import matrix_files, parse_matrix_lines
+    from weft.sources.sales import read_sales as parse_sales
+    from weft.sources.searchlog import read_search_log as parse_log
+
+    def lines(*texts):
+        return spark.createDataFrame([("f.txt", i, t) for i, t in enumerate(texts)],
+                                     "file string, offset bigint, line string")
+
+    assert parse_listens(lines("1 2 3 4 5\r\r", "1 2 3 4 5\r")).count() == 1
+    assert parse_sales(lines("1_1_2014 1_1_1 s 1.5\u2028 p c", "1_1_2014 1_1_1 s 1.5 p c")).count() == 1
+    assert parse_log(lines("1_1_2014\u2028 1_1_1 ip kw", "1_1_2014 1_1_1\u0085 ip kw", "1_1_2014 1_1_1 ip kw \r\r")).count() == 0
+    reasons = {r.file: r.reason for r in matrix_files(parse_matrix_lines(lines("1 2\r"))).collect()}
+    assert reasons == {"f.txt": "bad_field"}

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}$"
-TIME_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2}$"
+DATE_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}\z"
+TIME_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2}\z"
 
 
 def _parts(text: Column, shape: str, names: tuple[str, str, str]) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal: optional minus, digits, optional point with up to 16 digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,16})?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,16})?\z"
 # Decimal number: optional sign, digits, optional fraction, optional exponent.
-FLOAT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-UNSIGNED_INT = r"^[0-9]+$"
-SIGNED_INT = r"^-?[0-9]+$"
+FLOAT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+UNSIGNED_INT = r"^[0-9]+\z"
+SIGNED_INT = r"^-?[0-9]+\z"
 
 
 def _matches(text: Column, pattern: str) -> Column:

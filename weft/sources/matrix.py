@@ -15,7 +15,7 @@ from weft.operators.ordering import with_row_index
 
 
 # A well-formed matrix line: integers separated by single spaces.
-ROW_SHAPE = r"^-?[0-9]+( -?[0-9]+)*$"
+ROW_SHAPE = r"^-?[0-9]+( -?[0-9]+)*\z"
 
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
