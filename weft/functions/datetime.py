@@ -11,6 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{4}\z"
+
+# Patterns of the real values themselves, for matching whole lines at once.
+# A four-digit leap year: divisible by 4 but not by 100, or by 400.
+LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+# A real Gregorian D_M_YYYY date: days 1-28 of any month, 29 and 30 of any
+# month but February, 31 of the long months, and 29 February of leap years.
+REAL_DATE = (r"(?:(?:0?[1-9]|1[0-9]|2[0-8])_(?:0?[1-9]|1[0-2])_[0-9]{4}"
+             r"|(?:29|30)_(?:0?[13-9]|1[0-2])_[0-9]{4}"
+             r"|31_(?:0?[13578]|1[02])_[0-9]{4}"
+             r"|29_0?2_" + LEAP_YEAR + ")")
+# A real H_M_S clock time: hours 0-23, minutes and seconds 0-59.
+REAL_CLOCK = r"(?:[01]?[0-9]|2[0-3])_[0-5]?[0-9]_[0-5]?[0-9]"
 TIME_SHAPE = r"^[0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2}\z"
 
 

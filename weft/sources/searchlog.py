@@ -7,8 +7,11 @@ records.  A line is rejected whole when its token count is not a multiple
 of four or any record has an unreal date or time; blank lines hold no
 records and are not rejected.
 
-Parsing is staged: tokens, then records of raw fields, then their date and
-clock parts, then validity and timestamps, each computed once per line.
+Records are parsed in stages: tokens, then records of raw fields, then
+their date and clock parts, then validity and timestamps, each computed
+once per line.  For the rejected-lines output, one regular expression over
+the whole line first picks the lines that fail, and only those go through
+the staged check that names the first failing field.
 """
 
 from __future__ import annotations
@@ -16,12 +19,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.datetime import clock_parts, date_parts, parts_timestamp, real_clock, real_date
+from weft.functions.datetime import REAL_CLOCK, REAL_DATE, clock_parts, date_parts, parts_timestamp, real_clock, real_date
 from weft.functions.keywords import keyword_list
 from weft.functions.text import drop_final_cr, space_tokens
 from weft.sources.checked import rejected, rows_where
 
-RECORD_FIELDS = ("record", "date", "time", "ip", "raw", "ts", "last_record")
+# One record: a real date, a real clock time, an address and a keyword field.
+RECORD = rf"{REAL_DATE} +{REAL_CLOCK} +[^ ]+ +[^ ]+"
+# An accepted line: any number of records (none for a blank line).
+ACCEPTED_LINE = rf"^ *(?:{RECORD}(?: +{RECORD})*)? *\z"
+
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    body = lines.select("file", "offset", "line", drop_final_cr(F.col("line")).alias("_body"))
+    b = F.col("_body")
+    return body.select("file", "offset", "line", "_body", F.coalesce(b.rlike(ACCEPTED_LINE), F.lit(False)).alias("_ok"))
 
 
 def checked_search_lines(lines: DataFrame) -> DataFrame:
@@ -86,4 +98,5 @@ def search_log_rejects(lines: DataFrame) -> DataFrame:
     otherwise ``bad_date`` or ``bad_time`` for the first failing field,
     records scanned in order and the date before the time.
     """
-    return rejected(checked_search_lines(lines))
+    failing = rows_where(_with_verdict(lines), ~F.col("_ok"), ["file", "offset", "line"])
+    return rejected(checked_search_lines(failing))
