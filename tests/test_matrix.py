@@ -5,11 +5,11 @@ from weft.operators import matrix as ops
 from weft.plans import matrices
 from weft.sources.matrix import matrix_files, parse_matrix_lines, read_matrix
 
-M1 = [[1, 1, -1], [4, 0, 2], [1, 0, 0], [5, 7, -1]]
-M2 = [[2, -1, 3, 5], [3, -2, 6, 2], [0, 1, -3, 7]]
-M3 = [[5, -4, 12, 0], [8, -2, 6, 34], [2, -1, 3, 5], [31, -20, 60, 32]]
-M4 = [[2, 2, -2], [8, 0, 4], [2, 0, 0], [10, 14, -2]]
-M5 = [[2, 8, 2, 10], [2, 0, 0, 14], [-2, 4, 0, -2]]
+LEFT = [[1, 1, -1], [4, 0, 2], [1, 0, 0], [5, 7, -1]]
+RIGHT = [[2, -1, 3, 5], [3, -2, 6, 2], [0, 1, -3, 7]]
+PRODUCT = [[5, -4, 12, 0], [8, -2, 6, 34], [2, -1, 3, 5], [31, -20, 60, 32]]
+LEFT_TWICE = [[2, 2, -2], [8, 0, 4], [2, 0, 0], [10, 14, -2]]
+LEFT_TWICE_T = [[2, 8, 2, 10], [2, 0, 0, 14], [-2, 4, 0, -2]]
 
 
 def _lines(spark, files):
@@ -37,21 +37,21 @@ def _as_lists(df, key, i="i"):
 
 
 def test_golden(spark):
-    rows, info = _load(spark, {"f1_a.txt": M1, "f1_b.txt": M2, "f1_c.txt": M1,
-                               "f2_a.txt": M1, "f2_c.txt": M3, "f3_a.txt": M5, "f3_c.txt": M2})
+    rows, info = _load(spark, {"f1_a.txt": LEFT, "f1_b.txt": RIGHT, "f1_c.txt": LEFT,
+                               "f2_a.txt": LEFT, "f2_c.txt": PRODUCT, "f3_a.txt": LEFT_TWICE_T, "f3_c.txt": RIGHT})
     assert {r.file: r.v for r in ops.matrix_get(rows, info, 3, 1).collect()}["f1_a.txt"] == 7
     assert {r.file: r.v for r in ops.matrix_get(rows, info, 2, 3).collect()}["f3_a.txt"] == -2
     products, rejected = ops.matrix_multiply(rows, info)
-    assert _as_lists(products, "family") == {"f1": M3}
+    assert _as_lists(products, "family") == {"f1": PRODUCT}
     assert {r.family: r.reason for r in rejected.collect()} == {"f2": "right_missing", "f3": "right_missing"}
     sums, _ = ops.matrix_add(rows, info)
-    assert _as_lists(sums, "family")["f1"] == M4
+    assert _as_lists(sums, "family")["f1"] == LEFT_TWICE
     equal = {r.family: r.equal for r in ops.matrix_equals(rows, info).collect()}
     assert equal == {"f1": True, "f2": False, "f3": False}
     t = _as_lists(ops.matrix_transpose(rows), "file", "j")
-    assert t["f1_a.txt"] == [list(c) for c in zip(*M1)]
-    rows4, _ = _load(spark, {"m4": M4})
-    assert _as_lists(ops.matrix_transpose(rows4), "file", "j")["m4"] == M5
+    assert t["f1_a.txt"] == [list(c) for c in zip(*LEFT)]
+    rows4, _ = _load(spark, {"m4": LEFT_TWICE})
+    assert _as_lists(ops.matrix_transpose(rows4), "file", "j")["m4"] == LEFT_TWICE_T
     assert {r.file: list(r.row) for r in ops.first_row(rows).collect()}["f1_a.txt"] == [1, 1, -1]
     lines = {(r.file, r.i): r.line for r in ops.matrix_format(rows).collect()}
     assert lines[("f1_a.txt", 0)] == "( 1  1  -1 )"

@@ -27,11 +27,11 @@ def locate_connections(connections: DataFrame, prefixes: DataFrame) -> DataFrame
     """row_key, address, prefix and locality of every connection with an address.
 
     The locality is the city owning the address's /16 prefix, or 'default'.
-    The owner table has one row per network prefix, at most 65,536 distinct
-    values of 'a.b' for well-formed addresses and bounded by the reference
-    city list, not by traffic; the join is a left join on the prefix, which
-    adaptive execution turns into a broadcast once the owner table proves
-    small, and a skew-split sort-merge join otherwise.
+    The owner table has one row per network prefix claimed by a city, so it
+    grows with the city list, not with traffic; the join is a plain left join
+    on the prefix, which adaptive execution turns into a broadcast join when
+    the measured owner table is small and into a skew-split sort-merge join
+    otherwise (one busy address makes one prefix hot).
     """
     conns = (connections.where(F.col("address").isNotNull())
              .select("row_key", "address", ip_prefix(F.col("address")).alias("prefix")))
