@@ -112,3 +112,24 @@ def test_matrix_jobs_match_rules(spark, tables, tmp_path):
             for i in range(max(len(a), len(c))):
                 exp_zip[(fam, i)] = (a[i] if i < len(a) else None, c[i] if i < len(c) else None)
     assert zipped == exp_zip
+
+
+def test_matrix_projections_match_rules(spark, tables):
+    files = brute.matrix_files(brute.rows(tables, "matrix_lines"))
+    good = {f: v[0] for f, v in files.items() if v[0] is not None}
+    assert {r.file: list(r.row) for r in matrices.first_row(spark, tables).collect()} == {f: m[0] for f, m in good.items()}
+    assert {r.file: r.v for r in matrices.matrix_get(spark, tables).collect()} == {
+        f: (m[3][1] if len(m) > 3 and len(m[3]) > 1 else None) for f, m in good.items()}
+    assert {(r.file, r.i): r.line for r in matrices.matrix_format(spark, tables).collect()} == {
+        (f, i): brute.vector_text(row) for f, m in good.items() for i, row in enumerate(m)}
+    assert _as_lists(matrices.matrix_transpose(spark, tables), "file", "j") == {
+        f: [list(c) for c in zip(*m)] for f, m in good.items()}
+    sums = {}
+    for f, m in good.items():
+        if f.endswith("_a.txt") and f[:-6] + "_c.txt" in good:
+            c = good[f[:-6] + "_c.txt"]
+            if len(m) == len(c) and len(m[0]) == len(c[0]):
+                s = [[x + y for x, y in zip(r1, r2)] for r1, r2 in zip(m, c)]
+                if all(brute.LONG_MIN <= v <= brute.LONG_MAX for row in s for v in row):
+                    sums[f[:-6]] = s
+    assert _as_lists(matrices.matrix_add(spark, tables), "family") == sums

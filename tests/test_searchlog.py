@@ -116,3 +116,34 @@ def test_row_index_dense_and_partition_free(spark, odd):
                 enumerate(sorted(lines, key=lambda r: (brute.utf8_key(r["file"]), r["offset"])))}
     got = {(r.file, r.offset): r.i for r in searchlog.with_row_index(spark, odd).collect()}
     assert got == expected
+
+
+def test_record_projections_match_rules(spark, tables):
+    lines = brute.rows(tables, "search_log")
+    fields = []
+    for r in lines:
+        reason, recs = brute.search_line(r["line"])
+        if reason is None:
+            fields += [(r["file"], r["offset"], i) + rec for i, rec in enumerate(recs)]
+    got = {(x.file, x.offset, x.record): x.prefix for x in searchlog.ip_prefix(spark, tables).collect()}
+    assert got == {(f, o, i): brute.prefix(ip) for f, o, i, _, _, ip, _, _, _ in fields}
+    got = {(x.file, x.offset, x.record): (x.raw, x.stored, x.plain, list(x.keywords))
+           for x in searchlog.normalize_keywords(spark, tables).collect()}
+    expected = {}
+    for f, o, i, _, _, _, raw, _, kws in fields:
+        stored = raw if "+" in raw else raw + "+"
+        expected[(f, o, i)] = (raw, stored, stored[:-1] if stored.endswith("+") else stored, kws)
+    assert got == expected
+    got = Counter((x.file, x.offset, x.record, x.pos, x.keyword) for x in searchlog.explode_keywords(spark, tables).collect())
+    assert got == Counter((f, o, i, p, k) for f, o, i, *_, kws in fields for p, k in enumerate(kws))
+    got = {(x.file, x.offset, x.record): (x.hour, x.slot_minute) for x in searchlog.half_hour_slot(spark, tables).collect()}
+    assert got == {(f, o, i): brute.slot_of(ts) for f, o, i, _, _, _, _, ts, _ in fields}
+
+
+def test_content_keys(spark, tables):
+    lines = brute.rows(tables, "search_log")
+    got = {(x.file, x.offset): x.row_key for x in searchlog.content_key(spark, tables).collect()}
+    assert got == {(r["file"], r["offset"]): brute.md5(r["line"]) for r in lines}
+    copies = Counter(r["line"] for r in lines)
+    got = {x.row_key: (x.line, x.copies) for x in searchlog.dedupe_by_content(spark, tables).collect()}
+    assert got == {brute.md5(line): (line, n) for line, n in copies.items()}
