@@ -46,3 +46,20 @@ def test_windowed_ratio_matches_batch(spark, odd, tmp_path):
     win = flags.groupBy(F.window("arrived", "1 minute", "30 seconds").alias("w")).agg(
         F.count_if("inside").alias("i"), F.count(F.lit(1)).alias("n"))
     assert got == {r.w.start: (r.i, r.n) for r in win.collect()}
+
+
+def test_triggered_jobs_resume(spark, odd, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    folder = str(tmp_path / "tables")
+    _split_table(odd, landing, 3)
+    os.makedirs(folder)
+    os.symlink(landing, f"{folder}/point_lines.parquet")
+    expected = batch.in_circle_ratio(spark, odd).first()
+    out = str(tmp_path / "pi")
+    for _ in range(2):
+        got = jobs.stream_pi_job(spark, folder, out_dir=out, trigger="1 second", max_files=1).first()
+        assert tuple(got) == tuple(expected)
+    assert "estimate=" in capsys.readouterr().out
+    counts = {r.inside: r.n for r in jobs.stream_run(spark, folder, out_dir=str(tmp_path / "run"),
+                                                      trigger="1 second", max_files=2).collect()}
+    assert counts[True] == expected.inside and sum(counts.values()) == expected.total
