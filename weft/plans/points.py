@@ -21,7 +21,7 @@ WITH f AS (
     AND regexp_full_match(p[2], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
 )
 SELECT count(*) FILTER (WHERE x * x + y * y < 1) AS inside, count(*) AS total,
-       CASE WHEN count(*) > 0 THEN 4.0 * count(*) FILTER (WHERE x * x + y * y < 1) / count(*) END AS estimate
+       CASE WHEN count(*) > 0 THEN 4.0::DOUBLE * count(*) FILTER (WHERE x * x + y * y < 1) / count(*) END AS estimate
 FROM v WHERE isfinite(x) AND isfinite(y)
 """
 
