@@ -7,7 +7,7 @@ records.  A line is rejected whole when its token count is not a multiple
 of four or any record has an unreal date or time; blank lines hold no
 records and are not rejected.
 
-Records are parsed in stages: tokens, then records of raw fields, then
+Records are parsed in stages: tokens, then records of raw fields with
 their date and clock parts, then validity and timestamps, each computed
 once per line.  For the rejected-lines output, one regular expression over
 the whole line first picks the lines that fail, and only those go through
@@ -40,16 +40,13 @@ def checked_search_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``_recs`` (their records) and ``reason`` (NULL when accepted)."""
     toks = lines.select("file", "offset", "line", space_tokens(drop_final_cr(F.col("line"))).alias("_toks"))
     tk = F.col("_toks")
-    raw = F.transform(
+    parts = F.transform(
         F.filter(tk, lambda x, i: i % 4 == 0),
         lambda x, r: F.struct(r.alias("record"), x.alias("date"), F.get(tk, r * 4 + 1).alias("time"),
-                              F.get(tk, r * 4 + 2).alias("ip"), F.get(tk, r * 4 + 3).alias("raw")))
-    stage1 = toks.select("file", "offset", "line", F.size(tk).alias("_n"), raw.alias("_r"))
-    parts = F.transform("_r", lambda r: F.struct(
-        r["record"].alias("record"), r["date"].alias("date"), r["time"].alias("time"), r["ip"].alias("ip"),
-        r["raw"].alias("raw"), date_parts(r["date"]).alias("dp"), clock_parts(r["time"]).alias("tp")))
-    stage2 = stage1.select("file", "offset", "line", "_n", F.size("_r").alias("_k"), parts.alias("_p"))
-    k = F.col("_k")
+                              F.get(tk, r * 4 + 2).alias("ip"), F.get(tk, r * 4 + 3).alias("raw"),
+                              date_parts(x).alias("dp"), clock_parts(F.get(tk, r * 4 + 1)).alias("tp")))
+    stage2 = toks.select("file", "offset", "line", F.size(tk).alias("_n"), parts.alias("_p"))
+    k = F.size("_p")
     recs = F.transform("_p", lambda r: F.struct(
         r["record"].alias("record"), r["date"].alias("date"), r["time"].alias("time"), r["ip"].alias("ip"),
         r["raw"].alias("raw"), parts_timestamp(r["dp"], r["tp"]).alias("ts"),
