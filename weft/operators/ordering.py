@@ -70,6 +70,11 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnLike], index_col: str
     group columns must lead ``order_by``.  Rows that tie on every order key
     must be identical for the result to be deterministic.  The answer does
     not depend on the input partitioning.
+
+    ``num_partitions`` (default ``spark.sql.shuffle.partitions``) is the
+    number of ranges; each range is sorted by one task, so size it so that a
+    range fits a task.  Only the columns of ``df`` are checkpointed, so pass
+    the narrow projection that needs numbering.
     """
     tagged = _numbered_ranges(df, order_by, num_partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
