@@ -95,3 +95,15 @@ def test_track_play_totals(spark, tables):
     got = {r.track_id: (r.listeners, r.lines, int(r.local_plays), int(r.radio_plays), int(r.skips))
            for r in relational.track_play_totals(spark, tables).collect()}
     assert got == expected
+
+
+def test_sortedness_across_many_ranges(spark):
+    # More ranges than rows, so some ranges are empty and series cross range ends.
+    data = [(1, 0, 5), (1, 10, 4), (1, 20, 6), (2, 0, 1), (2, 10, 2), (3, 0, 9)]
+    df = spark.createDataFrame(data, "series_id bigint, pos bigint, value bigint")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        up = {r.series_id: r.is_sorted for r in ops.is_sorted(df, "series_id", "pos", "value").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert up == {1: False, 2: True, 3: True}

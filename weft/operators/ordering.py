@@ -30,7 +30,7 @@ def _range_count(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _numbered_ranges(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
+def numbered_ranges(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order_by``, with ``_part`` (range
     number) and ``_pos`` (position inside the range), materialised once.
 
@@ -76,7 +76,7 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnLike], index_col: str
     range fits a task.  Only the columns of ``df`` are checkpointed, so pass
     the narrow projection that needs numbering.
     """
-    tagged = _numbered_ranges(df, order_by, num_partitions)
+    tagged = numbered_ranges(df, order_by, num_partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = _range_starts(sizes, "_part", "_n", "_start")
     out = (tagged.join(F.broadcast(starts), "_part")
@@ -98,7 +98,7 @@ def running_total(df: DataFrame, order_by: Sequence[ColumnLike], value: str, out
     ``partition_by`` (leading columns of ``order_by``) the total restarts in
     every group.
     """
-    tagged = _numbered_ranges(df, order_by, num_partitions)
+    tagged = numbered_ranges(df, order_by, num_partitions)
     inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     sizes = tagged.groupBy("_part").agg(F.sum(value).alias("_n"))

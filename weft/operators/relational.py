@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.operators.ordering import with_row_index
+from weft.operators.ordering import numbered_ranges
 
 
 def key_membership(probes: DataFrame, value: str, keys: DataFrame, key: str,
@@ -61,35 +61,29 @@ def is_sorted(df: DataFrame, by: str, order_by: str, value: str,
     ``ordered(previous, next)``; a single row is sorted; any NULL value makes
     the answer NULL.
 
-    Neighbours are found by numbering the rows in one distributed total
-    order and joining row i to row i + 1, so a long series is spread over
-    many tasks instead of one window partition; the per-group verdict is an
-    aggregation with partial results.
+    The rows are put in one distributed total order of ranges (see
+    ``weft.operators.ordering``), so a long series is spread over many
+    tasks instead of one window partition.  Each row's predecessor comes
+    from ``lag`` inside its range; the first row of a range takes the last
+    row of the range before it from a broadcast table with one row per
+    range (the nearest earlier non-empty range).  The per-group verdict is an aggregation with partial results.
     """
-    indexed = with_row_index(df.select(by, order_by, value), [by, order_by], "_i")
-    nxt = indexed.select(F.col(by).alias("_nby"), (F.col("_i") - 1).alias("_i"), F.col(value).alias("_next"))
-    pairs = indexed.join(nxt, (indexed["_i"] == nxt["_i"]) & (indexed[by] == nxt["_nby"]), "left")
-    verdict = pairs.groupBy(indexed[by].alias(by)).agg(
-        F.max(F.col(value).isNull().cast("int")).alias("_nulls"),
-        F.bool_and(ordered(F.col(value), F.col("_next"))).alias("_ok"))
+    ranges = numbered_ranges(df.select(by, order_by, value), [by, order_by], None)
+    inside = Window.partitionBy("_part").orderBy("_pos")
+    local = ranges.select(by, value, "_part", "_pos", F.lag(by).over(inside).alias("_pby"),
+                          F.lag(value).over(inside).alias("_pv"))
+    # Last row of every non-empty range, handed to the next non-empty range
+    # (ranges may be empty); one row per range, so the window is small.
+    lasts = ranges.groupBy("_part").agg(
+        F.max_by(F.struct(F.col(by).alias("b"), F.col(value).alias("v")), "_pos").alias("_last"))
+    previous = Window.orderBy("_part")
+    lasts = lasts.select("_part", F.lag("_last.b").over(previous).alias("_lby"),
+                         F.lag("_last.v").over(previous).alias("_lv"))
+    first = F.col("_pos") == 0
+    pairs = local.join(F.broadcast(lasts), "_part", "left").select(
+        by, value, F.when(first, F.col("_lby")).otherwise(F.col("_pby")).alias("_prev_by"),
+        F.when(first, F.col("_lv")).otherwise(F.col("_pv")).alias("_prev"))
+    step = F.when(F.col("_prev_by") == F.col(by), ordered(F.col("_prev"), F.col(value)))
+    verdict = pairs.groupBy(by).agg(F.max(F.col(value).isNull().cast("int")).alias("_nulls"),
+                                    F.bool_and(step).alias("_ok"))
     return verdict.select(by, F.when(F.col("_nulls") == 0, F.coalesce(F.col("_ok"), F.lit(True))).alias("is_sorted"))
-
-
-def track_play_totals(listens: DataFrame) -> DataFrame:
-    """Per track: listeners (distinct users), lines, and exact totals of
-    local plays, radio plays and skips.
-
-    Distinct users are counted by first reducing to (track, user) pairs, so
-    both aggregations combine partial results in each task and a popular
-    track is not gathered in one task.
-    """
-    wide = "decimal(38,0)"
-    per_user = listens.groupBy("track_id", "user_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.col("local_plays").cast(wide)).alias("_local"),
-        F.sum(F.col("radio_plays").cast(wide)).alias("_radio"),
-        F.sum(F.col("skips").cast(wide)).alias("_skips"))
-    return per_user.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("listeners"), F.sum("_lines").alias("lines"),
-        F.sum("_local").cast(wide).alias("local_plays"), F.sum("_radio").cast(wide).alias("radio_plays"),
-        F.sum("_skips").cast(wide).alias("skips"))
