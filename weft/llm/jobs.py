@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.decontaminate import find_leaks
+from weft.llm.language import fit_languages, predict_languages
 from weft.llm.mixing import mix_sources
+from weft.llm.neighbours import nearest_vectors
+from weft.llm.quality import score_quality
 from weft.llm.sharding import place_on_shards
 from weft.llm.simhash import near_duplicates
+from weft.llm.tokens import read_documents, write_tokens
 from weft.llm.toxicity import score_toxicity
 from weft.sources.tables import read_table
 
 SHARDS = 40
 TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.5
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -63,3 +72,30 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return place_on_shards(documents, [1.0] * SHARDS, next_weight=1.0).select(
         "doc_id", "size", "text_crc32", "law", F.col("shard").cast("int"), F.col("slot").cast("bigint"),
         F.col("grown_shard").cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score and verdict of every document; the labels of fold 1 of 3 are held out."""
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
+    return score_quality(read_table(spark, tables_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+        "statistics")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; the documents of fold 1 of 3 are held out."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = fit_languages(documents, documents.where(~held_out))
+    return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids as sequence files, and list the documents read back from them."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return read_documents(write_tokens(read_table(spark, tables_dir, "documents"), vocabulary, END_ID))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
