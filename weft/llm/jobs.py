@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.llm.decontaminate import find_leaks
 from weft.llm.language import fit_languages, predict_languages
+from weft.llm.lines import repeated_lines
 from weft.llm.mixing import mix_sources
 from weft.llm.neighbours import nearest_vectors
 from weft.llm.quality import score_quality
@@ -99,3 +100,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of documents that repeat an earlier line within two edits, and those they repeat."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"))

@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from weft.llm.storage import cut_lineage, settle
 
 DEGREE = 32
-DESCENTS = 3
+DESCENTS = 4
 # Cells of the first graph hold about so many vectors, in each of several random divisions.
 CELL, DIVISIONS = 256, 4
 # Proposals that one common neighbour makes to a vector in a step.
 PROPOSALS = 8
 # Nodes that a search keeps and expands.
-POOL = 96
+POOL = 160
 # Nodes whose neighbours one Python call compares.
-NODES_PER_GROUP = 512
+NODES_PER_GROUP = 256
 SEED = 5
 
 
@@ -71,21 +71,25 @@ def encode_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", encode("vector").alias("found")).select("node", "found.*")
 
 
-def _best(similarities: np.ndarray, most: int) -> np.ndarray:
-    """Columns of the ``most`` highest values in each row."""
-    most = min(most, similarities.shape[1])
-    return np.argpartition(-similarities, most - 1, axis=1)[:, :most]
-
-
 def _compare(members: pd.DataFrame, most: int) -> pd.DataFrame:
-    """The nearest others of every member of one group, if nearer than its ``worst``."""
-    nodes, vectors = members.node.to_numpy(), _matrix(members.code)
-    similarities = vectors @ vectors.T
-    np.fill_diagonal(similarities, -np.inf)
-    columns = _best(similarities, most)
-    found = np.take_along_axis(similarities, columns, 1)
-    row, column = np.nonzero(found > members.worst.to_numpy()[:, None])
-    return pd.DataFrame({"node": nodes[row], "other": nodes[columns[row, column]], "similarity": found[row, column]})
+    """The nearest others among the members of the same ``centre``, if nearer than a member's ``worst``."""
+    members = members.sort_values("centre")
+    _, first, sizes = np.unique(members.centre, return_index=True, return_counts=True)
+    # Members of all centres side by side, short lists padded.
+    centre = np.repeat(np.arange(len(sizes)), sizes)
+    place = centre, np.arange(len(members)) - np.repeat(first, sizes)
+    codes, shape = _matrix(members.code), (len(sizes), sizes.max())
+    vectors, nodes, worst = np.zeros((*shape, codes.shape[1]), np.float32), np.zeros(shape, np.int64), np.full(shape, np.inf)
+    vectors[place], nodes[place], worst[place] = codes, members.node, members.worst
+    similarities = vectors @ vectors.transpose(0, 2, 1)
+    similarities[np.broadcast_to(np.isposinf(worst)[:, None, :], similarities.shape)] = -np.inf
+    similarities[:, np.arange(shape[1]), np.arange(shape[1])] = -np.inf
+    most = min(most, shape[1])
+    columns = np.argpartition(-similarities, most - 1, axis=2)[:, :, :most]
+    found = np.take_along_axis(similarities, columns, 2)
+    at, row, column = np.nonzero(found > worst[:, :, None])
+    return pd.DataFrame({"node": nodes[at, row], "other": nodes[at, columns[at, row, column]],
+                         "similarity": found[at, row, column]})
 
 
 def _nearest(edges: DataFrame, most: int) -> DataFrame:
@@ -102,8 +106,8 @@ def _first_graph(codes: DataFrame) -> DataFrame:
     placed = codes.select("node", "code", F.posexplode("cells").alias("division", "cell"))
     # A crowded cell is cut at random into parts of a bounded size.
     parts = placed.groupBy("division", "cell").agg(F.ceil(F.count("*") / (4 * CELL)).alias("parts"))
-    groups = placed.join(parts, ["division", "cell"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
-        "worst", F.lit(float("-inf")))
+    groups = placed.join(parts, ["division", "cell"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).select(
+        "division", "cell", "part", "node", "code", F.lit(0).alias("centre"), F.lit(float("-inf")).alias("worst"))
     edges = groups.groupBy("division", "cell", "part").applyInPandas(lambda g: _compare(g, DEGREE), EDGES)
     return _nearest(edges, DEGREE)
 
@@ -115,10 +119,8 @@ def _descend(edges: DataFrame, codes: DataFrame, groups: int) -> DataFrame:
     members = members.union(_nearest(back, DEGREE).select(F.col("node").alias("centre"), F.col("other").alias("node")))
     worst = edges.groupBy("node").agg(F.min("similarity").alias("worst"))
     members = members.distinct().join(codes.select("node", "code").join(worst, "node"), "node")
-
-    def compare_all(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([_compare(g, PROPOSALS) for _, g in group.groupby("centre", sort=False)])
-    found = members.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups))).applyInPandas(compare_all, EDGES)
+    found = members.groupBy(F.pmod(F.xxhash64("centre"), F.lit(groups))).applyInPandas(
+        lambda g: _compare(g, PROPOSALS), EDGES)
     return _nearest(edges.select("node", "other", "similarity").union(found), DEGREE)
 
 
