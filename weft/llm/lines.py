@@ -7,7 +7,8 @@ substrings that can match a segment of a line no longer than itself, and the
 pairs that meet are verified by their edit distance, computed in a band as
 wide as the limit.  Linked lines form classes, which keep one line.
 
-Only DataFrame functions are used.
+Only DataFrame functions are used.  A line's 64-bit hash stands for its text; among a
+billion different lines two share one with a chance of 3 in 100.
 
 Defined cases: null texts have no lines; lines shorter than ``min_chars``,
 empty ones too, are structure rather than content and never count as
@@ -69,16 +70,17 @@ def probe_keys(max_edits: int) -> Column:
 
 
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """All pairs ``a``, ``b`` of ``lines`` (``node``, distinct ``line``) within ``max_edits`` edits."""
-    size = F.length("line").alias("size")
-    indexed = lines.select("node", size, F.explode(segment_keys(max_edits)).alias("key"))
-    probes = lines.select(F.col("node").alias("other"), size.alias("other_size"),
-                          F.explode(probe_keys(max_edits)).alias("key"))
-    met = probes.join(indexed, "key").where((F.col("size") < F.col("other_size")) | (F.col("node") < F.col("other")))
-    pairs = met.select("node", "other").distinct()
-    texts = lines.select(F.col("node").alias("other"), F.col("line").alias("other_line"))
-    return pairs.join(lines, "node").join(texts, "other").where(
-        F.levenshtein("line", "other_line", max_edits) >= 0).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    """All pairs ``a``, ``b`` of ``lines`` (``node``, distinct ``line``) within ``max_edits`` edits.
+
+    If ``lines`` is partitioned by ``node``, its texts are not moved again.
+    """
+    indexed = lines.select("node", F.explode(segment_keys(max_edits)).alias("key"))
+    probes = lines.select(F.col("node").alias("other"), F.explode(probe_keys(max_edits)).alias("key"))
+    pairs = probes.join(indexed, "key").where("node <> other").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    first = pairs.join(lines.select(F.col("node").alias("a"), "line"), "a")
+    return first.join(lines.select(F.col("node").alias("b"), F.col("line").alias("other_line")), "b").where(
+        F.levenshtein("line", "other_line", max_edits) >= 0).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -89,19 +91,16 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     texts within ``max_edits`` edits.  All but the first line of a class can
     be dropped.
     """
-    found = split_lines(documents, min_chars)
-    lines = settle(found.groupBy("line").agg(F.count("*").alias("copies")).withColumn(
-        "node", F.monotonically_increasing_id()), "distinct-lines")
-    links = settle(similar_lines(lines.select("node", "line"), max_edits), "line-links")
+    found = split_lines(documents, min_chars).withColumn("node", F.xxhash64("line"))
+    links = settle(similar_lines(found.groupBy("node").agg(F.min("line").alias("line")), max_edits), "line-links")
     degrees = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("links")).withColumnRenamed(
         "a", "node")
     classes = connected_components(links).join(degrees, "node")
-    # Two hashes with different seeds stand for the text from here on.
-    name = [F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("second_hash")]
-    repeated = settle(lines.join(classes, "node", "left").where("copies > 1 or links is not null").select(
-        *name, F.coalesce("component", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links")),
+    copies = found.groupBy("node").agg(F.count("*").alias("copies"))
+    repeated = settle(copies.join(classes, "node", "left").where("copies > 1 or links is not null").select(
+        "node", F.coalesce("component", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links")),
         "repeated-lines")
-    members = settle(found.select("doc_id", "line_no", *name).join(repeated, ["hash", "second_hash"]).select(
+    members = settle(found.select("doc_id", "line_no", "node").join(repeated, "node").select(
         "doc_id", "line_no", "class", "links"), "line-classes")
     first = settle(members.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
     return members.join(first, "class").select(
