@@ -146,8 +146,10 @@ def search_graph(queries: DataFrame, edges: DataFrame, codes: DataFrame, pool: i
     wanted = codes.select(F.col("node").alias("query"), F.col("code").alias("query_code"))
 
     @F.pandas_udf("float")
-    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(np.einsum("ij,ij->i", _matrix(left), _matrix(right)) if len(left) else [], dtype="float32")
+    def similarity(query: pd.Series, code: pd.Series) -> pd.Series:
+        # Without the query's lengthening component this is the inner product of the vectors themselves.
+        return pd.Series(np.einsum("ij,ij->i", _matrix(query)[:, :-1], _matrix(code)[:, :-1]) if len(query) else [],
+                         dtype="float32")
 
     best = Window.partitionBy("query").orderBy(F.desc("similarity"), "node")
     found = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("similarity"),
