@@ -29,7 +29,7 @@ def single_space_fields(line: Column) -> Column:
 
 def drop_trailing_spaces(line: Column) -> Column:
     """The line without its trailing U+0020 characters."""
-    return F.regexp_replace(line, r" +\z", "")
+    return F.rtrim(line)
 
 
 def prose_tokens(line: Column) -> Column:

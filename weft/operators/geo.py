@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.ip import ip_prefix
+from weft.session import shared_dir
 
 DEFAULT_LOCALITY = "default"
 
@@ -19,8 +20,13 @@ def city_prefixes(cities: DataFrame) -> DataFrame:
 
 
 def prefix_owner(prefixes: DataFrame) -> DataFrame:
-    """One city per prefix: the smallest name in byte order."""
-    return prefixes.groupBy("prefix").agg(F.min("city").alias("locality"))
+    """One city per prefix: the smallest name in byte order.
+
+    The table is checkpointed, so that a join knows its size and can split
+    the other side where one prefix is hot.
+    """
+    shared_dir(prefixes.sparkSession)
+    return prefixes.groupBy("prefix").agg(F.min("city").alias("locality")).checkpoint()
 
 
 def locate_connections(connections: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def matrix_get(rows: DataFrame, files: DataFrame, i: int = 3, j: int = 1) -> Dat
 
 
 def first_row(rows: DataFrame) -> DataFrame:
-    """Row 0 of every matrix."""
-    return rows.where(F.col("i") == 0).select("file", "row")
+    """The row of the smallest ``i`` of every matrix."""
+    return rows.groupBy("file").agg(F.min_by("row", "i").alias("row"))
 
 
 def matrix_format(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def matrix_get(spark: SparkSession, tables_dir: str, i: int = 3, j: int = 1) ->
 
 
 def first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.first_row(_load(spark, tables_dir)[0])
+    return ops.first_row(reader.accepted_rows(read_line_table(spark, tables_dir, "matrix_lines")))
 
 
 def matrix_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def matrix_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.matrix_transpose(_load(spark, tables_dir)[0])
+    return ops.matrix_transpose(reader.accepted_rows(read_line_table(spark, tables_dir, "matrix_lines")))
 
 
 def matrix_equals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Numbers of the table's versions; with ``complete`` only of those written to the end."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -30,7 +31,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -42,8 +43,11 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def write_version(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of the table at ``path``."""
-    versions = _versions(df.sparkSession, path)
+    """Write ``df`` as the next version of the table at ``path``.
+
+    A version that a failed write left behind keeps its number.
+    """
+    versions = _versions(df.sparkSession, path, complete=False)
     target = f"{path}/v{(versions[-1] if versions else 0) + 1:08d}"
     df.write.mode("errorifexists").parquet(target)
     return target

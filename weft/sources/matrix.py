@@ -14,8 +14,9 @@ from weft.functions.text import drop_trailing_spaces, single_space_fields
 from weft.operators.ordering import with_row_index
 
 
-# A well-formed matrix line: integers separated by single spaces.
-ROW_SHAPE = r"^-?[0-9]+( -?[0-9]+)*\z"
+# A well-formed matrix line: integers separated by single spaces.  The repeated part
+# gives nothing back, so a line of any length needs no backtracking stack.
+ROW_SHAPE = r"^-?[0-9]+(?: -?[0-9]+)*+\z"
 
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
@@ -52,6 +53,13 @@ def matrix_files(parsed: DataFrame) -> DataFrame:
     return summary.select("file", "n_rows", "n_cols", "ragged", reason.alias("reason"))
 
 
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """Rows of the accepted files: file, i and row, where i only orders the rows (their byte offset)."""
+    parsed = parse_matrix_lines(lines)
+    accepted = matrix_files(parsed).where(F.col("reason").isNull()).select("file")
+    return parsed.join(accepted, "file", "left_semi").select("file", F.col("offset").alias("i"), "row")
+
+
 def read_matrix(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Rows of the accepted files: file, i (0-based line number) and row."""
     parsed = parse_matrix_lines(lines)

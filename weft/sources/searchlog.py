@@ -26,8 +26,9 @@ from weft.sources.checked import rejected, rows_where
 
 # One record: a real date, a real clock time, an address and a keyword field.
 RECORD = rf"{REAL_DATE} +{REAL_CLOCK} +[^ ]+ +[^ ]+"
-# An accepted line: any number of records (none for a blank line).
-ACCEPTED_LINE = rf"^ *(?:{RECORD}(?: +{RECORD})*)? *\z"
+# An accepted line: any number of records (none for a blank line).  The repeated part
+# gives nothing back, so a line of any length needs no backtracking stack.
+ACCEPTED_LINE = rf"^ *(?:{RECORD}(?: +{RECORD})*+)? *\z"
 
 
 def _with_verdict(lines: DataFrame) -> DataFrame:

@@ -50,16 +50,19 @@ def write_by_month(records: DataFrame, path: str, ts: str = "ts") -> None:
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write two columns as an uncompressed Hadoop SequenceFile of key/value pairs.
+    """Write two columns as an uncompressed Hadoop SequenceFile of 64-bit integer keys and texts.
 
-    Keys are written as Hadoop integer writables and values as text.  Python
-    integers that fit in 32 bits reach the JVM as ``Integer``, so a table
-    whose keys all fit is written with ``IntWritable`` keys, and
-    ``LongWritable`` otherwise.  Reading back with ``read_sequence_file``
-    returns 64-bit keys in both cases.
+    The rows go from the DataFrame to Hadoop's writer inside the JVM; a NULL
+    text is written as an empty one.
     """
-    pairs = df.select(F.col(key).cast("bigint"), F.coalesce(F.col(value), F.lit(""))).rdd.map(tuple)
-    pairs.saveAsSequenceFile(path)
+    jvm = df.sparkSession.sparkContext._jvm
+    encoders, factory = jvm.org.apache.spark.sql.Encoders, jvm.org.apache.spark.WritableFactory
+    pairs = df.select(F.col(key).cast("bigint").alias("_1"), F.coalesce(F.col(value), F.lit("")).alias("_2"))
+    typed = getattr(pairs._jdf, "as")(encoders.tuple(encoders.LONG(), encoders.STRING()))
+    tags = [jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(f"java.lang.{n}")) for n in ("Long", "String")]
+    jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        typed.rdd(), *tags, factory.longWritableFactory(), factory.stringWritableFactory()).saveAsSequenceFile(
+        path, jvm.scala.Option.empty())
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:

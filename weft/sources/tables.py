@@ -10,18 +10,19 @@ from weft.session import table_path
 LINE_COLUMNS = ("file", "offset", "line")
 
 
+# Session setting: deal every raw table out to so many partitions before it is parsed.
+SCAN_PARTITIONS = "spark.weft.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan has fewer splits.
+    """``df`` as its scan deals it out, or over as many partitions as the session asks for.
 
-    A small table stored as one Parquet row group is read by one task, and
-    every per-line parse after it would run on one core.  Large inputs have
-    at least as many splits as cores and are left as they are, so no
-    shuffle is added where the scan is already parallel.
+    The setting ``spark.weft.scanPartitions`` is off by default.  It helps
+    with tables stored as one row group, which a single task would parse,
+    and holds for tables of any size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw line table: ``file``, ``offset`` and ``line``, spread over the cores."""
+    """A raw line table: ``file``, ``offset`` and ``line``."""
     return spread(read_table(spark, tables_dir, name).select(*LINE_COLUMNS))
 
 

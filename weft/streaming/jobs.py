@@ -117,6 +117,9 @@ def stream_pi_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     rows = _source(spark, tables_dir, max_files)
     rejects = sp.start(rows, sp.reject_writer(f"{out}/rejects"), f"{out}/checkpoint_rejects",
                        mode="append", trigger=trigger)
-    result = stream_running_ratio(spark, tables_dir, f"{out}/ratio", max_files, trigger, show=True)
-    sp.run_until_caught_up(rejects)
+    try:
+        result = stream_running_ratio(spark, tables_dir, f"{out}/ratio", max_files, trigger, show=True)
+        sp.run_until_caught_up(rejects)
+    finally:
+        rejects.stop()
     return result.select("inside", "total", F.col("estimate"))

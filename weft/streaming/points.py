@@ -65,15 +65,11 @@ def running_ratio(points: DataFrame) -> DataFrame:
     return valid.agg(F.count_if(F.col("inside")).alias("inside"), F.count(F.lit(1)).alias("total"))
 
 
-def windowed_ratio(points: DataFrame, length: str = "10 seconds", slide: str = "10 seconds",
-                   watermark: str | None = None) -> DataFrame:
+def windowed_ratio(points: DataFrame, length: str = "10 seconds", slide: str = "10 seconds") -> DataFrame:
     """Inside and total per arrival-time window; windows start at multiples of
-    ``slide`` and last ``length``.  Without a watermark every late row still
-    counts in its window (state grows with the number of windows); with one,
-    state is bounded and rows later than the watermark are dropped."""
+    ``slide`` and last ``length``.  Every late row still counts in its window,
+    so state grows with the number of windows."""
     valid = _valid(points)
-    if watermark:
-        valid = valid.withWatermark("arrived", watermark)
     return (valid.groupBy(F.window("arrived", length, slide).alias("w"))
             .agg(F.count_if(F.col("inside")).alias("inside"), F.count(F.lit(1)).alias("total"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
