@@ -57,11 +57,8 @@ class ItemIndex:
         words = terms(text)
         numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
         least = min_share * self.own_score
-        # The whole text scores no lower than any of its passages.
-        if not len(self._retrieve(numbers, least)[0]):
-            return
         best: dict[int, tuple] = {}
-        for start in range(0, max(1, len(words) - self.step), self.step):
+        for start in self._promising(numbers, least, 0, max(1, -(-len(words) // self.step) - 1)):
             rows, scores = self._retrieve(numbers[start:start + 2 * self.step], least)
             passage = words[start:start + 2 * self.step]
             pairs = set(zip(passage, passage[1:])) if len(rows) else set()
@@ -75,6 +72,20 @@ class ItemIndex:
         for row, found in sorted(best.items()):
             yield self.ids[row], *found
 
+    def _promising(self, numbers: np.ndarray, least: np.ndarray, first: int, end: int) -> Iterator[int]:
+        """Starts of the passages ``first`` to ``end`` that may hold an item.
+
+        A stretch of text scores no lower than any passage in it, so the
+        stretches are halved and those without an item are passed over.
+        """
+        if len(self._retrieve(numbers[first * self.step:(end + 1) * self.step], least)[0]):
+            if end - first == 1:
+                yield first * self.step
+            else:
+                middle = (first + end) // 2
+                yield from self._promising(numbers, least, first, middle)
+                yield from self._promising(numbers, least, middle, end)
+
     def _retrieve(self, numbers: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         query = np.unique(numbers)
         query = query[np.searchsorted(query, 0):]

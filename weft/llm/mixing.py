@@ -156,7 +156,8 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, slots_per_
         "row", "source_no", "block",
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("start")).alias("end"))
-    return Mixture(sources, rows, spans.join(slots, ["source_no", "block"]).drop("source_no", "block"))
+    # The slots come from a short plan; the hint keeps Spark from taking them for as few rows and broadcasting them.
+    return Mixture(sources, rows, spans.join(slots.hint("merge"), ["source_no", "block"]).drop("source_no", "block"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
