@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,12 @@ def space_tokens(line: Column) -> Column:
 
 def single_space_fields(line: Column) -> Column:
     """Split on every single U+0020, keeping empty fields (also trailing ones)."""
-    return F.split(line, " ", -1)
+    return separated_fields(line, " ")
+
+
+def separated_fields(line: Column, sep: str) -> Column:
+    """Split on every ``sep``, keeping empty fields (also trailing ones)."""
+    return F.split(line, re.escape(sep), -1)
 
 
 def drop_trailing_spaces(line: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.formatting import price_line
+from weft.operators.ordering import with_neighbour
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
@@ -72,3 +73,21 @@ def catalog_discount(catalog: DataFrame, percent: int = 10, times: int = 1) -> D
 def catalog_format(catalog: DataFrame) -> DataFrame:
     """product and 'product : price euros' with four fraction digits."""
     return catalog.select("product", price_line(F.col("product"), F.col("price")).alias("line"))
+
+
+def price_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Price of every product for each period: product, valid_from, valid_to (exclusive), price.
+
+    Listed prices hold from the beginning (valid_from NULL) and the last
+    ones without end (valid_to NULL).  Of several changes of a product at one
+    moment the one with the largest change_id counts; a delete starts no period.
+    """
+    last = F.max(F.struct("change_id", "action", "price")).alias("_c")
+    effective = changes.groupBy("product", "changed_at").agg(last).select("product", "changed_at", "_c.action", "_c.price")
+    kind = catalog.schema["price"].dataType
+    changed = with_neighbour(effective, "product", "changed_at", "valid_to", following=True).where("action = 'set'").select(
+        "product", F.col("changed_at").alias("valid_from"), "valid_to", F.col("price").cast(kind).alias("price"))
+    first = effective.groupBy("product").agg(F.min("changed_at").alias("valid_to"))
+    listed = catalog.join(first, "product", "left").select(
+        "product", F.lit(None).cast(changes.schema["changed_at"].dataType).alias("valid_from"), "valid_to", "price")
+    return listed.unionByName(changed)

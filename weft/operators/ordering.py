@@ -131,3 +131,19 @@ def top_per_group(df: DataFrame, by: Sequence[str], score: str, item: str,
             .groupBy(*by).agg(best.alias("_best"))
             .select(*by, F.col("_best.it").alias(item),
                     F.negative(F.col("_best.s")).alias(score_alias or score)))
+
+
+def with_neighbour(df: DataFrame, key: str, time: str, out_col: str, following: bool = False) -> DataFrame:
+    """Add ``out_col``: the ``time`` of the row before (or ``following``) of the same ``key``; NULL at the end.
+
+    Rows meet per key and day (kept as ``_day``), so a hot key spreads over
+    tasks; the first or last row of a day gets its neighbour from a table
+    with one row per key and day.
+    """
+    edge, move = (F.min, F.lead) if following else (F.max, F.lag)
+    dated = df.withColumn("_day", F.to_date(time))
+    beyond = move("_edge").over(Window.partitionBy(key).orderBy("_day"))
+    days = dated.groupBy(key, "_day").agg(edge(time).alias("_edge")).select(key, "_day", beyond.alias("_beyond"))
+    near = move(time).over(Window.partitionBy(key, "_day").orderBy(time))
+    return (dated.withColumn("_near", near).join(days, [key, "_day"])
+            .withColumn(out_col, F.coalesce("_near", "_beyond")).drop("_near", "_beyond"))

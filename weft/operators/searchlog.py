@@ -9,7 +9,7 @@ not concentrate rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.datetime import half_hour
@@ -139,3 +139,20 @@ def month_slot_report(records: DataFrame) -> DataFrame:
     m, h, s, kw, n = (F.col(c) for c in ("month", "hour", "slot_minute", "keyword", "n"))
     return top.select("month", "hour", "slot_minute", "keyword", "n",
                       month_slot_key(m, h, s).alias("key"), month_slot_value(m, h, s, kw, n).alias("value"))
+
+
+def related_keywords(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` keywords most often searched together with each keyword: keyword, rank, related, n.
+
+    Each search counts once for a pair.  Pairs are counted one way round and
+    turned over afterwards, and every task keeps only its ``k`` best partners
+    of a keyword before they are shuffled for the final ranks.
+    """
+    searches = records.select(F.array_distinct("keywords").alias("all")).where(F.size("all") > 1)
+    pairs = searches.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a < b")
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    ways = F.array(F.struct(F.col("a").alias("keyword"), F.col("b").alias("related")),
+                   F.struct(F.col("b").alias("keyword"), F.col("a").alias("related")))
+    best = Window.partitionBy("keyword").orderBy(F.desc("n"), "related")
+    return (counts.select(F.inline(ways), "n").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("keyword", "rank", "related", "n"))

@@ -54,3 +54,11 @@ def apply_price_changes(spark: SparkSession, tables_dir: str, table: str | None
     catalog = spark.read.parquet(current) if current else price_list(spark, tables_dir)
     updated = ops.apply_changes(catalog, ops.valid_changes(changes))
     return spark.read.parquet(store.write_version(updated, table))
+
+
+def price_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every product's price for each period; rejected changes go to ``rejects``."""
+    out = out_dir or run_dir(spark, "price_history_job")
+    changes = price_changes(spark, tables_dir)
+    write_table(ops.rejected_changes(changes), f"{out}/rejects")
+    return ops.price_history(price_list(spark, tables_dir), ops.valid_changes(changes))

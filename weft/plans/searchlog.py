@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import searchlog as ops
+from weft.operators import visits
 from weft.operators.keyed import content_key as content_key_op
 from weft.operators.keyed import dedupe_by_content as dedupe_op
 from weft.operators.ordering import with_row_index as with_row_index_op
 from weft.session import run_dir
 from weft.sources.searchlog import read_search_log as parse_search_log
 from weft.sources.searchlog import search_log_rejects as parse_rejects
-from weft.sources.searchlog import search_record_fields
+from weft.sources.searchlog import search_record_fields, split_search_log
 from weft.sources.sinks import write_by_month as write_month_folders
 from weft.sources.sinks import write_table, write_text_report
 from weft.sources.tables import read_line_table
@@ -189,3 +190,22 @@ def write_by_month(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     write_month_folders(records, f"{out}/months")
     return spark.read.parquet(f"{out}/months").select(
         F.col("month").cast("int").alias("month"), "file", "offset", "record")
+
+
+def search_sessions_job(spark: SparkSession, tables_dir: str, gap: str = "30 minutes",
+                        out_dir: str | None = None) -> DataFrame:
+    """Sessions of each client address; parsed records and rejected lines are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "search_sessions_job")
+    return visits.search_sessions(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"), gap)
+
+
+def daily_visitors_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Searches, visitors and new visitors of each day; rejected lines are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "daily_visitors_report")
+    return visits.daily_visitors(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"))
+
+
+def related_keywords_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The keywords most often searched together with each keyword; rejected lines are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "related_keywords_job")
+    return ops.related_keywords(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"), k)

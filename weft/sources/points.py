@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.numbers import finite, number_double
-from weft.functions.text import drop_final_cr, single_space_fields
+from weft.functions.text import drop_final_cr, separated_fields
 from weft.sources.checked import accepted, rejected
 
 POINT_COLUMNS = ("seq", "arrived", "x", "y")
 
 
-def checked_points(rows: DataFrame) -> DataFrame:
-    """Every row with x, y and reason (NULL when the row is valid)."""
-    split = rows.select("seq", "arrived", "line", single_space_fields(drop_final_cr(F.col("line"))).alias("_f"))
+def checked_points(rows: DataFrame, sep: str = " ") -> DataFrame:
+    """Every row with x, y and reason (NULL when the row is valid); fields are separated by ``sep``."""
+    kept = rows.columns
+    split = rows.select(*kept, separated_fields(drop_final_cr(F.col("line")), sep).alias("_f"))
     f = F.col("_f")
-    parsed = split.select("seq", "arrived", "line", F.size(f).alias("_n"),
+    parsed = split.select(*kept, F.size(f).alias("_n"),
                           number_double(F.get(f, 0)).alias("_x"), number_double(F.get(f, 1)).alias("_y"))
-    values = parsed.select("seq", "arrived", "line", "_n", finite(F.col("_x")).alias("x"),
+    values = parsed.select(*kept, "_n", finite(F.col("_x")).alias("x"),
                            finite(F.col("_y")).alias("y"))
     reason = (F.when(F.col("_n") < 2, F.lit("field_count"))
               .when(F.col("x").isNull(), F.lit("bad_x"))

@@ -98,3 +98,21 @@ def search_log_rejects(lines: DataFrame) -> DataFrame:
     """
     failing = rows_where(_with_verdict(lines), ~F.col("_ok"), ["file", "offset", "line"])
     return rejected(checked_search_lines(failing))
+
+
+def split_search_log(lines: DataFrame, path: str) -> DataFrame:
+    """The records of ``read_search_log``, with the lines parsed once and written to ``path``.
+
+    Records are stored under ``accepted=true``; rejected lines, with file,
+    offset, line and reason, under ``accepted=false``.
+    """
+    ok = F.col("reason").isNull()
+    rows = checked_search_lines(lines).select(
+        "file", "offset", F.when(~ok, F.col("line")).alias("line"), "reason", F.inline_outer(F.when(ok, F.col("_recs"))))
+    # A blank line has neither a record nor a reason.
+    kept = rows.where("reason is not null or record is not null").select(
+        "file", "offset", "line", "reason", F.col("record").cast("int").alias("record"), "ts", "ip",
+        F.when(ok, keyword_list(F.col("raw"))).alias("keywords"), ok.alias("accepted"))
+    kept.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    written = lines.sparkSession.read.schema(kept.schema).parquet(path)
+    return written.where("accepted").select("file", "offset", "record", "ts", "ip", "keywords")

@@ -28,3 +28,14 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     sized = raw.withColumn("_bytes", F.octet_length("line") + F.lit(1))
     out = running_total(sized, ["file", "_block", "_seq"], "_bytes", "offset", partition_by=["file"])
     return out.select("file", "offset", "line")
+
+
+def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Lines of the text files under ``path`` as ``(file, line)``, in one plain scan.
+
+    Only ``\\n`` ends a line.  ``file`` is the full path.  With ``streaming``
+    the folder is watched and files count as they land.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.session import run_dir, table_path
+from weft.sources.textfiles import read_text_lines
 from weft.streaming import points as sp
 
 COUNTS_SCHEMA = "inside boolean, n bigint"
@@ -123,3 +124,24 @@ def stream_pi_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     finally:
         rejects.stop()
     return result.select("inside", "total", F.col("estimate"))
+
+
+def stream_point_files_job(spark: SparkSession, text_dir: str, out_dir: str | None = None,
+                           sep: str = ";") -> DataFrame:
+    """Running pi estimate for each source of points, from a folder in which text files land.
+
+    The folder that a file lies in names its source; a leading ``name=`` is
+    not part of it.  Each run takes the files that landed since the last one
+    with the same ``out_dir`` and keeps the counts in checkpointed state;
+    rejected lines go to ``rejects``.
+    """
+    out = out_dir or run_dir(spark, "stream_point_files_job")
+    lines = read_text_lines(spark, text_dir, streaming=True)
+    rows = sp.classified(lines.withColumn("source", F.regexp_extract("file", "([^/=]+)/[^/]+$", 1)), sep=sep)
+    sp.run_until_caught_up(sp.start(
+        rows, sp.reject_writer(f"{out}/rejects", ["file", "source", "line", "reason"]), f"{out}/checkpoint_rejects",
+        mode="append", available_now=True))
+    sp.run_until_caught_up(sp.start(
+        sp.with_estimate(sp.source_ratio(rows)), sp.snapshot_writer(f"{out}/snapshots"), f"{out}/checkpoint",
+        available_now=True))
+    return sp.latest_snapshot(spark, f"{out}/snapshots", f"source string, {RATIO_SCHEMA}")

@@ -13,6 +13,7 @@ complete snapshot.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def read_point_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(watch_path(path))
 
 
-def classified(rows: DataFrame, radius: float = 1.0, inclusive: bool = False) -> DataFrame:
+def classified(rows: DataFrame, radius: float = 1.0, inclusive: bool = False, sep: str = " ") -> DataFrame:
     """Parsed rows with ``reason`` (NULL when valid) and ``inside``."""
-    out = checked_points(rows)
+    out = checked_points(rows, sep)
     return out.withColumn("inside", F.when(F.col("reason").isNull(),
                                            inside_circle(F.col("x"), F.col("y"), radius, inclusive)))
 
@@ -65,6 +66,12 @@ def running_ratio(points: DataFrame) -> DataFrame:
     return valid.agg(F.count_if(F.col("inside")).alias("inside"), F.count(F.lit(1)).alias("total"))
 
 
+def source_ratio(points: DataFrame) -> DataFrame:
+    """Cumulative inside and total counts per ``source``; one with rejected lines only has a total of 0."""
+    return points.groupBy("source").agg(F.count_if("inside").alias("inside"),
+                                        F.count_if(F.col("reason").isNull()).alias("total"))
+
+
 def windowed_ratio(points: DataFrame, length: str = "10 seconds", slide: str = "10 seconds") -> DataFrame:
     """Inside and total per arrival-time window; windows start at multiples of
     ``slide`` and last ``length``.  Every late row still counts in its window,
@@ -117,10 +124,10 @@ def split_writer(valid_path: str, rejected_path: str):
     return write
 
 
-def reject_writer(path: str):
+def reject_writer(path: str, columns: Sequence[str] = ("seq", "arrived", "line", "reason")):
     """foreachBatch function writing the rejected rows of each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows_where(batch, F.col("reason").isNotNull(), ["seq", "arrived", "line", "reason"]) \
+        rows_where(batch, F.col("reason").isNotNull(), columns) \
             .write.mode("overwrite").parquet(_batch_folder(path, batch_id))
     return write
 
