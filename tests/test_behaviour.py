@@ -133,3 +133,20 @@ def test_point_files_resume_with_new_files_only(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/rejects")
     assert sorted((r.source, r.line, r.reason) for r in rejects.select("source", "line", "reason").collect()) == [
         ("east", "0 0", "field_count"), ("west", "x;1", "bad_x")]
+
+
+def test_line_tables_may_be_text_folders(spark, odd, tmp_path):
+    from weft.plans import text
+    lines = sorted(brute.rows(odd, "prose_lines"), key=lambda r: (r["file"], r["offset"]))
+    (tmp_path / "prose_lines").mkdir()
+    (tmp_path / "prose_lines" / "all.txt").write_bytes("".join(r["line"] + "\n" for r in lines).encode())
+    expected = Counter(map(tuple, text.word_count(spark, odd).collect()))
+    assert expected and Counter(map(tuple, text.word_count(spark, str(tmp_path)).collect())) == expected
+
+
+def test_sortedness_across_blocks(spark):
+    from weft.operators.relational import is_sorted
+    # Series "b" falls only where one block ends and the next begins; "c" holds a NULL.
+    rows = [("a", i, i) for i in range(-3, 9)] + [("b", i, i if i < 4 else i - 4) for i in range(8)] + [("c", 0, None), ("c", 9, 1)]
+    df = spark.createDataFrame(rows, "s string, pos bigint, v bigint")
+    assert dict(map(tuple, is_sorted(df, "s", "pos", "v", block=4).collect())) == {"a": True, "b": False, "c": None}

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.operators.ordering import numbered_ranges
 
 
 def key_membership(probes: DataFrame, value: str, keys: DataFrame, key: str,
@@ -56,37 +55,26 @@ NON_ASCENDING: Callable[[Column, Column], Column] = lambda a, b: a >= b
 
 
 def is_sorted(df: DataFrame, by: str, order_by: str, value: str,
-              ordered: Callable[[Column, Column], Column] = STRICTLY_ASCENDING) -> DataFrame:
+              ordered: Callable[[Column, Column], Column] = STRICTLY_ASCENDING, block: int = 65_536) -> DataFrame:
     """Per group: true when every adjacent pair (in ``order_by``) satisfies
     ``ordered(previous, next)``; a single row is sorted; any NULL value makes
     the answer NULL.
 
-    The rows are put in one distributed total order of ranges (see
-    ``weft.operators.ordering``), so a long series is spread over many
-    tasks instead of one window partition.  Each row's predecessor comes
-    from ``lag`` inside its range; the first row of a range takes the last
-    row of the range before it from a broadcast table with one row per
-    range (the nearest earlier non-empty range).  The per-group verdict is an aggregation with partial results.
+    ``order_by`` is an integer column.  Rows are shuffled once, by group and
+    block of ``block`` positions, so a long series spreads over many tasks.
+    Each block is judged by itself; then the last value of every block is
+    compared with the first of the next.
     """
-    ranges = numbered_ranges(df.select(by, order_by, value), [by, order_by], None)
-    inside = Window.partitionBy("_part").orderBy("_pos")
-    local = ranges.select(by, value, "_part", "_pos", F.lag(by).over(inside).alias("_pby"),
-                          F.lag(value).over(inside).alias("_pv"))
-    # Last row of every non-empty range, handed to the next non-empty range
-    # (ranges may be empty); one row per range, so the window is small.
-    lasts = ranges.groupBy("_part").agg(
-        F.max_by(F.struct(F.col(by).alias("b"), F.col(value).alias("v")), "_pos").alias("_last"))
-    previous = Window.orderBy("_part")
-    lasts = lasts.select("_part", F.lag("_last.b").over(previous).alias("_lby"),
-                         F.lag("_last.v").over(previous).alias("_lv"))
-    first = F.col("_pos") == 0
-    pairs = local.join(F.broadcast(lasts), "_part", "left").select(
-        by, value, F.when(first, F.col("_lby")).otherwise(F.col("_pby")).alias("_prev_by"),
-        F.when(first, F.col("_lv")).otherwise(F.col("_pv")).alias("_prev"))
-    step = F.when(F.col("_prev_by") == F.col(by), ordered(F.col("_prev"), F.col(value)))
-    verdict = pairs.groupBy(by).agg(F.max(F.col(value).isNull().cast("int")).alias("_nulls"),
-                                    F.bool_and(step).alias("_ok"))
-    return verdict.select(by, F.when(F.col("_nulls") == 0, F.coalesce(F.col("_ok"), F.lit(True))).alias("is_sorted"))
+    blocks = df.select(by, order_by, value, F.floor(F.col(order_by) / block).alias("_block"))
+    previous = F.lag(value).over(Window.partitionBy(by, "_block").orderBy(order_by))
+    judged = blocks.withColumn("_step", ordered(previous, F.col(value))).groupBy(by, "_block").agg(
+        F.bool_or(F.col(value).isNull()).alias("_nulls"), F.bool_and("_step").alias("_inside"),
+        F.min_by(value, order_by).alias("_first"), F.max_by(value, order_by).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(by).orderBy("_block"))
+    verdict = judged.withColumn("_edge", ordered(before, F.col("_first"))).groupBy(by).agg(
+        F.bool_or("_nulls").alias("_nulls"),
+        F.bool_and(F.coalesce("_inside", F.lit(True)) & F.coalesce("_edge", F.lit(True))).alias("_ok"))
+    return verdict.select(by, F.when(~F.col("_nulls"), F.col("_ok")).alias("is_sorted"))
 
 
 def track_play_totals(listens: DataFrame) -> DataFrame:

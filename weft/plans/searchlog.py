@@ -97,11 +97,10 @@ def search_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_search_log(search_lines(spark, tables_dir))
 
 
-def read_search_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed records; rejected lines (file, offset, line, reason) go to ``quarantine``."""
-    lines = search_lines(spark, tables_dir)
-    write_table(parse_rejects(lines), quarantine or f"{run_dir(spark, 'read_search_log')}/rejects")
-    return parse_search_log(lines)
+def read_search_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records; rejected lines (file, offset, line, reason) are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "read_search_log")
+    return split_search_log(search_lines(spark, tables_dir), f"{out}/lines")
 
 
 def search_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,13 +161,12 @@ def with_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_keyword_slot_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Most searched keyword per half hour of the day, written as a report.
 
-    Writes ``rejects`` (quarantined lines), ``result`` (Parquet) and
+    Writes ``lines`` (records and rejected lines), ``result`` (Parquet) and
     ``report`` (key<TAB>value lines sorted by key, replacing earlier output).
     """
     out = out_dir or run_dir(spark, "top_keyword_slot_report")
-    lines = search_lines(spark, tables_dir)
-    write_table(parse_rejects(lines), f"{out}/rejects")
-    result = write_table(ops.slot_report(parse_search_log(lines)), f"{out}/result")
+    records = split_search_log(search_lines(spark, tables_dir), f"{out}/lines")
+    result = write_table(ops.slot_report(records), f"{out}/result")
     write_text_report(result, "key", "value", f"{out}/report")
     return result
 
@@ -176,9 +174,8 @@ def top_keyword_slot_report(spark: SparkSession, tables_dir: str, out_dir: str |
 def top_keyword_month_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Most searched keyword per month and half hour, one report folder per month."""
     out = out_dir or run_dir(spark, "top_keyword_month_report")
-    lines = search_lines(spark, tables_dir)
-    write_table(parse_rejects(lines), f"{out}/rejects")
-    result = write_table(ops.month_slot_report(parse_search_log(lines)), f"{out}/result")
+    records = split_search_log(search_lines(spark, tables_dir), f"{out}/lines")
+    result = write_table(ops.month_slot_report(records), f"{out}/result")
     write_text_report(result, "key", "value", f"{out}/report", partition_by="month")
     return result
 

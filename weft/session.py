@@ -59,6 +59,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of input tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -107,10 +107,11 @@ def split_search_log(lines: DataFrame, path: str) -> DataFrame:
     offset, line and reason, under ``accepted=false``.
     """
     ok = F.col("reason").isNull()
-    rows = checked_search_lines(lines).select(
+    # Blank lines have neither a record nor a reason.
+    parsed = rows_where(checked_search_lines(lines), ~ok | (F.size("_recs") > 0), ["file", "offset", "line", "_recs", "reason"])
+    rows = parsed.select(
         "file", "offset", F.when(~ok, F.col("line")).alias("line"), "reason", F.inline_outer(F.when(ok, F.col("_recs"))))
-    # A blank line has neither a record nor a reason.
-    kept = rows.where("reason is not null or record is not null").select(
+    kept = rows.select(
         "file", "offset", "line", "reason", F.col("record").cast("int").alias("record"), "ts", "ip",
         F.when(ok, keyword_list(F.col("raw"))).alias("keywords"), ok.alias("accepted"))
     kept.write.mode("overwrite").partitionBy("accepted").parquet(path)

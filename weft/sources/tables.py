@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.session import table_path
+from weft.session import path_exists, table_path
+from weft.sources.textfiles import scan_text_files
 
 LINE_COLUMNS = ("file", "offset", "line")
 
@@ -31,7 +32,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw line table: ``file``, ``offset`` and ``line``."""
+    """A raw line table: ``file``, ``offset`` and ``line``.
+
+    Where ``tables_dir`` holds a folder of text files called ``name`` instead
+    of a Parquet table, its lines are read.
+    """
+    if path_exists(spark, f"{tables_dir}/{name}"):
+        return scan_text_files(spark, f"{tables_dir}/{name}")
     return spread(read_table(spark, tables_dir, name).select(*LINE_COLUMNS))
 
 
