@@ -77,10 +77,16 @@ def test_repeated_lines(spark, odd_documents):
     a, b = "the first line of some length", "the last line, which is unlike it"
     documents = spark.createDataFrame([(1, f"{a}\nshort\n{b}"), (2, f"short\n{a}!"), (3, None), (4, a)], "doc_id bigint, text string")
     found = sorted(tuple(r) for r in lines.repeated_lines(documents).collect())
-    assert found == [(1, 0, 1, 0, 1), (2, 1, 1, 0, 1), (4, 0, 1, 0, 1)]
+    assert found == [(1, 0, 1, 0, 1), (1, 1, 1, 1, 0), (2, 0, 1, 1, 0), (2, 1, 1, 0, 1), (4, 0, 1, 0, 1)]
     assert lines.repeated_lines(odd_documents.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    documents = spark.createDataFrame([(1, "Yes.\n\n}\nabc"), (2, "Yes!\n\n}\n)"), (3, "xyz")], "doc_id bigint, text string")
+    found = sorted(tuple(r) for r in lines.repeated_lines(documents).collect())
+    assert found == [(1, 0, 1, 0, 1), (1, 2, 1, 2, 0), (2, 0, 1, 0, 1), (2, 2, 1, 2, 0)]
+
+
 def test_block_max_index_is_exact():
     random = np.random.default_rng(5)
     matrix = random.random((300, 40)) * (random.random((300, 40)) < 0.1)

@@ -10,9 +10,9 @@ wide as the limit.  Linked lines form classes, which keep one line.
 Only DataFrame functions are used.  A line's 64-bit hash stands for its text; among a
 billion different lines two share one with a chance of 3 in 100.
 
-Defined cases: null texts have no lines; lines shorter than ``min_chars``,
-empty ones too, are structure rather than content and never count as
-repeated; of a class the line of the smallest document id and line number is
+Defined cases: null texts have no lines; empty lines never count as repeated;
+lines of at most ``k`` characters, which ``k`` edits turn into any other such
+line, have exact copies only; of a class the line of the smallest document id and line number is
 the first; repeated rows repeat their lines; an empty table gives an empty
 result.  Further columns are not read.
 """
@@ -26,13 +26,12 @@ from weft.llm.components import connected_components
 from weft.llm.storage import settle
 
 MAX_EDITS = 2
-MIN_CHARS = 20
 
 
-def split_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0 and ``line`` of every line long enough to count."""
+def split_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` from 0 and ``line`` of every line that is not empty."""
     return documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(
-        F.length("line") >= min_chars)
+        "line <> ''")
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
@@ -72,8 +71,10 @@ def probe_keys(max_edits: int) -> Column:
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """All pairs ``a``, ``b`` of ``lines`` (``node``, distinct ``line``) within ``max_edits`` edits.
 
+    Lines that cannot be cut into ``max_edits + 1`` segments of a character or more are in no pair.
     If ``lines`` is partitioned by ``node``, its texts are not moved again.
     """
+    lines = lines.where(F.length("line") > max_edits)
     indexed = lines.select("node", F.explode(segment_keys(max_edits)).alias("key"))
     probes = lines.select(F.col("node").alias("other"), F.explode(probe_keys(max_edits)).alias("key"))
     pairs = probes.join(indexed, "key").where("node <> other").select(
@@ -83,7 +84,7 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         F.levenshtein("line", "other_line", max_edits) >= 0).select("a", "b")
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Every line that has a copy or a near copy, with the first line of its class.
 
     ``documents``: ``doc_id``, ``text``.  Returns ``doc_id``, ``line_no``,
@@ -91,7 +92,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     texts within ``max_edits`` edits.  All but the first line of a class can
     be dropped.
     """
-    found = split_lines(documents, min_chars).withColumn("node", F.xxhash64("line"))
+    found = split_lines(documents).withColumn("node", F.xxhash64("line"))
     links = settle(similar_lines(found.groupBy("node").agg(F.min("line").alias("line")), max_edits), "line-links")
     degrees = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("links")).withColumnRenamed(
         "a", "node")
