@@ -185,6 +185,16 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert found.query_id.nunique() == 20 and hits >= 0.9 * 200
 
 
+def test_codes_of_short_vectors_keep_their_direction(spark):
+    vectors = np.random.default_rng(6).normal(size=(20, 8))
+    vectors[0] *= 1000
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node bigint, vector array<double>")
+    codes = neighbours.encode_nodes(nodes).toPandas().sort_values("node").code
+    decoded = np.stack([neighbours._matrix(codes[codes.index == i])[0][0] for i in codes.index])
+    lengths = np.linalg.norm(vectors, axis=1) * np.linalg.norm(decoded, axis=1)
+    assert np.all((vectors * decoded).sum(1) >= 0.999 * lengths) and np.all(lengths > 0)
+
+
 def test_quality_and_language_on_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "odd")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}

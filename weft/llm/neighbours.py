@@ -9,7 +9,8 @@ results are ranked by the exact inner product.
 
 Vectors are lengthened by one component that makes all norms equal; nearness
 in the graph then follows the inner product, also for vectors of different
-norms.  Equal vectors are one node, so copies neither crowd the graph nor each other.
+norms.  Every vector has a scale of its own, so a very long one does not
+round the others to zero.  Equal vectors are one node, so copies neither crowd the graph nor each other.
 
 Defined cases: vectors that are null, empty, zero, or hold a null or
 non-finite component take no part; ties go to the smaller id; a vector with
@@ -45,28 +46,32 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of ``codes``, and what their lengthening components lack to 1."""
+    rows = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    scale, lack = np.ascontiguousarray(rows[:, -8:]).view(np.float32).T
+    return rows[:, :-8].view(np.int8) * scale[:, None], lack
 
 
 def encode_nodes(nodes: DataFrame) -> DataFrame:
     """``node``, its 8-bit ``code``, and the ``cells`` it falls in, one for each random division."""
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    n, length, shortest, longest, largest = nodes.agg(
-        F.count("*"), F.max(F.size("vector")), F.sqrt(F.min(square)), F.sqrt(F.max(square)),
-        F.max(F.array_max(F.transform("vector", F.abs)))).first()
+    n, length, longest = nodes.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
     planes = max(0, int(np.ceil(np.log2(max(1, n / CELL)))))
-    # The lengthening component of the shortest vector is the largest one.
-    lengthening = np.sqrt(max(0.0, 1 - (shortest / longest) ** 2)) if n else 0.0
-    scale = max(largest / longest, lengthening) if n else 1.0
 
     @F.pandas_udf("code binary, cells array<int>")
     def encode(vectors: pd.Series) -> pd.DataFrame:
         unit = np.stack(vectors).astype(float) / longest
-        whole = np.column_stack([unit, np.sqrt(np.clip(1 - (unit ** 2).sum(1), 0, None))])
+        square = np.minimum((unit ** 2).sum(1), 1)
+        lengthening = np.sqrt(1 - square)
+        whole = np.column_stack([unit, lengthening])
+        scale = np.abs(unit).max(1) / 127
+        # Short vectors lack very little to 1, which a difference of rounded numbers would lose.
+        tails = np.column_stack([scale, square / (1 + lengthening)]).astype(np.float32)
         sides = whole @ np.random.default_rng(SEED).normal(size=(length + 1, DIVISIONS * planes)) > 0
         cells = sides.reshape(len(whole), DIVISIONS, planes) @ (1 << np.arange(planes))
-        return pd.DataFrame({"code": [c.tobytes() for c in np.rint(whole * (127 / scale)).astype(np.int8)],
+        codes = np.rint(unit / scale[:, None]).astype(np.int8)
+        return pd.DataFrame({"code": [c.tobytes() + t.tobytes() for c, t in zip(codes, tails)],
                              "cells": list(cells.astype(np.int32))})
     return nodes.select("node", encode("vector").alias("found")).select("node", "found.*")
 
@@ -78,10 +83,13 @@ def _compare(members: pd.DataFrame, most: int) -> pd.DataFrame:
     # Members of all centres side by side, short lists padded.
     centre = np.repeat(np.arange(len(sizes)), sizes)
     place = centre, np.arange(len(members)) - np.repeat(first, sizes)
-    codes, shape = _matrix(members.code), (len(sizes), sizes.max())
-    vectors, nodes, worst = np.zeros((*shape, codes.shape[1]), np.float32), np.zeros(shape, np.int64), np.full(shape, np.inf)
-    vectors[place], nodes[place], worst[place] = codes, members.node, members.worst
-    similarities = vectors @ vectors.transpose(0, 2, 1)
+    (codes, lack), shape = _matrix(members.code), (len(sizes), sizes.max())
+    vectors, nodes, worst = np.zeros((*shape, codes.shape[1] + 3), np.float32), np.zeros(shape, np.int64), np.full(shape, np.inf)
+    vectors[place], nodes[place], worst[place] = np.column_stack([codes, lack, -lack, np.ones_like(lack)]), members.node, members.worst
+    # The inner product of the lengthened vectors less 1: xy + (1 - a)(1 - b) - 1 = xy + ab - a - b.
+    others = vectors.copy()
+    others[..., -2], others[..., -1] = vectors[..., -1], vectors[..., -2]
+    similarities = vectors @ others.transpose(0, 2, 1)
     similarities[np.broadcast_to(np.isposinf(worst)[:, None, :], similarities.shape)] = -np.inf
     similarities[:, np.arange(shape[1]), np.arange(shape[1])] = -np.inf
     most = min(most, shape[1])
@@ -95,7 +103,9 @@ def _compare(members: pd.DataFrame, most: int) -> pd.DataFrame:
 def _nearest(edges: DataFrame, most: int) -> DataFrame:
     """The ``most`` nearest others of every node."""
     order = Window.partitionBy("node").orderBy(F.desc("similarity"), "other")
-    return edges.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Rounding can differ between the calls that compare the same two vectors.
+    edges = edges.groupBy("node", "other").agg(F.max("similarity").alias("similarity"))
+    return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
 
 EDGES = "node bigint, other bigint, similarity float"
@@ -147,9 +157,7 @@ def search_graph(queries: DataFrame, edges: DataFrame, codes: DataFrame, pool: i
 
     @F.pandas_udf("float")
     def similarity(query: pd.Series, code: pd.Series) -> pd.Series:
-        # Without the query's lengthening component this is the inner product of the vectors themselves.
-        return pd.Series(np.einsum("ij,ij->i", _matrix(query)[:, :-1], _matrix(code)[:, :-1]) if len(query) else [],
-                         dtype="float32")
+        return pd.Series(np.einsum("ij,ij->i", _matrix(query)[0], _matrix(code)[0]) if len(query) else [], dtype="float32")
 
     best = Window.partitionBy("query").orderBy(F.desc("similarity"), "node")
     found = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("similarity"),
