@@ -195,6 +195,23 @@ def test_codes_of_short_vectors_keep_their_direction(spark):
     assert np.all((vectors * decoded).sum(1) >= 0.999 * lengths) and np.all(lengths > 0)
 
 
+@pytest.mark.parametrize("longer, norm", [(12, 3), (1, 1000)])
+def test_neighbours_of_mixed_norms(spark, monkeypatch, longer, norm):
+    monkeypatch.setattr(neighbours, "CELL", 16)
+    vectors = np.random.default_rng(8).normal(size=(600, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[:longer] *= norm
+    found = neighbours.nearest_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>"),
+        (F.col("vec_id") < longer) | (F.col("vec_id") % 20 == 0), k=10).toPandas()
+    queries = [i for i in range(600) if i < longer or i % 20 == 0]
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    best = {(q, i) for q, row in zip(queries, scores) for i in np.argsort(-row)[:10]}
+    assert set(found.query_id) == set(queries)
+    assert len(best & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(best)
+
+
 def test_quality_and_language_on_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "odd")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}

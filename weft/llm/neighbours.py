@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, on a neighbour graph.
 
 NN-descent builds the graph: starting from the nearest vectors in cells of
-random hyperplanes, each step joins every vector with the neighbours of its
+random hyperplanes and in random groups, each step joins every vector with the neighbours of its
 neighbours and keeps the nearest.  A search starts at the query's own place
-in the graph and expands the nearest vectors found so far until none of them
+in the graph and at the longest vectors, which can be near any query, and expands the nearest vectors found so far until none of them
 is new.  The graph and the search compare vectors in 8 bits a component; the
 results are ranked by the exact inner product.
 
@@ -35,6 +35,8 @@ CELL, DIVISIONS = 256, 4
 PROPOSALS = 8
 # Nodes that a search keeps and expands.
 POOL = 160
+# Longest vectors that every search starts at, if they are longer than most.
+STARTS = 32
 # Nodes whose neighbours one Python call compares.
 NODES_PER_GROUP = 256
 SEED = 5
@@ -54,9 +56,17 @@ def _matrix(codes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode_nodes(nodes: DataFrame) -> DataFrame:
-    """``node``, its 8-bit ``code``, and the ``cells`` it falls in, one for each random division."""
+    """``node``, its 8-bit ``code``, and the ``cells`` it falls in, one for each random division.
+
+    Cells follow the direction alone, so a long vector shares them with short
+    ones.  The last cell is a random group: no vector is alone in all of them.
+    ``long`` marks the vectors that every search starts at.
+    """
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    n, length, longest = nodes.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
+    n, length, longest, middle = nodes.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square)),
+                                           F.percentile_approx(square, 0.5)).first()
+    starts = [r.node for r in nodes.select("node", square.alias("square")).where(
+        F.col("square") > (middle or 0.0) * 1.01).orderBy(F.desc("square"), "node").limit(STARTS).collect()]
     planes = max(0, int(np.ceil(np.log2(max(1, n / CELL)))))
 
     @F.pandas_udf("code binary, cells array<int>")
@@ -64,16 +74,17 @@ def encode_nodes(nodes: DataFrame) -> DataFrame:
         unit = np.stack(vectors).astype(float) / longest
         square = np.minimum((unit ** 2).sum(1), 1)
         lengthening = np.sqrt(1 - square)
-        whole = np.column_stack([unit, lengthening])
         scale = np.abs(unit).max(1) / 127
         # Short vectors lack very little to 1, which a difference of rounded numbers would lose.
         tails = np.column_stack([scale, square / (1 + lengthening)]).astype(np.float32)
-        sides = whole @ np.random.default_rng(SEED).normal(size=(length + 1, DIVISIONS * planes)) > 0
-        cells = sides.reshape(len(whole), DIVISIONS, planes) @ (1 << np.arange(planes))
+        sides = unit @ np.random.default_rng(SEED).normal(size=(length, DIVISIONS * planes)) > 0
+        cells = sides.reshape(len(unit), DIVISIONS, planes) @ (1 << np.arange(planes))
         codes = np.rint(unit / scale[:, None]).astype(np.int8)
         return pd.DataFrame({"code": [c.tobytes() + t.tobytes() for c, t in zip(codes, tails)],
                              "cells": list(cells.astype(np.int32))})
-    return nodes.select("node", encode("vector").alias("found")).select("node", "found.*")
+    group = F.pmod(F.xxhash64("node", F.lit(SEED)), F.lit(1 << planes)).cast("int")
+    return nodes.select("node", encode("vector").alias("found")).select(
+        "node", "found.code", F.concat("found.cells", F.array(group)).alias("cells"), F.col("node").isin(starts).alias("long"))
 
 
 def _compare(members: pd.DataFrame, most: int) -> pd.DataFrame:
@@ -116,7 +127,7 @@ def _first_graph(codes: DataFrame) -> DataFrame:
     placed = codes.select("node", "code", F.posexplode("cells").alias("division", "cell"))
     # A crowded cell is cut at random into parts of a bounded size.
     parts = placed.groupBy("division", "cell").agg(F.ceil(F.count("*") / (4 * CELL)).alias("parts"))
-    groups = placed.join(parts, ["division", "cell"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).select(
+    groups = placed.join(parts, ["division", "cell"]).withColumn("part", F.pmod(F.xxhash64("node", "division"), "parts")).select(
         "division", "cell", "part", "node", "code", F.lit(0).alias("centre"), F.lit(float("-inf")).alias("worst"))
     edges = groups.groupBy("division", "cell", "part").applyInPandas(lambda g: _compare(g, DEGREE), EDGES)
     return _nearest(edges, DEGREE)
@@ -162,6 +173,9 @@ def search_graph(queries: DataFrame, edges: DataFrame, codes: DataFrame, pool: i
     best = Window.partitionBy("query").orderBy(F.desc("similarity"), "node")
     found = queries.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("similarity"),
                            F.lit(False).alias("expanded"))
+    starts = codes.where("long").select("node", "code")
+    found = found.union(wanted.join(queries, "query").crossJoin(F.broadcast(starts)).where("query <> node").select(
+        "query", "node", similarity("query_code", "code"), F.lit(False)))
     while True:
         reached = found.where(~F.col("expanded")).select("query", "node").join(links, "node").select(
             "query", F.col("other").alias("node")).distinct().join(found, ["query", "node"], "left_anti")
