@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from weft.llm.storage import cut_lineage, settle
 
 DEGREE = 32
-DESCENTS = 4
+# The descent ends when a step changes no more than this share of the edges.
+CHANGED = 0.01
 # Cells of the first graph hold about so many vectors, in each of several random divisions.
 CELL, DIVISIONS = 256, 4
 # Proposals that one common neighbour makes to a vector in a step.
@@ -149,9 +150,11 @@ def build_graph(codes: DataFrame) -> DataFrame:
     """Neighbour graph of encoded nodes: ``node``, ``other``, ``similarity`` and ``rank``."""
     groups = max(1, codes.count() // NODES_PER_GROUP)
     edges = cut_lineage(_first_graph(codes))
-    for _ in range(DESCENTS):
-        edges = cut_lineage(_descend(edges, codes, groups))
-    return edges
+    while True:
+        before, edges = edges, cut_lineage(_descend(edges, codes, groups))
+        kept = edges.join(before, ["node", "other"], "left_semi").count()
+        if edges.count() - kept <= CHANGED * kept:
+            return edges
 
 
 def search_graph(queries: DataFrame, edges: DataFrame, codes: DataFrame, pool: int = POOL) -> DataFrame:
