@@ -10,7 +10,7 @@ import numpy as np
 SLACK = 1e-9
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All positions of the ranges [start, end), one range after the other."""
     lengths = ends - starts
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -43,14 +43,14 @@ class BlockMaxIndex:
 
     def _bounds(self, query_terms: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, ends = self._of_term[query_terms], self._of_term[query_terms + 1]
-        entries, factors = _ranges(starts, ends), np.repeat(query, ends - starts)
+        entries, factors = ranges(starts, ends), np.repeat(query, ends - starts)
         return entries, factors, np.bincount(self._in_block[entries], self._most[entries] * factors, self.blocks)
 
     def _scores(self, entries: np.ndarray, factors: np.ndarray, open_blocks: np.ndarray) -> np.ndarray:
         chosen = open_blocks[self._in_block[entries]]
         entries, factors = entries[chosen], factors[chosen]
         starts, ends = self._start[entries], self._end[entries]
-        at = _ranges(starts, ends)
+        at = ranges(starts, ends)
         return np.bincount(self._row[at], self._weight[at] * np.repeat(factors, ends - starts), self.size)
 
     def above(self, query_terms: np.ndarray, query: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

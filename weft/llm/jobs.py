@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.llm.alignment import alignment_counts
+from weft.llm.covertree import near_vectors
 from weft.llm.decontaminate import find_leaks
 from weft.llm.language import fit_languages, predict_languages
 from weft.llm.lines import repeated_lines
 from weft.llm.mixing import mix_sources
 from weft.llm.neighbours import nearest_vectors
 from weft.llm.quality import score_quality
+from weft.llm.ranking import rank_documents
 from weft.llm.sharding import place_on_shards
 from weft.llm.simhash import near_duplicates
 from weft.llm.tokens import read_documents, write_tokens
@@ -24,6 +27,8 @@ TOXIC_SCORE = 0.3
 GOOD_SCORE = 0.5
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+NEAR_COSINE = 0.98
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -105,3 +110,21 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of documents that repeat an earlier line within two edits, and those they repeat."""
     return repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment_counts(read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_LEVEL_VOCABULARY),
+                            os.path.join(folder, PIECE_VOCABULARY))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies of every embedding within its label; one of each group is kept."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), NEAR_COSINE).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)

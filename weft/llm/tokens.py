@@ -41,8 +41,8 @@ REMEMBERED_WORDS = 500_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
-def _byte_characters() -> dict[int, str]:
-    """The character that stands for each byte in a byte-level vocabulary.
+def byte_characters() -> dict[int, str]:
+    """The character that stands for a byte in a byte-level vocabulary, where it is not the byte's own.
 
     Printable characters of Latin-1 stand for themselves, the others follow from 256 on.
     """
@@ -64,7 +64,7 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.plain = all(self._plain(w) == self._general(w) for w in ("Straße,", "été...", "Word!!", "%&", "ÀB"))
 
     def _general(self, word: str) -> list[int]:
