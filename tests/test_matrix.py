@@ -71,6 +71,13 @@ def test_bad_files_and_overflow(spark):
     assert got["g4"] == "overflow" and got["g5"] == "shape_mismatch" and got["g1"] == "left_rejected"
 
 
+def test_sums_that_leave_64_bits_on_the_way(spark):
+    big = 3037000499
+    rows, info = _load(spark, {"h_a.txt": [[big, big, -big] + [0] * 70 + [1], [1] * 74], "h_b.txt": [[big]] * 73 + [[-5]]})
+    products, _ = ops.matrix_multiply(rows, info)
+    assert _as_lists(products, "family") == {"h": [[big * big - 5], [73 * big - 5]]}
+
+
 def test_laws(spark):
     a = [[(i * 7 + j * 3) % 11 - 5 for j in range(6)] for i in range(9)]
     b = [[(i * 5 + j) % 7 - 3 for j in range(4)] for i in range(6)]

@@ -1,8 +1,8 @@
 """Exact integer matrix algebra on distributed matrices.
 
 A matrix is a set of rows ``(key..., i, row array<bigint>)``.  Products and
-transposes work in cell form ``(key..., i, j, v)`` so that the shuffles
-carry cells, partial sums are combined inside each task, and no matrix is
+transposes work on blocks of rows and columns: a task turns or multiplies
+whole blocks, shuffles carry blocks instead of cells, and no matrix is
 gathered by one task unless it is a single output row.  Arithmetic is exact:
 any cell outside 64 bits is reported instead of wrapping.
 """
@@ -19,6 +19,8 @@ from weft.session import shared_dir
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 _WIDE = "decimal(38,0)"
+# Rows and columns of a block.
+BLOCK = 64
 
 
 def fits_long(v: Column) -> Column:
@@ -31,16 +33,22 @@ def family_of(file: Column, suffix: str) -> Column:
     return F.when(file.endswith(suffix), file.substr(F.lit(1), F.length(file) - len(suffix)))
 
 
-def to_cells(rows: DataFrame, keys: Sequence[str], i: str = "i") -> DataFrame:
-    """Cell form: keys, i, j, v."""
-    return rows.select(*keys, i, F.posexplode("row").alias("j", "v")).withColumn("j", F.col("j").cast("bigint"))
+def column_blocks(rows: DataFrame, keys: Sequence[str], height: int, width: int | None = None) -> DataFrame:
+    """The columns of blocks of rows: keys, ``ib``, ``jb``, ``ids`` and ``columns``.
 
-
-def from_cells(cells: DataFrame, keys: Sequence[str], i: str, j: str, v: str) -> DataFrame:
-    """Rows ``keys, i, row`` from cells; the cells of one row are ordered by j."""
-    return (cells.groupBy(*keys, i)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col(j).alias("j"), F.col(v).alias("v")))).alias("_c"))
-            .select(*keys, i, F.col("_c.v").alias("row")))
+    A block holds the rows whose ``i div height`` is ``ib``, in order, and the
+    ``width`` columns (default: all) from ``jb * width`` on.  ``i`` need not
+    be dense: anything that orders the rows will do, such as byte offsets.
+    """
+    cut = rows.where(F.size("row") > 0).select(*keys, "i", "row", F.lit(0).alias("jb"))
+    if width:
+        cut = cut.withColumn("jb", F.explode(F.sequence(F.lit(0), F.expr(f"int((size(row) - 1) div {width})")))).withColumn(
+            "row", F.slice("row", F.col("jb") * width + 1, width))
+    blocks = cut.groupBy(*keys, F.expr(f"i div {height}").alias("ib"), "jb").agg(
+        F.array_sort(F.collect_list(F.struct("i", "row"))).alias("_rows"))
+    columns = F.transform(F.sequence(F.lit(0), F.size(F.get("_rows", F.lit(0))["row"]) - 1),
+                          lambda j: F.transform("_rows", lambda r: F.get(r["row"], j)))
+    return blocks.select(*keys, "ib", "jb", F.col("_rows.i").alias("ids"), columns.alias("columns"))
 
 
 def matrix_shape(files: DataFrame) -> DataFrame:
@@ -66,10 +74,16 @@ def matrix_format(rows: DataFrame) -> DataFrame:
     return rows.select("file", "i", vector_text(F.col("row")).alias("line"))
 
 
-def matrix_transpose(rows: DataFrame, keys: Sequence[str] = ("file",)) -> DataFrame:
-    """Column j of each matrix as row j, cells in original row order."""
-    cells = to_cells(rows, keys)
-    return from_cells(cells, keys, "j", "i", "v")
+def matrix_transpose(rows: DataFrame, keys: Sequence[str] = ("file",), height: int = BLOCK) -> DataFrame:
+    """Column j of each matrix as row j, cells in original row order.
+
+    Blocks of rows are turned inside a task; what is then shuffled is one
+    piece of a column for every block, of at most ``height`` steps of ``i``.
+    """
+    pieces = column_blocks(rows, keys, height).select(*keys, "ib", F.posexplode("columns").alias("j", "piece"))
+    whole = pieces.groupBy(*keys, F.col("j").cast("bigint").alias("j")).agg(
+        F.array_sort(F.collect_list(F.struct("ib", "piece"))).alias("_pieces"))
+    return whole.select(*keys, "j", F.flatten("_pieces.piece").alias("row"))
 
 
 def families(files: DataFrame, left: str, right: str) -> DataFrame:
@@ -139,13 +153,30 @@ def matrix_add(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
     return sums, rejected
 
 
+def _dot(row: Column, column: Column, small: Column) -> Column:
+    """Exact sum of products, as one ``value`` if it is known to be ``small``, else in halves ``hi`` and ``lo``.
+
+    The upper and lower 32 bits of the products are summed on their own, which
+    cannot overflow for fewer than 2^31 of them.  ``hi`` is NULL if a product
+    is outside 64 bits.
+    """
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+    terms = F.zip_with(row, column, F.try_multiply)
+    return F.when(small, F.struct(
+        F.aggregate(F.zip_with(row, column, lambda x, y: x * y), zero, lambda s, x: s + x).alias("value"),
+        none.alias("hi"), none.alias("lo"))).otherwise(F.struct(
+            none.alias("value"), F.aggregate(terms, zero, lambda s, x: s + F.shiftright(x, 32)).alias("hi"),
+            F.aggregate(terms, zero, lambda s, x: s + x.bitwiseAND(0xFFFFFFFF)).alias("lo")))
+
+
 def matrix_multiply(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
                     right: str = "_b.txt") -> tuple[DataFrame, DataFrame]:
     """Exact product of each family's left and right matrix.
 
-    Cell (i, j) is the sum over t of left[i][t] * right[t][j].  The left
-    cells are joined to the right cells on (family, t) and summed per
-    (family, i, j) with partial aggregation.  Returns ``(products,
+    Cell (i, j) is the sum over t of left[i][t] * right[t][j].  Blocks of the
+    left matrix meet the blocks of the right one that share their range of t;
+    a task sums each cell inside a pair of blocks, so what is shuffled for a
+    cell is one partial sum for every ``BLOCK`` terms.  Returns ``(products,
     rejected)``; a family whose files are rejected or missing, whose shapes
     do not chain, or with any exact term or cell outside 64 bits gives no
     rows and is listed with the reason.
@@ -153,35 +184,39 @@ def matrix_multiply(rows: DataFrame, files: DataFrame, left: str = "_a.txt",
     fam = families(files, left, right)
     checked = fam.withColumn("reason", _shape_reason(fam, F.col("l_cols") == F.col("r_rows")))
     good = checked.where(F.col("reason").isNull()).select("family")
-    # Each left cell yields one term per right column, so the left rows are
-    # spread over a fixed number of partitions (not coalesced by adaptive
-    # execution, which would size them by their small input bytes).
+    b = column_blocks(family_rows(rows, right).join(good, "family", "left_semi"), ["family"], BLOCK, BLOCK).select(
+        "family", F.col("ib").alias("tb"), "jb", F.col("columns").alias("b"))
+    a = family_rows(rows, left).join(good, "family", "left_semi").select(
+        "family", "i", "row", F.explode(F.sequence(F.lit(0), F.expr(f"(size(row) - 1) div {BLOCK}"))).alias("tb"))
+    a = a.groupBy("family", F.expr(f"i div {BLOCK}").alias("ib"), "tb").agg(F.collect_list(F.struct(
+        "i", F.slice("row", F.col("tb").cast("int") * BLOCK + 1, BLOCK).alias("row"))).alias("a"))
+    # A pair of blocks is few bytes but much work, so the pairs are dealt over
+    # a fixed number of partitions, which adaptive execution does not merge.
     spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_rows = family_rows(rows, left).join(good, "family", "left_semi").repartition(spread, "family", "i")
-    a = to_cells(left_rows, ["family"]).select("family", "i", F.col("j").alias("t"), F.col("v").alias("av"))
-    b = to_cells(family_rows(rows, right).join(good, "family", "left_semi"), ["family"]) \
-        .select("family", F.col("i").alias("t"), "j", F.col("v").alias("bv"))
-    # Exact sums with long arithmetic: a term that overflows 64 bits is NULL
-    # (and rejects the family); other terms are summed as their high and low
-    # 32-bit halves, which cannot overflow for fewer than 2^31 terms, and the
-    # exact cell is rebuilt once per cell.
-    term = F.try_multiply(F.col("av"), F.col("bv"))
-    terms = a.join(b, ["family", "t"]).select(
-        "family", "i", "j", F.shiftright(term, 32).alias("hi"), term.bitwiseAND(0xFFFFFFFF).alias("lo"),
-        term.isNull().cast("int").alias("bad"))
-    sums = terms.groupBy("family", "i", "j").agg(
-        F.sum("hi").alias("_hi"), F.sum("lo").alias("_lo"), F.max("bad").alias("_bad_term"))
+    met = a.join(b, ["family", "tb"]).repartition(spread, "family", "ib", "jb", "tb")
+    # If no sum of a block's terms can leave 64 bits, plain sums are exact.
+    largest = [F.array_max(F.transform(m, lambda r: F.array_max(F.transform(cells(r), lambda v: F.abs(v.cast("double"))))))
+               for m, cells in (("a", lambda r: r["row"]), ("b", lambda r: r))]
+    small = met.withColumn("_small", largest[0] * largest[1] < 2.0 ** 62 / BLOCK)
+    sums = small.select("family", "jb", "_small", "b", F.inline("a")).select(
+        "family", "i", "jb", "_small", F.posexplode(F.transform("b", lambda column: _dot(F.col("row"), column, F.col("_small")))))
+    halves = sums.select("family", "i", (F.col("jb") * BLOCK + F.col("pos")).cast("bigint").alias("j"),
+                         F.when(F.col("_small"), F.shiftright("col.value", 32)).otherwise(F.col("col.hi")).alias("hi"),
+                         F.when(F.col("_small"), F.col("col.value").bitwiseAND(0xFFFFFFFF)).otherwise(F.col("col.lo")).alias("lo"))
+    cells = halves.groupBy("family", "i", "j").agg(F.sum("hi").alias("_hi"), F.sum("lo").alias("_lo"),
+                                                   F.max(F.col("hi").isNull()).alias("_bad_term"))
     exact = F.col("_hi").cast(_WIDE) * F.lit(2 ** 32).cast(_WIDE) + F.col("_lo").cast(_WIDE)
-    cells = sums.select("family", "i", "j", F.when(F.col("_bad_term") == 0, exact).alias("cell"), "_bad_term")
+    cells = cells.select("family", "i", "j", F.when(~F.col("_bad_term"), exact).alias("cell"), "_bad_term")
     # The family-wide overflow rule reads the cell sums twice (to list the
     # overflowing families and to keep the others); they are materialised
     # once so the term join is not computed again.  They are output-sized.
     shared_dir(rows.sparkSession)
-    cells = cells.withColumn("_over", (F.col("_bad_term") == 1) | ~fits_long(F.col("cell"))).checkpoint(eager=True)
+    cells = cells.withColumn("_over", F.col("_bad_term") | ~fits_long(F.col("cell"))).checkpoint(eager=True)
     over = (cells.groupBy("family").agg(F.max(F.col("_over").cast("int")).alias("_o"))
             .where(F.col("_o") == 1).select("family", F.lit("overflow").alias("reason")))
     kept = cells.join(over, "family", "left_anti").select("family", "i", "j", F.col("cell").cast("bigint").alias("v"))
-    products = from_cells(kept, ["family"], "i", "j", "v")
+    products = kept.groupBy("family", "i").agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("_cells")).select(
+        "family", "i", F.col("_cells.v").alias("row"))
     rejected = checked.where(F.col("reason").isNotNull()).select("family", "reason").unionByName(over)
     return products, rejected
 

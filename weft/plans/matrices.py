@@ -11,6 +11,9 @@ from weft.sources import matrix as reader
 from weft.sources.sinks import write_table
 from weft.sources.tables import read_line_table
 
+# Text of a matrix file that is turned at a time.
+BLOCK_BYTES = 1 << 18
+
 
 def _load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows of accepted files, per-file summary)."""
@@ -49,7 +52,8 @@ def matrix_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.matrix_transpose(reader.accepted_rows(read_line_table(spark, tables_dir, "matrix_lines")))
+    # These rows are ordered by their byte offsets, so a block is that much text.
+    return ops.matrix_transpose(reader.accepted_rows(read_line_table(spark, tables_dir, "matrix_lines")), height=BLOCK_BYTES)
 
 
 def matrix_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
