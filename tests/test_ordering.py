@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from weft.operators.ordering import running_total, sort_by_key, top_per_group, with_row_index
+from weft.operators.ordering import range_count, running_total, sort_by_key, top_per_group, with_row_index
 
 
 def _bag(spark):
@@ -46,3 +46,9 @@ def test_top_per_group_ties(spark):
     df = spark.createDataFrame([(1, 10, 5), (1, 3, 5), (1, 4, 2), (2, 8, 0)], "g bigint, item bigint, score bigint")
     got = sorted(tuple(r) for r in top_per_group(df, ["g"], "score", "item").collect())
     assert got == [(1, 3, 5), (2, 8, 0)]
+
+
+def test_ranges_grow_with_the_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_count(spark.range(10), rows_per_range=100) == least
+    assert [range_count(spark.range(n * 100 * least), rows_per_range=100) for n in (2, 4)] == [2 * least, 4 * least]

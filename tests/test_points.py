@@ -19,7 +19,7 @@ def test_classify_and_estimates(spark, tables):
 def test_pi_job_quarantine(spark, odd, tmp_path):
     out = str(tmp_path / "pi")
     points.pi_estimate_job(spark, odd, out_dir=out).collect()
-    rejected = Counter((r.seq, r.line) for r in spark.read.parquet(out + "/rejects").collect())
+    rejected = Counter((r.seq, r.line) for r in spark.read.parquet(out + "/lines/accepted=false").collect())
     rows = brute.rows(odd, "point_lines")
     assert rejected == Counter((r["seq"], r["line"]) for r in rows if not brute.point_line(r["line"]))
 

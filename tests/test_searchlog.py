@@ -93,13 +93,30 @@ def test_slot_report_written_sorted(spark, odd, tmp_path):
 
 def test_report_text_forms(spark):
     recs = read_search_log(_lines(spark, SAMPLE))
-    daily = ops.top_keyword_by_slot(recs)
-    monthly = ops.top_keyword_by_month_slot(recs)
-    got = {(r.month, r.hour, r.slot_minute): (r.key, r.value) for r in ops.format_slot_report(daily, monthly).collect()}
+    winners = ops.top_keyword_by_all_slots(recs)
+    got = {(r.month, r.hour, r.slot_minute): (r.key, r.value) for r in ops.format_slot_report(winners).collect()}
     assert got[(None, 9, 30)] == ("9,30", "entre 9:30 et 9:59 word2 nbtot : 2")
     assert got[(7, 9, 0)] == ("7,9,0", "MOIS :7entre 9:00 et 9:30 word1 nbtot : 3")
 
 
+def test_slot_winners_are_counted_once(spark, tables):
+    records = searchlog.search_records(spark, tables)
+    found = ops.top_keyword_by_all_slots(records)
+    assert found._jdf.queryExecution().toString().count("FileScan") == 1
+    months = {tuple(r) for r in ops.top_keyword_by_month_slot(records).collect()}
+    assert {tuple(r) for r in found.collect()} == months | {(None, *r) for r in ops.top_keyword_by_slot(records).collect()}
+
+
+def test_month_report_folders(spark, odd, tmp_path):
+    rows = searchlog.top_keyword_month_report(spark, odd, out_dir=str(tmp_path)).collect()
+    winners = {tuple(r) for r in ops.top_keyword_by_month_slot(searchlog.search_records(spark, odd)).collect() if r.keyword}
+    assert {(r.month, r.hour, r.slot_minute, r.keyword, r.n) for r in rows} == winners
+    for month in {r.month for r in rows}:
+        parts = sorted((tmp_path / "report" / f"month={month}").glob("part-*"))
+        lines = [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+        assert lines == sorted((f"{r.key}\t{r.value}" for r in rows if r.month == month), key=lambda t: t.split("\t")[0].encode())
+
+
 def test_month_folders_round_trip(spark, odd, tmp_path):
     out = str(tmp_path / "months")
     back = searchlog.write_by_month(spark, odd, out_dir=out)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from weft.plans import points as batch
 from weft.streaming import jobs
+from weft.streaming import points as streams
 
 
 def _split_table(src: str, dst: str, parts: int) -> None:
@@ -48,6 +49,55 @@ def test_windowed_ratio_matches_batch(spark, odd, tmp_path):
     assert got == {r.w.start: (r.i, r.n) for r in win.collect()}
 
 
+def test_batches_write_the_windows_they_change(spark, tmp_path):
+    from datetime import datetime
+    landing, out = tmp_path / "tables" / "point_lines.parquet", str(tmp_path / "w")
+    landing.mkdir(parents=True)
+    minute = lambda m, s=0: datetime(2026, 1, 1, 12, m, s)
+    batches = [[(1, minute(0), "0 0"), (2, minute(1), "1 1")], [(3, minute(2), "0 0")], [(4, minute(0, 30), "1 1")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "seq bigint, arrived timestamp, line string").coalesce(1).write.mode("append").parquet(str(landing))
+        found = jobs.stream_windowed_ratio(spark, str(tmp_path / "tables"), out_dir=out, length="1 minute", slide="1 minute")
+    assert sorted((r.inside, r.total, r.estimate) for r in found.collect()) == [(0, 1, 0.0), (1, 1, 4.0), (1, 2, 2.0)]
+    written = spark.read.parquet(f"{out}/windows").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in written} == {0: 2, 1: 1, 2: 1}
+
+
+def test_batch_ratios_add_up(spark, odd, tmp_path):
+    landing = str(tmp_path / "tables" / "point_lines.parquet")
+    _split_table(odd, landing, 3)
+    found = jobs.stream_batch_ratio(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "b"), max_files=1).collect()
+    whole = batch.in_circle_ratio(spark, odd).first()
+    assert [r.batch_id for r in sorted(found)] == [0, 1, 2]
+    assert (sum(r.inside for r in found), sum(r.total for r in found)) == (whole.inside, whole.total)
+    assert all(r.estimate == 4 * r.inside / r.total for r in found)
+
+
+def test_no_files_give_one_row(spark, tmp_path):
+    (tmp_path / "point_lines.parquet").mkdir()
+    assert [tuple(r) for r in jobs.stream_running_ratio(spark, str(tmp_path), out_dir=str(tmp_path / "o")).collect()] == [(0, 0, None)]
+
+
+def test_stopped_run_goes_on_where_it_was(spark, odd, tmp_path):
+    landing, parts, out = tmp_path / "tables" / "point_lines.parquet", tmp_path / "parts", tmp_path / "run"
+    _split_table(odd, str(parts), 8)
+    landing.mkdir(parents=True)
+    files = sorted(parts.iterdir())
+    for file in files[:5]:
+        file.rename(landing / file.name)
+    jobs.stream_run(spark, str(tmp_path / "tables"), str(out), trigger="0 seconds", max_files=1)
+    snapshots = len(list((out / "snapshots").glob("batch_id=*")))
+    assert snapshots == streams.KEPT_SNAPSHOTS
+    # A file that was read loses its rows: counting it again would change the result.
+    changed = landing / files[0].name
+    pq.write_table(pq.read_table(changed).slice(0, 0), changed)
+    for file in files[5:]:
+        file.rename(landing / file.name)
+    counts = {r.inside: r.n for r in jobs.stream_run(spark, str(tmp_path / "tables"), str(out), trigger="0 seconds").collect()}
+    whole = batch.in_circle_ratio(spark, odd).first()
+    assert counts == {True: whole.inside, False: whole.total - whole.inside}
+
+
 def test_triggered_jobs_resume(spark, odd, tmp_path, capsys):
     landing = str(tmp_path / "landing")
     folder = str(tmp_path / "tables")

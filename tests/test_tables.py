@@ -45,6 +45,31 @@ def test_load_locate_and_write_back(spark, tmp_path):
     assert lines[brute.md5(LOG[1])] == LOG[1] and lines[brute.md5(LOG[0])] == LOG[0]
 
 
+def test_small_updates_write_one_part(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = [(brute.md5(str(i)), str(i)) for i in range(500)]
+    store.upsert_keyed_table(spark, table, spark.createDataFrame(rows, "row_key string, cell string"))
+    before = store.current_version(spark, table).folders
+    assert len(before) == store.PARTS
+    for update, part_count in [([(rows[7][0], "x")], 1), ([], 0)]:
+        merged = store.upsert_keyed_table(spark, table, spark.createDataFrame(update, "row_key string, note string"))
+        after = store.current_version(spark, table).folders
+        assert sum(before[p] != folder for p, folder in after.items()) == part_count
+        assert sorted(tuple(r) for r in merged.select("row_key", "cell", "note").collect()) == sorted(
+            (k, c, "x" if k == rows[7][0] else None) for k, c in rows)
+        before = after
+
+
+def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
+    table = str(tmp_path / "t")
+    store.upsert_keyed_table(spark, table, spark.createDataFrame([("a", "1")], "row_key string, cell string"))
+    store.upsert_keyed_table(spark, table, spark.createDataFrame([("a", "2")], "row_key string, cell string"))
+    (tmp_path / "t" / "v00000002" / store.PART_LIST).rename(tmp_path / "list")
+    assert [tuple(r) for r in store.read_keyed_table(spark, table).collect()] == [("a", "1")]
+    (tmp_path / "list").rename(tmp_path / "t" / "v00000002" / store.PART_LIST)
+    assert [tuple(r) for r in store.read_keyed_table(spark, table).collect()] == [("a", "2")]
+
+
 def test_conflicting_updates_fail(spark, tmp_path):
     import pytest
     updates = spark.createDataFrame([("k", "a"), ("k", "b")], "row_key string, locality string")
@@ -74,10 +99,18 @@ def test_jobs_match_rules(spark, odd):
     expected = {k: (v[2], owner.get(brute.prefix(v[2]), "default")) for k, v in conns.items() if v[2] is not None}
     got = {r.row_key: (r.address, r.locality) for r in tables.update_localities(spark, odd).collect()}
     assert got == expected
-    union = tables.union_tables(spark, odd)
-    cities = tables.load_city_table(spark, odd).count()
-    assert union.count() == len(conns) + cities
-    assert tables.read_keyed_table(spark, odd).count() == cities
+    cities = {}
+    for r in brute.rows(odd, "city_lines"):
+        reason, cells = brute.city_line(r["line"])
+        if reason is None:
+            cities[brute.md5(r["line"])] = tuple((*cells, None, None)[:3])
+    assert {r.row_key: tuple(r)[1:] for r in tables.read_keyed_table(spark, odd).collect()} == cities
+    union = sorted(map(tuple, tables.union_tables(spark, odd).collect()), key=str)
+    assert union == sorted([("connection", k, *v, None, None, None) for k, v in conns.items()]
+                           + [("city", k, None, None, None, None, *v) for k, v in cities.items()], key=str)
+    with_address = sorted(r.row_key for r in tables.with_cell(spark, odd).collect())
+    assert with_address == sorted(k for k, v in conns.items() if v[2] is not None)
+    assert tables.with_cell(spark, odd, "address", present=False).count() == len(conns) - len(with_address)
 
 
 def test_keyword_counts_by_locality(spark, tables):

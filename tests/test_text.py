@@ -55,3 +55,16 @@ def test_scan_text_files_offsets(spark, tmp_path):
     got = sorted(tuple(r) for r in scan_text_files(spark, str(folder)).collect())
     assert got == [("a.txt", 0, "one\rtwo"), ("a.txt", 8, ""), ("a.txt", 9, "thré"),
                    ("sub/b.txt", 0, "x y"), ("sub/b.txt", 4, "last")]
+
+
+def test_lines_keep_their_text(spark, tables):
+    expected = Counter((r["file"], r["offset"], r["line"]) for r in brute.rows(tables, "prose_lines"))
+    assert Counter(map(tuple, text.read_lines(spark, tables).collect())) == expected
+
+
+def test_word_report_is_sorted(spark, odd, tmp_path):
+    counts = {r.word: r.n for r in text.word_count_report(spark, odd, out_dir=str(tmp_path)).collect()}
+    parts = sorted((tmp_path / "report").glob("part-*"))
+    lines = [line.split("\t") for part in parts for line in part.read_bytes().decode().split("\n") if line]
+    assert {w: int(n) for w, n in lines} == counts and len(lines) == len(counts)
+    assert [w.encode() for w, _ in lines] == sorted(w.encode() for w, _ in lines)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from weft.session import shared_dir
 
 ColumnLike = str | Column
+# Rows that one task sorts and numbers, about.
+ROWS_PER_RANGE = 5_000_000
 _POS_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
@@ -24,10 +26,15 @@ def _as_col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _range_count(df: DataFrame, num_partitions: int | None) -> int:
+def range_count(df: DataFrame, num_partitions: int | None = None, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """Ranges to sort ``df`` in: ``num_partitions``, or as many as its rows need.
+
+    The rows are counted, so that a range stays one task's work however large
+    the table is; small tables still use the session's shuffle partitions.
+    """
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_range))
 
 
 def numbered_ranges(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
@@ -44,7 +51,7 @@ def numbered_ranges(df: DataFrame, order_by: Sequence[ColumnLike], num_partition
     shared_dir(df.sparkSession)
     keys = [_as_col(c) for c in order_by] + [F.col("_tie")]
     ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
-              .repartitionByRange(_range_count(df, num_partitions), *keys).sortWithinPartitions(*keys))
+              .repartitionByRange(range_count(df, num_partitions), *keys).sortWithinPartitions(*keys))
     tagged = (ranged.withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_rid", _POS_BITS))
               .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1))
@@ -71,9 +78,8 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnLike], index_col: str
     must be identical for the result to be deterministic.  The answer does
     not depend on the input partitioning.
 
-    ``num_partitions`` (default ``spark.sql.shuffle.partitions``) is the
-    number of ranges; each range is sorted by one task, so size it so that a
-    range fits a task.  Only the columns of ``df`` are checkpointed, so pass
+    ``num_partitions`` is the number of ranges, each sorted by one task; by
+    default it follows the number of rows (``range_count``).  Only the columns of ``df`` are checkpointed, so pass
     the narrow projection that needs numbering.
     """
     tagged = numbered_ranges(df, order_by, num_partitions)

@@ -84,8 +84,11 @@ def top_keyword(records: DataFrame, group: list | None = None, min_count: int =
     """
     group = group or slot_group()
     names = [name for name, _ in group]
-    counts = (_occurrences(records, group)
-              .groupBy(*names, "keyword").agg(F.count(F.lit(1)).alias("n")))
+    return _winners(_occurrences(records, group).groupBy(*names, "keyword").agg(F.count(F.lit(1)).alias("n")), names, min_count)
+
+
+def _winners(counts: DataFrame, names: list[str], min_count: int) -> DataFrame:
+    """The keyword of the highest ``n`` in each group of ``names``."""
     best = F.min(F.when(F.col("keyword").isNotNull(),
                         F.struct(F.negative(F.col("n")).alias("neg"), F.col("keyword").alias("kw"))))
     top = counts.groupBy(*names).agg(best.alias("_b"))
@@ -105,24 +108,34 @@ def top_keyword_by_month_slot(records: DataFrame, min_count: int = 1) -> DataFra
     return top_keyword(records, month_slot_group(), min_count)
 
 
+def top_keyword_by_all_slots(records: DataFrame, min_count: int = 1) -> DataFrame:
+    """Winners per half hour, for each calendar month and, with ``month`` NULL, for all months together.
+
+    Keywords are counted once, by month; grouping sets add up the months.
+    """
+    slot, names = ["hour", "slot_minute"], ["month", "hour", "slot_minute"]
+    counts = _occurrences(records, month_slot_group()).groupBy(*names, "keyword").agg(F.count(F.lit(1)).alias("n"))
+    sets = [[*names, "keyword"], [*slot, "keyword"]]
+    return _winners(counts.groupingSets(sets, *names, "keyword").agg(F.sum("n").alias("n")), names, min_count)
+
+
 def top_keyword_by_month_second(records: DataFrame, min_count: int = 1) -> DataFrame:
     """Winner per calendar month and exact clock second, slot carried along."""
     return top_keyword(records, month_second_group(), min_count) \
         .select("month", "hour", "minute", "second", "slot_minute", "keyword", "n")
 
 
-def format_slot_report(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Report key and value text of daily and monthly slot winners.
+def format_slot_report(winners: DataFrame) -> DataFrame:
+    """Report key and value text of the winners of ``top_keyword_by_all_slots``.
 
-    Daily rows have month NULL, key 'H,0' and value 'entre H:00 et H:30 KW
-    nbtot : N'; monthly rows key 'M,H,0' and value 'MOIS :M' + daily value.
+    Rows with month NULL have key 'H,0' and value 'entre H:00 et H:30 KW
+    nbtot : N'; monthly rows key 'M,H,0' and value 'MOIS :M' + that value.
     """
     h, s, kw, n, m = (F.col(c) for c in ("hour", "slot_minute", "keyword", "n", "month"))
-    d = daily.select(F.lit(None).cast("int").alias("month"), "hour", "slot_minute",
-                     slot_key(h, s).alias("key"), slot_value(h, s, kw, n).alias("value"))
-    mo = monthly.select("month", "hour", "slot_minute", month_slot_key(m, h, s).alias("key"),
-                        month_slot_value(m, h, s, kw, n).alias("value"))
-    return d.unionByName(mo)
+    return winners.select(
+        "month", "hour", "slot_minute",
+        F.when(m.isNull(), slot_key(h, s)).otherwise(month_slot_key(m, h, s)).alias("key"),
+        F.when(m.isNull(), slot_value(h, s, kw, n)).otherwise(month_slot_value(m, h, s, kw, n)).alias("value"))
 
 
 def slot_report(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weft.operators import points as ops
 from weft.session import run_dir
 from weft.sources import points as reader
+from weft.sources.checked import split_checked
 from weft.sources.sinks import read_sequence_file, write_sequence_file as write_pairs
 from weft.sources.sinks import write_table
 from weft.sources.tables import read_table, spread
@@ -34,11 +35,10 @@ def valid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reader.read_points(point_rows(spark, tables_dir))
 
 
-def read_points(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Valid points; rejected rows (with seq) are written to ``quarantine``."""
-    rows = point_rows(spark, tables_dir)
-    write_table(reader.point_rejects(rows), quarantine or f"{run_dir(spark, 'read_points')}/rejects")
-    return reader.read_points(rows)
+def read_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid points; rejected rows (with seq, line and reason) are kept under ``lines``."""
+    return split_checked(reader.checked_points(point_rows(spark, tables_dir)), reader.POINT_COLUMNS,
+                         f"{out_dir or run_dir(spark, 'read_points')}/lines")
 
 
 def classify_points(spark: SparkSession, tables_dir: str, radius: float = 1.0,
@@ -55,11 +55,9 @@ def in_circle_ratio_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def pi_estimate_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pi from the whole point table; writes ``rejects`` and the one-row ``result``."""
+    """Pi from the whole point table; writes ``lines`` (points and rejected rows) and the one-row ``result``."""
     out = out_dir or run_dir(spark, "pi_estimate_job")
-    rows = point_rows(spark, tables_dir)
-    write_table(reader.point_rejects(rows).select("seq", "line", "reason"), f"{out}/rejects")
-    return write_table(ops.in_circle_ratio(reader.read_points(rows)), f"{out}/result")
+    return write_table(ops.in_circle_ratio(read_points(spark, tables_dir, out)), f"{out}/result")
 
 
 def write_sequence_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from weft.operators import ordering
 from weft.operators import relational as ops
 from weft.session import run_dir
-from weft.sources.listens import listen_rejects
+from weft.sources.checked import split_checked
+from weft.sources.listens import LISTEN_COLUMNS, checked_listens
 from weft.sources.listens import read_listens as parse_listens
-from weft.sources.sinks import write_table
 from weft.sources.tables import read_line_table, read_table
 
 WEIGHTED_MEAN_SQL = r"""
@@ -86,11 +86,10 @@ def valid_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_listens(read_line_table(spark, tables_dir, "listen_lines"))
 
 
-def read_listens(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Listening counts; rejected lines (file, offset, line, reason) go to ``quarantine``."""
-    lines = read_line_table(spark, tables_dir, "listen_lines")
-    write_table(listen_rejects(lines), quarantine or f"{run_dir(spark, 'read_listens')}/rejects")
-    return parse_listens(lines)
+def read_listens(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listening counts; rejected lines (file, offset, line, reason) are kept under ``lines``."""
+    checked = checked_listens(read_line_table(spark, tables_dir, "listen_lines"))
+    return split_checked(checked, ["file", "offset", *LISTEN_COLUMNS], f"{out_dir or run_dir(spark, 'read_listens')}/lines")
 
 
 def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:

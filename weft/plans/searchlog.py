@@ -140,8 +140,7 @@ def top_keyword_by_month_second(spark: SparkSession, tables_dir: str, min_count:
 
 
 def format_slot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = search_records(spark, tables_dir)
-    return ops.format_slot_report(ops.top_keyword_by_slot(records), ops.top_keyword_by_month_slot(records))
+    return ops.format_slot_report(ops.top_keyword_by_all_slots(search_records(spark, tables_dir)))
 
 
 def content_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,49 +17,48 @@ from weft.operators import geo
 from weft.operators import keyed as ops
 from weft.session import run_dir
 from weft.sources import keyed as store
-from weft.sources.delimited import CITY_COLUMNS, delimited_rejects
+from weft.sources.delimited import CITY_COLUMNS, split_delimited
 from weft.sources.delimited import read_delimited as parse_delimited
-from weft.sources.searchlog import read_search_log, search_log_rejects, search_record_fields
-from weft.sources.sinks import write_table
+from weft.sources.searchlog import read_search_log, search_record_fields
 from weft.sources.tables import read_line_table
 
 
 def load_search_log_table(spark: SparkSession, tables_dir: str, table: str | None = None,
                           names: Sequence[str] = ops.CONNECTION_CELLS,
-                          quarantine: str | None = None, keep_rejects: bool = True) -> DataFrame:
+                          out_dir: str | None = None, keep_rejects: bool = True) -> DataFrame:
     """Upsert the accepted search log lines into the connections table.
 
-    Rejected lines go to ``quarantine`` (skipped with ``keep_rejects=False``,
-    when only the table is wanted).  Reloading the same lines leaves the
+    Parsed and rejected lines are kept under ``lines`` (not with
+    ``keep_rejects=False``, when only the table is wanted).  Reloading the same lines leaves the
     table unchanged, since identical lines share a key and supply the same
     cells.  Returns the table's new version.
     """
-    base = run_dir(spark, "load_search_log_table")
+    base = out_dir or run_dir(spark, "load_search_log_table")
     table = table or f"{base}/connections"
     lines = read_line_table(spark, tables_dir, "search_log")
-    if keep_rejects:
-        write_table(search_log_rejects(lines), quarantine or f"{base}/rejects")
-    return store.upsert_keyed_table(spark, table, ops.connection_rows(search_record_fields(lines), names))
+    fields = search_record_fields(lines, f"{base}/lines" if keep_rejects else None)
+    return store.upsert_keyed_table(spark, table, ops.connection_rows(fields, names))
 
 
 def load_city_table(spark: SparkSession, tables_dir: str, table: str | None = None,
-                    names: Sequence[str] = CITY_COLUMNS, quarantine: str | None = None,
+                    names: Sequence[str] = CITY_COLUMNS, out_dir: str | None = None,
                     keep_rejects: bool = True) -> DataFrame:
-    """Upsert the accepted city lines into the cities table; returns the new version."""
-    base = run_dir(spark, "load_city_table")
+    """Upsert the accepted city lines into the cities table; returns the new version.
+
+    Parsed and rejected lines are kept under ``lines``, unless ``keep_rejects`` is off.
+    """
+    base = out_dir or run_dir(spark, "load_city_table")
     table = table or f"{base}/cities"
     lines = read_line_table(spark, tables_dir, "city_lines")
-    if keep_rejects:
-        write_table(delimited_rejects(lines, names), quarantine or f"{base}/rejects")
-    return store.upsert_keyed_table(spark, table, ops.city_rows(parse_delimited(lines, names), names))
+    cities = split_delimited(lines, names, f"{base}/lines") if keep_rejects else parse_delimited(lines, names)
+    return store.upsert_keyed_table(spark, table, ops.city_rows(cities, names))
 
 
 def read_delimited(spark: SparkSession, tables_dir: str, names: Sequence[str] = CITY_COLUMNS,
-                   quarantine: str | None = None) -> DataFrame:
-    """City lines split under the given names; lines with too many tokens go to ``quarantine``."""
+                   out_dir: str | None = None) -> DataFrame:
+    """City lines split under the given names; lines with too many tokens are kept under ``lines``."""
     lines = read_line_table(spark, tables_dir, "city_lines")
-    write_table(delimited_rejects(lines, names), quarantine or f"{run_dir(spark, 'read_delimited')}/rejects")
-    return parse_delimited(lines, names)
+    return split_delimited(lines, names, f"{out_dir or run_dir(spark, 'read_delimited')}/lines")
 
 
 def city_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,3 +29,16 @@ def accepted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rejected(df: DataFrame, columns: Sequence[str] = ("file", "offset", "line", "reason")) -> DataFrame:
     """Rows whose ``reason`` is set."""
     return rows_where(df, F.col("reason").isNotNull(), columns)
+
+
+def split_checked(checked: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """``columns`` of the accepted rows, with all rows parsed once and written to ``path``.
+
+    Accepted rows are stored under ``accepted=true``; rejected ones, with
+    their line and reason, under ``accepted=false``.
+    """
+    ok = F.col("reason").isNull()
+    kept = [F.col(c) if c in columns or c != "line" else F.when(~ok, F.col(c)).alias(c) for c in checked.columns]
+    rows = checked.select(*kept, ok.alias("accepted"))
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    return checked.sparkSession.read.schema(rows.schema).parquet(path).where("accepted").select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import drop_final_cr, space_tokens
-from weft.sources.checked import rejected, rows_where
+from weft.sources.checked import rows_where, split_checked
 
 CITY_COLUMNS = ("city", "ip1", "ip2")
 
@@ -33,6 +33,7 @@ def read_delimited(lines: DataFrame, names: Sequence[str] = CITY_COLUMNS) -> Dat
                       ["file", "offset", "row_key", *names])
 
 
-def delimited_rejects(lines: DataFrame, names: Sequence[str] = CITY_COLUMNS) -> DataFrame:
-    """Lines with more tokens than names."""
-    return rejected(checked_delimited(lines, names))
+def split_delimited(lines: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    """The rows of ``read_delimited``, with the lines split once and written to ``path``."""
+    columns = ["file", "offset", "row_key", *names]
+    return split_checked(checked_delimited(lines, names), [*columns, "_n"], path).where("_n > 0").select(*columns)

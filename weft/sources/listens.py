@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.numbers import unsigned_long
 from weft.functions.text import drop_final_cr, drop_trailing_spaces, single_space_fields
-from weft.sources.checked import accepted, rejected
+from weft.sources.checked import accepted
 
 LISTEN_COLUMNS = ("user_id", "track_id", "local_plays", "radio_plays", "skips")
 
@@ -28,8 +28,3 @@ def checked_listens(lines: DataFrame) -> DataFrame:
 def read_listens(lines: DataFrame) -> DataFrame:
     """Valid lines of exactly five unsigned 64-bit integers, in field order."""
     return accepted(checked_listens(lines), ("file", "offset", *LISTEN_COLUMNS))
-
-
-def listen_rejects(lines: DataFrame) -> DataFrame:
-    """Rejected lines with file, offset and reason (field_count or bad_field)."""
-    return rejected(checked_listens(lines))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.numbers import finite, number_double
 from weft.functions.text import drop_final_cr, separated_fields
-from weft.sources.checked import accepted, rejected
+from weft.sources.checked import accepted
 
 POINT_COLUMNS = ("seq", "arrived", "x", "y")
 
@@ -35,8 +35,3 @@ def read_points(rows: DataFrame) -> DataFrame:
     Works on batch and streaming DataFrames alike.
     """
     return accepted(checked_points(rows), POINT_COLUMNS)
-
-
-def point_rejects(rows: DataFrame) -> DataFrame:
-    """Rejected rows with seq, arrival time, line and reason."""
-    return rejected(checked_points(rows), ("seq", "arrived", "line", "reason"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weft.functions.datetime import REAL_CLOCK, REAL_DATE, clock_parts, date_parts, parts_timestamp, real_clock, real_date
 from weft.functions.keywords import keyword_list
 from weft.functions.text import drop_final_cr, space_tokens
-from weft.sources.checked import rejected, rows_where
+from weft.sources.checked import rejected, rows_where, split_checked
 
 # One record: a real date, a real clock time, an address and a keyword field.
 RECORD = rf"{REAL_DATE} +{REAL_CLOCK} +[^ ]+ +[^ ]+"
@@ -62,14 +62,15 @@ def checked_search_lines(lines: DataFrame) -> DataFrame:
     return stage4.select("file", "offset", "line", "_recs", reason.alias("reason"))
 
 
-def search_record_fields(lines: DataFrame) -> DataFrame:
+def search_record_fields(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Accepted records with their raw fields.
 
     Columns: file, offset, line, record, date, time, ip, raw, ts, keywords,
-    and last_record (true for the line's final record).
+    and last_record (true for the line's final record).  With a ``path``, all
+    parsed lines are written there, rejected ones under ``accepted=false``.
     """
-    checked = checked_search_lines(lines)
-    per_line = rows_where(checked, F.col("reason").isNull(), ["file", "offset", "line", "_recs"])
+    checked, columns = checked_search_lines(lines), ["file", "offset", "line", "_recs"]
+    per_line = split_checked(checked, columns, path) if path else rows_where(checked, F.col("reason").isNull(), columns)
     recs = per_line.select("file", "offset", "line", F.inline("_recs"))
     return recs.select("file", "offset", "line", F.col("record").cast("int").alias("record"),
                        "date", "time", "ip", "raw", "ts", keyword_list(F.col("raw")).alias("keywords"),

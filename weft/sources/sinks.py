@@ -49,6 +49,11 @@ def write_by_month(records: DataFrame, path: str, ts: str = "ts") -> None:
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
+def _class_tags(jvm) -> list:
+    """Scala's tags of the classes of keys and values."""
+    return [jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(f"java.lang.{n}")) for n in ("Long", "String")]
+
+
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write two columns as an uncompressed Hadoop SequenceFile of 64-bit integer keys and texts.
 
@@ -59,13 +64,16 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     encoders, factory = jvm.org.apache.spark.sql.Encoders, jvm.org.apache.spark.WritableFactory
     pairs = df.select(F.col(key).cast("bigint").alias("_1"), F.coalesce(F.col(value), F.lit("")).alias("_2"))
     typed = getattr(pairs._jdf, "as")(encoders.tuple(encoders.LONG(), encoders.STRING()))
-    tags = [jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(f"java.lang.{n}")) for n in ("Long", "String")]
     jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
-        typed.rdd(), *tags, factory.longWritableFactory(), factory.stringWritableFactory()).saveAsSequenceFile(
+        typed.rdd(), *_class_tags(jvm), factory.longWritableFactory(), factory.stringWritableFactory()).saveAsSequenceFile(
         path, jvm.scala.Option.empty())
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Pairs of a SequenceFile as ``(key bigint, value string)``."""
-    rdd = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(rdd, "key bigint, value string")
+    """Pairs of a SequenceFile as ``(key bigint, value string)``, read inside the JVM."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    encoders, converters = jvm.org.apache.spark.sql.Encoders, jvm.org.apache.spark.WritableConverter
+    pairs = context.sequenceFile(path, context.defaultMinPartitions(), *_class_tags(jvm),
+                                 converters.longWritableConverterFn(), converters.stringWritableConverterFn())
+    rows = spark._jsparkSession.createDataset(pairs, encoders.tuple(encoders.LONG(), encoders.STRING()))
+    return DataFrame(rows.toDF(), spark).toDF("key", "value")

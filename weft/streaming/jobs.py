@@ -86,20 +86,23 @@ def stream_running_ratio(spark: SparkSession, tables_dir: str, out_dir: str | No
                  sp.snapshot_writer(f"{out}/snapshots", show=show, label="pi "), f"{out}/checkpoint",
                  trigger=trigger, available_now=trigger is None)
     sp.run_until_caught_up(q)
-    return sp.latest_snapshot(spark, f"{out}/snapshots", RATIO_SCHEMA)
+    return sp.latest_snapshot(spark, f"{out}/snapshots", RATIO_SCHEMA, [(0, 0, None)])
 
 
 def stream_windowed_ratio(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           length: str = "10 seconds", slide: str = "10 seconds",
                           max_files: int | None = None) -> DataFrame:
-    """Pi estimate per arrival-time window, late rows counted in their own window."""
+    """Pi estimate per arrival-time window, late rows counted in their own window.
+
+    A batch writes only the windows that its rows fall in, with their new totals.
+    """
     out = out_dir or run_dir(spark, "stream_windowed_ratio")
     q = sp.start(sp.with_estimate(sp.windowed_ratio(_source(spark, tables_dir, max_files), length, slide)),
-                 sp.snapshot_writer(f"{out}/snapshots"), f"{out}/checkpoint", available_now=True)
+                 sp.per_batch_writer(f"{out}/windows", lambda changed: changed), f"{out}/checkpoint", mode="update",
+                 available_now=True)
     sp.run_until_caught_up(q)
-    schema = f"window_start timestamp, window_end timestamp, {RATIO_SCHEMA}"
-    return sp.latest_snapshot(spark, f"{out}/snapshots", schema) \
-        .select("window_start", "window_end", "inside", "total", "estimate")
+    schema = f"window_start timestamp, window_end timestamp, {RATIO_SCHEMA}, batch_id bigint"
+    return sp.newest_rows(sp.read_batches(spark, f"{out}/windows", schema), ["window_start", "window_end"])
 
 
 def stream_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -2,17 +2,17 @@
 
 The point stream is a file source of ``(seq, arrived, line)`` rows.  Lines
 are parsed with the same expressions as the batch reader, so a stream and a
-batch read of the same rows give the same answer.  Aggregating queries run
-in complete mode: their result has one row per class or per window, and
-each micro-batch writes the whole current result as a snapshot folder named
-by its batch id.  A replayed batch rewrites its own folder, so with the
-checkpoint the snapshots are exactly-once, and readers take the newest
-complete snapshot.
+batch read of the same rows give the same answer.  Small results,
+such as one row per class, run in complete mode: each micro-batch writes
+the whole current result as a snapshot folder named by its batch id, and
+readers take the newest complete snapshot.  Windows run in update mode: a
+micro-batch writes the windows it changed, and readers take the newest row
+of each.  A replayed batch rewrites its own folder, so with the checkpoint
+both are exactly-once.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weft.operators.points import inside_circle, pi_columns
+from weft.session import is_folder, path_exists, remove_folder
 from weft.sources.checked import rows_where
 from weft.sources.points import checked_points
 
 POINT_SCHEMA = "seq bigint, arrived timestamp, line string"
 DEFAULT_TRIGGER = "10 seconds"
+# Snapshots that a running query leaves in place: one to read, others for readers that started earlier.
+KEPT_SNAPSHOTS = 3
 
 
-def watch_path(path: str) -> str:
+def watch_path(spark: SparkSession, path: str) -> str:
     """A path the file source can watch: a folder as is, one file through a
     glob that matches only its name."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
+    if path_exists(spark, path) and not is_folder(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -41,7 +43,7 @@ def read_point_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(POINT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(watch_path(path))
+    return reader.parquet(watch_path(spark, path))
 
 
 def classified(rows: DataFrame, radius: float = 1.0, inclusive: bool = False, sep: str = " ") -> DataFrame:
@@ -95,10 +97,19 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id:012d}"
 
 
-def snapshot_writer(path: str, show: bool = False, label: str = ""):
-    """foreachBatch function writing each batch's complete result to its own folder."""
+def snapshot_writer(path: str, show: bool = False, label: str = "", keep: int = KEPT_SNAPSHOTS):
+    """foreachBatch function writing each batch's complete result to its own folder.
+
+    Of the snapshots that this run of the query writes, only the newest
+    ``keep`` stay; those of earlier runs are left alone.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        written.append(_batch_folder(path, batch_id))
+        while len(written) > keep:
+            remove_folder(batch.sparkSession, written.pop(0))
         if show:
             for row in batch.sparkSession.read.parquet(_batch_folder(path, batch_id)).collect():
                 print(f"{label}batch {batch_id}: " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()),
@@ -132,8 +143,8 @@ def reject_writer(path: str, columns: Sequence[str] = ("seq", "arrived", "line",
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest complete snapshot under ``path`` (empty before the first batch)."""
+def latest_snapshot(spark: SparkSession, path: str, schema: str, first: Sequence[tuple] = ()) -> DataFrame:
+    """The newest complete snapshot under ``path``; the rows ``first`` before any batch."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -144,19 +155,24 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
             if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 best = max(best or name, name)
     if best is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame(list(first), schema)
     return spark.read.parquet(f"{path}/{best}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-batch outputs under ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def newest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows that batches wrote for the same ``keys``, the one of the latest batch."""
+    values = [c for c in batches.columns if c not in (*keys, "batch_id")]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_newest")
+    return batches.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+
+
 def start(df: DataFrame, writer, checkpoint: str, mode: str = "complete", trigger: str | None = DEFAULT_TRIGGER,
           available_now: bool = False) -> StreamingQuery:
     """Start ``df`` into a foreachBatch ``writer`` with a checkpoint and trigger."""
