@@ -1,21 +1,24 @@
 """Toxicity scores by votes of the nearest labelled examples.
 
-Texts are compared by the TF-IDF cosine over *telling terms*: words and word
-beginnings that occur in far more toxic examples than clean ones.  Beginnings
-recognise forms of a word that no example has.  A block-max inverted index
-finds the exact nearest examples of every document; each votes with its
-squared cosine, and the voters are returned as evidence.
-
-Defined cases: a text without telling terms (null and empty texts too) gets
-the share of toxic examples among those without such terms; equal cosines
-prefer the example that comes first in the index, so runs agree; null labels
-teach nothing; without any label the score is 0; an empty table gives an
-empty result.  Further columns of the inputs are not read.
+Texts are compared by the TF-IDF cosine over all their words.  *Telling
+terms*, words and word beginnings that occur in far more toxic examples than
+clean ones, weigh more; beginnings recognise forms of a word that no example
+has.  A block-max inverted index finds the exact nearest examples of every
+document; each votes with the cube of its cosine, and the voters are returned as
+evidence.
+
+Defined cases: words that no indexed example has are left out, and a text
+without any other (null and empty texts too) gets the share of toxic ones
+among the examples without telling terms; equal cosines prefer the example that comes first in the index, so
+runs agree; null labels teach nothing; without any label the score is 0; an
+empty table gives an empty result.  Further columns of the inputs are not
+read.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,43 +30,80 @@ from weft.llm.blockmax import BlockMaxIndex
 from weft.llm.storage import settle
 from weft.llm.words import terms
 
-# Rows that the examples are drawn from: the telling terms and the index must fit one task's memory.
+# Labelled rows that telling terms are learned from, and those of them that are indexed and vote.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 20_000
+MAX_INDEXED = 4_000
+MAX_TELLING = 20_000
+# How much more telling terms weigh.
+TELLING_WEIGHT = 8.0
 # A telling term's share of toxic examples is this many times its share of clean ones,
 # and the difference this unlikely by chance (log-likelihood ratio).
 MIN_RATIO = 10.0
 MIN_EVIDENCE = 15.0
 BEGINNINGS = (4, 5)
 NEIGHBOURS = 25
-# Full votes that the overall share of toxic examples has: a few distant neighbours decide little.
-PRIOR_VOTES = 2.0
+# Full votes that the share of toxic examples has (of those without telling terms, if the text has none):
+# a few distant neighbours decide little.
+PRIOR_VOTES = 0.5
+# Examples whose weights are bounded together; whole texts share too many words for small blocks to pay.
+BLOCK = 512
 
 
 @dataclass
+class Vocabulary:
+    """Terms with their numbers, and how many of the first ones are telling."""
+    number: dict[str, int]
+    telling: int
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms in a text, ascending, and their counts."""
+        found = Counter(filter(self.number.__contains__, word_forms(text)))
+        numbers = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
+        order = np.argsort(numbers)
+        return numbers[order], np.fromiter(found.values(), np.int64, len(found))[order]
+
+    def document_counts(self, texts: DataFrame) -> np.ndarray:
+        """Number of documents that hold each term."""
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seen = np.zeros(len(self.number), np.int64)
+            for batch in batches:
+                for text in batch.text:
+                    seen[self.count(text)[0]] += 1
+            yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
+        counts = np.zeros(len(self.number), np.int64)
+        found = texts.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+        counts[found.term.to_numpy(int)] = found.n
+        return counts
+
+
 class Examples:
     """The index of labelled examples, and what the votes need."""
-    index: BlockMaxIndex
-    idf: np.ndarray
-    ids: np.ndarray
-    toxic: np.ndarray
-    share: float
-    share_without_terms: float
-
-    def score(self, term_numbers: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list[int], list[float]]:
-        """Score of one document, and the ids and cosines of the examples that voted."""
-        if not len(term_numbers) or not self.index.size:
-            return self.share_without_terms, [], []
-        rows, cosines = self.index.top(term_numbers, unit_weights(term_numbers, counts, self.idf), k)
-        votes = cosines ** 2
-        score = (votes @ self.toxic[rows] + PRIOR_VOTES * self.share) / (votes.sum() + PRIOR_VOTES)
-        return float(score), self.ids[rows].tolist(), cosines.tolist()
 
-
-def unit_weights(term_numbers: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of length one; counts weigh by their logarithm."""
-    weights = (1 + np.log(counts)) * idf[term_numbers]
-    return weights / np.linalg.norm(weights)
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray, examples: pd.DataFrame, share: float):
+        self.vocabulary, self.weights, self.share = vocabulary, weights, share
+        rows = [self.vector(t) for t in examples.text]
+        # Examples of like telling terms stand together, so that a block's bound is close to its scores.
+        order = sorted((i for i, r in enumerate(rows) if len(r[0])), key=lambda i: (rows[i][0][:8].tolist(), examples.doc_id.iat[i]))
+        plain = [toxic for toxic, (found, _) in zip(examples.toxic, rows) if not (found < vocabulary.telling).any()]
+        self.share_of_plain = (sum(plain) + share) / (len(plain) + 1)
+        self.index = BlockMaxIndex([rows[i] for i in order], len(weights), BLOCK)
+        self.ids, self.toxic = examples.doc_id.to_numpy()[order], examples.toxic.to_numpy(float)[order]
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and TF-IDF weights of a text, of length one; counts weigh by their logarithm."""
+        terms, counts = self.vocabulary.count(text)
+        found = (1 + np.log(counts)) * self.weights[terms]
+        return terms, found / (np.linalg.norm(found) or 1)
+
+    def score(self, text: str | None, k: int) -> tuple[float, list[int], list[float]]:
+        """Score of one text, and the ids and cosines of the examples that voted."""
+        terms, weights = self.vector(text)
+        if not len(terms) or not self.index.size:
+            return self.share_of_plain, [], []
+        rows, cosines = self.index.top(terms, weights, k)
+        votes, prior = cosines ** 3, self.share if terms[0] < self.vocabulary.telling else self.share_of_plain
+        score = (votes @ self.toxic[rows] + PRIOR_VOTES * prior) / (votes.sum() + PRIOR_VOTES)
+        return float(score), self.ids[rows].tolist(), cosines.tolist()
 
 
 def word_forms(text: str | None) -> list[str]:
@@ -92,71 +132,43 @@ def telling_terms(examples: DataFrame) -> list[str]:
                     + part(toxic - F.col("bad"), toxic, (n - F.col("all")) * share)
                     + part(n - toxic - good, n - toxic, (n - F.col("all")) * (1 - share)))
     told = with_term.where((F.col("bad") / toxic >= MIN_RATIO * good / (n - toxic)) & (evidence >= MIN_EVIDENCE))
-    return [r.term for r in told.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()]
-
-
-def count_terms(text: Column, vocabulary: list[str]) -> Column:
-    """Numbers and counts of the vocabulary's terms in a text, as ``terms`` and ``counts``."""
-    number = {t: i for i, t in enumerate(vocabulary)}
-
-    @F.pandas_udf("terms array<int>, counts array<int>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        found = [Counter(filter(number.__contains__, word_forms(t))) for t in texts]
-        return pd.DataFrame({"terms": [[number[t] for t in c] for c in found],
-                             "counts": [list(c.values()) for c in found]})
-    return of(text)
+    return [r.term for r in told.orderBy(evidence.desc(), "term").limit(MAX_TELLING).collect()]
+
+
+def learn_examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_indexed: int) -> Examples:
+    """Index the labelled ones of ``texts``; term weights come from all of them."""
+    chosen = settle(labels.where("toxic is not null").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("place")).orderBy(
+        "place", "doc_id", "toxic").limit(max_examples), "toxicity-labels")
+    # At most as many rows as the caller allows.
+    examples = settle(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
+    telling = telling_terms(examples)
+    share = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    indexed = examples.orderBy("place", "doc_id", "toxic").limit(max_indexed).toPandas()
+    others = sorted({w for t in indexed.text for w in terms(t)} - set(telling))
+    vocabulary = Vocabulary({t: i for i, t in enumerate([*telling, *others])}, len(telling))
+    weights = np.log((1 + texts.count()) / (1 + vocabulary.document_counts(texts))) + 1
+    weights[:len(telling)] *= TELLING_WEIGHT
+    return Examples(vocabulary, weights, indexed, share)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, neighbours: int = NEIGHBOURS,
-                   max_examples: int = MAX_EXAMPLES) -> DataFrame:
+                   max_examples: int = MAX_EXAMPLES, max_indexed: int = MAX_INDEXED) -> DataFrame:
     """Toxicity of every document, from 0 to 1, with its evidence.
 
     ``documents``: ``doc_id``, ``text``; ``labels``: ``doc_id``, ``toxic``
-    (0 or 1) of documents to learn from.  Examples are the labelled documents
-    whose hashed id comes first, at most ``max_examples``; document
-    frequencies cover all documents.  Returns ``doc_id``, ``score``, and the
-    ids (``evidence``) and cosines (``cosines``) of the examples that voted.
-
-    Each text is read once for its telling terms, which are few; everything
-    after that works on those.
+    (0 or 1) of documents to learn from.  Telling terms are learned from the
+    labelled documents whose hashed id comes first, at most ``max_examples``;
+    the first ``max_indexed`` of these vote.  Returns ``doc_id``, ``score``,
+    and the ids (``evidence``) and cosines (``cosines``) of the examples that
+    voted.
     """
-    chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
-    chosen = settle(chosen, "toxicity-examples")
     texts = documents.select("doc_id", "text")
-    vocabulary = telling_terms(texts.join(F.broadcast(chosen), "doc_id"))
-    found = settle(texts.select("doc_id", count_terms(F.col("text"), vocabulary).alias("found")).select(
-        "doc_id", "found.*"), "toxicity-terms")
-    model = _index_examples(found, chosen, len(vocabulary))
+    model = learn_examples(texts, labels, max_examples, max_indexed)
 
     @F.pandas_udf("score double, evidence array<bigint>, cosines array<double>")
-    def vote(numbers: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        known: dict[tuple, tuple] = {}
-        rows = []
-        for t, c in zip(numbers, counts):
-            order = np.argsort(t)
-            key = (*t[order], *c[order])
-            if key not in known:
-                known[key] = model.score(t[order], c[order], neighbours)
-            rows.append(known[key])
-        return pd.DataFrame(rows, columns=["score", "evidence", "cosines"])
-    return found.select("doc_id", vote("terms", "counts").alias("vote")).select("doc_id", "vote.*")
-
-
-def _index_examples(found: DataFrame, chosen: DataFrame, n_terms: int) -> Examples:
-    n = found.count()
-    seen = np.zeros(n_terms)
-    for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        seen[r["term"]] = r["count"]
-    idf = np.log((1 + n) / (1 + seen)) + 1
-    # One row an example, of which there are at most as many as the caller allows.
-    examples = found.join(F.broadcast(chosen), "doc_id").toPandas()
-    has_terms = examples.terms.map(len) > 0
-    share = float(examples.toxic.mean()) if len(examples) else 0.0
-    others = examples.toxic[~has_terms]
-    # Examples of like terms stand together, so that a block's bound is close to its scores.
-    held = examples[has_terms].assign(key=lambda d: d.terms.map(lambda t: tuple(sorted(t)))).sort_values(
-        ["key", "doc_id"]) if has_terms.any() else examples[has_terms]
-    rows = [(t, unit_weights(t, c, idf)) for t, c in zip(held.terms, held.counts)]
-    return Examples(BlockMaxIndex(rows, n_terms), idf, held.doc_id.to_numpy(), held.toxic.to_numpy(float), share,
-                    float((others.sum() + share) / (len(others) + 1)))
+    def vote(texts: pd.Series) -> pd.DataFrame:
+        # Copies are scored once.
+        known = {text: model.score(text, neighbours) for text in texts.unique()}
+        return pd.DataFrame([known[t] for t in texts], columns=["score", "evidence", "cosines"])
+    return texts.select("doc_id", vote("text").alias("vote")).select("doc_id", "vote.*")
