@@ -5,7 +5,8 @@ sequences of equal length; a mask marks the padding after the last one.  The
 sequences are fixed-size lists, so any of them is a view of the mapped file.
 A second file lists the documents: id, place of the first token, tokens.
 
-Defined cases: a null text is an empty one, and an empty text is the end
+Defined cases: special tokens written out in a text are those tokens, as the
+tokenizers library has it; a null text is an empty one, and an empty text is the end
 token alone; documents of equal ids follow each other in one file, by text; an
 empty table writes no file and gives empty results.  Further columns of the
 inputs are not read.
@@ -62,10 +63,11 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.characters = byte_characters()
-        self.plain = all(self._plain(w) == self._general(w) for w in ("Straße,", "été...", "Word!!", "%&", "ÀB"))
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.plain = all(self._plain(w) == self._general(w) for w in ("Straße,", "été...", "Word!!", "%&", "ÀB")) and not any(
+            _PLAIN.fullmatch(t.content) for t in special)
 
     def _general(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
