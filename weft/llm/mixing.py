@@ -167,14 +167,15 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     the whole text if all of it is taken, else the ranges taken, in order,
     joined by line breaks.
     """
-    mixture = mix_sources(documents)
+    # The other columns travel together, so that none of their names matters here.
+    others = {c: F.col(f"own.{i}") for i, c in enumerate(documents.columns) if c not in ("doc_id", "text", "source")}
+    own = F.struct(F.lit(0).alias("none"), *[F.col(c).alias(str(i)) for i, c in enumerate(documents.columns) if c in others])
+    mixture = mix_sources(documents.select("doc_id", "text", "source", own.alias("own")))
     taken = mixture.picks.groupBy("row", "repeat").agg(
         F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_taken"))
-    texts = mixture.rows.select("row", *[F.col(c).alias(f"_own_{i}") for i, c in enumerate(documents.columns)])
-    text = F.col(f"_own_{documents.columns.index('text')}")
-    kept = texts.join(taken, "row").withColumn("_text", cut_words(text, F.col("_taken")))
-    changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}
-    return kept.select(*[changed.get(c, F.col(f"_own_{i}")).alias(c) for i, c in enumerate(documents.columns)])
+    kept = mixture.rows.join(taken, "row").withColumn("text", cut_words(F.col("text"), F.col("_taken")))
+    changed = others | ({"n_chars": F.length("text").cast("bigint")} if "n_chars" in others else {})
+    return kept.select(*[changed.get(c, F.col(c)).alias(c) for c in documents.columns])
 
 
 def cut_words(text: Column, ranges: Column) -> Column:

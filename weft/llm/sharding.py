@@ -44,10 +44,13 @@ def place_on_shards(records: DataFrame, weights: Sequence[float], key: str = "do
     with one more shard of that weight.  ``records`` should be a table or
     cheap to compute, as slots need the row counts of the parts of each shard.
     """
-    best = winning_shard(F.col(key), weights)
-    placed = records.withColumn("_best", best).withColumn("shard", F.col("_best.shard"))
+    added = ["shard", "slot"] if next_weight is None else ["shard", "slot", "grown_shard"]
+    # The records' own columns travel together, so that none of their names matters here.
+    own = F.struct(*[F.col(c) for c in records.columns if c not in added]).alias("own")
+    placed = records.select(own, F.col(key).alias("key"), winning_shard(F.col(key), weights).alias("best")).select(
+        "own", "key", "best", "best.shard")
     if next_weight is not None:
-        challenger = shard_score(F.col(key), F.lit(len(weights)), F.lit(float(next_weight)))
-        placed = placed.withColumn("grown_shard", F.when(challenger > F.col("_best.score"), len(weights)).otherwise(
+        challenger = shard_score(F.col("key"), F.lit(len(weights)), F.lit(float(next_weight)))
+        placed = placed.withColumn("grown_shard", F.when(challenger > F.col("best.score"), len(weights)).otherwise(
             F.col("shard")))
-    return running_total(placed.drop("_best"), "shard", [key], F.lit(1), "slot")
+    return running_total(placed.drop("best"), "shard", ["key"], F.lit(1), "slot").select("own.*", *added)
