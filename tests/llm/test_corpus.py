@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,13 +111,36 @@ def test_toxicity_learns_marked_words(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents, data.select("doc_id", "toxic").limit(0)).count() == 10
 
 
+def test_toxicity_compares_whole_texts(spark):
+    # Made-up texts; the toxic example's words occur in no other text, so none of them tells.
+    rows = [(i, _words(60, i), 0) for i in range(40)] + [(100, " ".join(f"zq{i}" for i in range(30)), 1)]
+    copies = [(200, rows[-1][1], None), (201, _words(60, 500), None), (202, None, None)]
+    data = spark.createDataFrame(rows + copies, "doc_id bigint, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(data, data.select("doc_id", "toxic")).collect()}
+    assert found[200].score >= 0.3 > found[201].score and found[200].evidence[0] == 100
+    assert found[202].score == pytest.approx((1 + 1 / 41) / 42) and not found[202].evidence
+
+    texts = {i: Counter(t.split()) for i, t, _ in rows + copies if t}
+    seen = Counter(w for c in texts.values() for w in c)
+    known = {w for i, *_ in rows for w in texts[i]}
+    weights = {i: {w: (1 + np.log(n)) * (np.log((1 + 44) / (1 + seen[w])) + 1) for w, n in c.items() if w in known}
+               for i, c in texts.items()}
+    units = {i: {w: x / np.sqrt(sum(y * y for y in v.values())) for w, x in v.items()} for i, v in weights.items()}
+    cosines = sorted((sum(x * units[i].get(w, 0) for w, x in units[201].items()) for i, *_ in rows), reverse=True)
+    assert found[201].cosines == pytest.approx([c for c in cosines[:toxicity.NEIGHBOURS] if c > 0])
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark, odd_documents):
     items = spark.createDataFrame([(i, _words(40, 900 + i)) for i in range(20)] + [(99, None)], "item_id bigint, text string")
     item = _words(40, 905)
     rows = [(1, f"{_words(500, 1)} {item} {_words(3000, 2)}"), (2, _words(5000, 3)), (3, item.upper()),
             (4, " ".join(item.split()[:12])), (5, None)]
-    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), items, items_per_index=7)
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = decontaminate.find_leaks(documents, items)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 5), (3, 5)]
+    parts = decontaminate.find_leaks(documents, items, min_share=0.05, min_overlap=0, items_per_index=7).collect()
+    whole = decontaminate.find_leaks(documents, items, min_share=0.05, min_overlap=0).collect()
+    assert len(whole) > 2 and np.allclose(sorted(map(tuple, parts)), sorted(map(tuple, whole)))
     assert decontaminate.find_leaks(odd_documents, items.limit(0)).count() == 0
 
 
@@ -143,6 +167,16 @@ def test_mixture_of_odd_documents(spark, odd_documents):
     assert mixing.mixed_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_mixing_and_sharding_keep_further_columns(spark):
+    names = ["size", "row", "source_no", "_part", "_value", "_offset", "_best", "own", "key", "best"]
+    own = [F.concat(F.lit(f"{n} "), F.col("doc_id")).alias(n) for n in names]
+    documents = spark.createDataFrame([(i, _words(150, i), "ab"[i % 2]) for i in range(20)], "doc_id bigint, text string, source string")
+    documents = documents.select("*", *own)
+    mixed, placed = mixing.mixed_documents(documents).collect(), sharding.place_on_shards(documents, [1.0] * 3).collect()
+    assert mixed and len(placed) == 20
+    assert all(r[n] == f"{n} {r.doc_id}" for r in [*mixed, *placed] for n in names)
+
+
 def test_shards_only_give_rows_to_a_new_one(spark):
     keys = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("slot"))
     found = sharding.place_on_shards(keys, [1.0, 1.0, 2.0], next_weight=1.0).toPandas()
@@ -154,6 +188,8 @@ def test_shards_only_give_rows_to_a_new_one(spark):
 
 
 def test_token_files_round_trip(spark, odd_documents, tmp_path):
+    special = [(20, "one <|endoftext|> two<|startoftext|>three <|ENDOFTEXT|>", None, "x"), (21, "<|endoftext|>", None, "x")]
+    odd_documents = odd_documents.union(spark.createDataFrame(special, DOCUMENTS))
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
     files = tokens.write_tokens(odd_documents, path, 2, str(tmp_path), length=64)
     library = Tokenizer.from_file(path)

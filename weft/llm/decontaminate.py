@@ -14,14 +14,16 @@ inputs are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.blockmax import BlockMaxIndex
+from weft.llm.storage import settle
 from weft.llm.words import terms
 
 K1, B = 1.2, 0.75
@@ -35,22 +37,31 @@ MIN_STEP = 64
 ANSWER_SHARE = 0.25
 
 
+@dataclass
+class ItemStatistics:
+    """Number of items with words, their mean and largest number of words, and the items that hold each term."""
+    items: int
+    mean: float
+    largest: int
+    seen: dict[str, int]
+
+
 class ItemIndex:
     """BM25 index of benchmark items, with the words that verify a match."""
 
-    def __init__(self, ids: list, questions: list[list[str]], answers: list[list[str]]):
+    def __init__(self, ids: list, questions: list[list[str]], answers: list[list[str]], statistics: ItemStatistics):
         self.ids, self.questions, self.answers = ids, questions, answers
         items = [q + a for q, a in zip(questions, answers)]
         self.number = {t: i for i, t in enumerate(sorted({t for item in items for t in item}))}
         lengths = np.array([len(i) for i in items], float)
         counted = [np.unique([self.number[t] for t in item], return_counts=True) for item in items]
-        seen = np.bincount(np.concatenate([t for t, _ in counted]), minlength=len(self.number))
-        idf = np.log1p((len(items) - seen + 0.5) / (seen + 0.5))
-        rows = [(t, idf[t] * c * (K1 + 1) / (c + K1 * (1 - B + B * n / lengths.mean())))
+        seen = np.array([statistics.seen[t] for t in self.number], float)
+        idf = np.log1p((statistics.items - seen + 0.5) / (seen + 0.5))
+        rows = [(t, idf[t] * c * (K1 + 1) / (c + K1 * (1 - B + B * n / statistics.mean)))
                 for (t, c), n in zip(counted, lengths)]
         self.own_score = np.array([w.sum() for _, w in rows])
         self.index = BlockMaxIndex(rows, len(self.number), block=8)
-        self.step = max(MIN_STEP, int(lengths.max()))
+        self.step = max(MIN_STEP, statistics.largest)
 
     def search(self, text: str | None, min_share: float, min_overlap: float) -> Iterator[tuple]:
         """Item, first word, score share, question and answer overlap of each item's best passage."""
@@ -112,17 +123,24 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_share: float = MIN_SH
     ``first_word`` of the passage, ``score_share`` (BM25 score by the item's
     own), ``question_overlap`` and ``answer_overlap``.
 
-    The documents are scanned in place and never shuffled; each task holds
-    one index of at most about ``items_per_index`` items.
+    The documents are scanned in place and never shuffled; the driver and
+    each task hold one index of at most about ``items_per_index`` items.
+    Weights come from all items, so it does not matter how they are divided.
     """
     schema = ("doc_id bigint, item_id bigint, first_word int, score_share double, "
               "question_overlap double, answer_overlap double")
     texts, result = documents.select(F.col("doc_id").cast("bigint"), "text"), None
     passes = -(-items.count() // items_per_index)
     fields = ["item_id", "question", "answer"] if "question" in items.columns else ["item_id", "text"]
-    for i in range(passes):
-        rows = items.select(*fields).where(F.pmod(F.xxhash64(*fields), F.lit(passes)) == i).collect()
-        index = index_items([tuple(r) for r in rows])
+    words = settle(items.select(*fields, F.pmod(F.xxhash64(*fields), F.lit(passes)).alias("part"), item_terms(
+        F.concat_ws(" ", *fields[1:])).alias("terms")).where(F.size("terms") > 0), "benchmark-terms")
+    n, mean, largest = words.agg(F.count("*"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
+    held = words.select("part", F.explode(F.array_distinct("terms")).alias("term"))
+    for i in range(passes if n else 0):
+        part = words.where(F.col("part") == i)
+        seen = held.join(held.where(F.col("part") == i).select("term").distinct(), "term").groupBy("term").count().collect()
+        index = index_items([tuple(r) for r in part.select(*fields).collect()],
+                            ItemStatistics(n, mean, largest, {r["term"]: r["count"] for r in seen}))
         if index is None:
             continue
 
@@ -132,11 +150,21 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_share: float = MIN_SH
                          for hit in index.search(text, min_share, min_overlap)]
                 yield pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")])
         found = texts.mapInPandas(search, schema)
+        if passes > 1:
+            found = settle(found, "benchmark-leaks")
         result = found if result is None else result.union(found)
     return documents.sparkSession.createDataFrame([], schema) if result is None else result
 
 
-def index_items(rows: list[tuple]) -> ItemIndex | None:
+def item_terms(text: Column) -> Column:
+    """The words of an item."""
+    @F.pandas_udf("array<string>")
+    def of(texts: pd.Series) -> pd.Series:
+        return texts.map(terms)
+    return of(text)
+
+
+def index_items(rows: list[tuple], statistics: ItemStatistics) -> ItemIndex | None:
     """Index of (id, text) or (id, question, answer) rows; None if no row has words."""
     parts = []
     for item_id, *texts in rows:
@@ -148,4 +176,4 @@ def index_items(rows: list[tuple]) -> ItemIndex | None:
             parts.append((item_id, question, answer[0]))
     # Items of like words stand together, so that a block's bound is close to its scores.
     parts.sort(key=lambda p: (p[1], p[2]))
-    return ItemIndex(*map(list, zip(*parts))) if parts else None
+    return ItemIndex(*map(list, zip(*parts)), statistics) if parts else None

@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from weft.session import run_dir, shared_dir
+from pyspark.sql import DataFrame, SparkSession
+
+from weft.session import remove_folder, run_dir, shared_dir
+
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``settle`` writes inside the block when it ends.
+
+    Write the results that you need elsewhere before that, as they are read
+    from those tables.
+    """
+    made: list[str] = []
+    _scopes.append(made)
+    try:
+        yield
+    finally:
+        _scopes.remove(made)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def settle(df: DataFrame, name: str) -> DataFrame:
@@ -15,6 +37,8 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
+    if _scopes:
+        _scopes[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
