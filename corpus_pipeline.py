@@ -2,6 +2,13 @@
 
 Each stage takes the documents that the one before it kept and returns the
 documents it keeps; the last also says on which shard each one belongs.
+
+Defined cases: null and empty texts have no toxic words and hold no benchmark
+items; they are near duplicates of each other, so one stays, and the mixture
+leaves it out, as it has no words.  Repeated rows are near duplicates of each
+other, but share an id, so all of them stay.  Further columns keep their
+values, unless they are called ``shard`` or ``slot``.  Empty tables give an
+empty corpus.
 """
 
 from __future__ import annotations
@@ -14,8 +21,9 @@ from weft.llm.jobs import SHARDS, TOXIC_SCORE, toxicity_labels
 from weft.llm.mixing import mixed_documents
 from weft.llm.sharding import place_on_shards
 from weft.llm.simhash import near_duplicates
-from weft.llm.storage import settle
+from weft.llm.storage import temporary_tables
 from weft.llm.toxicity import score_toxicity
+from weft.session import remove_folder, run_dir
 from weft.sources.tables import read_table
 
 
@@ -61,8 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; each one's result is written before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the ``documents`` table; each one's result is written before the next reads it.
+
+    Only the last result stays in the shared folder.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        path = run_dir(spark, f"corpus-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.schema(kept.schema).parquet(path), path
     return docs
