@@ -50,9 +50,10 @@ def _groups(a, b):
     return list(map("|".join, zip(*sides)))
 
 
-@pytest.mark.parametrize("batch_tokens", [alignment.BATCH_TOKENS, 10])
-def test_alignments_equal_token_by_token(spark, paths, monkeypatch, batch_tokens):
-    monkeypatch.setattr(alignment, "BATCH_TOKENS", batch_tokens)
+@pytest.mark.parametrize("characters, pairs", [(alignment.BATCH_CHARACTERS, alignment.MAX_BROADCAST_PAIRS), (10, 0)])
+def test_alignments_equal_token_by_token(spark, paths, monkeypatch, characters, pairs):
+    monkeypatch.setattr(alignment, "BATCH_CHARACTERS", characters)
+    monkeypatch.setattr(alignment, "MAX_BROADCAST_PAIRS", pairs)
     a, b = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
     a.encode_special_tokens = True
     links, expected, counts = {}, {}, Counter()

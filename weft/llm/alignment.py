@@ -32,10 +32,12 @@ from sentencepiece import SentencePieceProcessor
 from weft.llm.storage import settle
 from weft.llm.tokens import byte_characters
 
-# Tokens of one side that are merged at a time, about.
-BATCH_TOKENS = 500_000
+# Characters of text that are encoded and merged at a time, about.
+BATCH_CHARACTERS = 1 << 20
 # Words whose tokens a worker remembers; they are forgotten all at once.
 REMEMBERED_WORDS = 300_000
+# Id pairs, of some 32 bytes each, that are sent to every executor; more of them are joined by a shuffle.
+MAX_BROADCAST_PAIRS = 8_000_000
 SPACE = "▁"
 # How texts are cut before byte-level tokens are merged: contractions, letters, digits, marks, white space.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,23 +76,29 @@ class TokenPair(dict):
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in names):
             raise ValueError("pieces must not go on from other characters to a space")
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        a = self.a.encode_ordinary(word)
-        # The library puts a space before the text, but makes nothing of an empty one.
-        b = self.b.encode(word[1:]) if len(word) > 1 else [self.b.piece_to_id(SPACE)]
-        # Byte-level tokens always give the text back.
-        same = b"".join(map(self.pieces.__getitem__, b)) == word.encode()
-        found = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
-        if len(self) >= REMEMBERED_WORDS:
+    def learn(self, words: set[str]) -> None:
+        """Encode words that are not remembered yet; None stands for one that the pieces do not give back."""
+        if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = found
+        new = [w for w in words if w not in self]
+        # The library puts a space before a text, but makes nothing of an empty one.
+        pieces = self.b.encode([w[1:] for w in new], num_threads=1) if new else []
+        for word, b in zip(new, pieces):
+            b = b or [self.b.piece_to_id(SPACE)]
+            # Byte-level tokens always give the text back.
+            same = b"".join(map(self.pieces.__getitem__, b)) == word.encode()
+            self[word] = (array("i", self.a.encode_ordinary(word)).tobytes(), array("i", b).tobytes()) if same else None
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Ids of both sides for each text; none if the pieces do not give it back."""
+        split = [_WORD_END.split(f" {text}") if text else [] for text in texts]
+        self.learn(set().union(*split))
+        found = []
+        for words in split:
+            ids = list(map(self.__getitem__, words))
+            found.append((b"", b"") if not ids or None in ids else tuple(map(b"".join, zip(*ids))))
         return found
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids of both sides; none if the pieces do not give the text back."""
-        words = list(map(self.__getitem__, _WORD_END.split(f" {text}"))) if text else []
-        return (b"", b"") if None in words else (b"".join(w[0] for w in words), b"".join(w[1] for w in words))
-
 
 @cache
 def token_pair(byte_level_path: str, piece_path: str) -> TokenPair:
@@ -142,14 +150,11 @@ def _map_aligned(documents: DataFrame, paths: tuple[str, str], schema: str, row:
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = token_pair(*paths)
         for batch in batches:
-            doc_ids, ids, waiting = [], [], 0
-            for i, (doc_id, text) in enumerate(zip(batch.doc_id, batch.text), 1):
-                doc_ids.append(doc_id)
-                ids.append(pair.encode(text))
-                waiting += len(ids[-1][0]) // 4
-                if waiting >= BATCH_TOKENS or i == len(batch):
-                    yield pd.DataFrame([row(d, *r) for d, r in zip(doc_ids, align(ids, pair.lengths))], columns=columns)
-                    doc_ids, ids, waiting = [], [], 0
+            # Batches end where the texts so far pass the next multiple of the limit.
+            number = batch.text.str.len().fillna(0).cumsum() // BATCH_CHARACTERS
+            for _, part in batch.groupby(number):
+                aligned = align(pair.encode(part.text.tolist()), pair.lengths)
+                yield pd.DataFrame([row(d, *r) for d, r in zip(part.doc_id, aligned)], columns=columns)
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(work, schema)
 
 
@@ -211,6 +216,8 @@ def alignment_counts(documents: DataFrame, byte_level_path: str, piece_path: str
     counts = settle(pair_counts(found), "token-pairs")
     listed = found.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select(
         "row", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
+    if counts.count() <= MAX_BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
     sums = listed.join(counts, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("links")).alias("count_sum"))
