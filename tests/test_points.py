@@ -28,3 +28,16 @@ def test_sequence_file_round_trip(spark, odd, tmp_path):
     back = points.write_sequence_file(spark, odd, out_dir=str(tmp_path / "seq"))
     rows = brute.rows(odd, "point_lines")
     assert Counter((r.key, r.value) for r in back.collect()) == Counter((r["seq"], r["line"]) for r in rows)
+
+
+def test_accuracy_settles_from_source_to_source(spark, tmp_path):
+    # Made-up point files: the first source has a rejected line only, the last one two files.
+    files = {"h0/a.txt": "x;1\n", "h1/a.txt": "0.5;0.5\n1;0\n", "source=h2/a.txt": "0;0\n0.1 0.2\n", "source=h2/b.txt": "0.1;0.2;9\n"}
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    out = str(tmp_path / "out")
+    got = [tuple(r) for r in points.pi_accuracy_report(spark, str(tmp_path / "in"), out).orderBy("source").collect()]
+    assert got == [("h0", 0, 0, None, None), ("h1", 1, 2, 2.0, 4 * (0.25 / 2) ** 0.5),
+                   ("h2", 3, 4, 3.0, 4 * (0.75 * 0.25 / 4) ** 0.5)]
+    assert spark.read.parquet(f"{out}/lines/accepted=false").count() == 2

@@ -164,3 +164,35 @@ def test_content_keys(spark, tables):
     copies = Counter(r["line"] for r in lines)
     got = {x.row_key: (x.line, x.copies) for x in searchlog.dedupe_by_content(spark, tables).collect()}
     assert got == {brute.md5(line): (line, n) for line, n in copies.items()}
+
+
+def _one_apart(a, b):
+    """Whether one replaced, inserted or removed character turns ``a`` into ``b``."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def _suggestions(counts, factor):
+    found = {}
+    for word, n in counts.items():
+        near = [(-m, brute.utf8_key(other), other) for other, m in counts.items() if m >= factor * n and _one_apart(word, other)]
+        if near:
+            found[word] = (n, min(near)[2], -min(near)[0])
+    return found
+
+
+def test_spelling_suggestions(spark, odd):
+    # Made-up keywords: a replaced, an added and a missing letter, one-letter words, accents in two forms, a tie.
+    words = {"spark": 40, "spork": 2, "sparkk": 3, "park": 1, "sprak": 1, "a": 30, "b": 2, "été": 20,
+             "été": 1, "eté": 2, "x\U0001f600": 1, "\U0001f600": 10, "tok": 1, "tik": 10, "tak": 10}
+    rows = spark.createDataFrame([([w] * n,) for w, n in words.items()], "keywords array<string>")
+    got = {r.keyword: (r.n, r.suggestion, r.suggestion_n) for r in ops.spelling_suggestions(rows).collect()}
+    assert got == _suggestions(words, 10)
+    assert got["park"] == (1, "spark", 40) and got["tok"] == (1, "tak", 10) and "sprak" not in got
+    counts = Counter(kw for rec in brute.search_records(brute.rows(odd, "search_log")) for kw in rec[5])
+    for factor in (2, 10):
+        got = {r.keyword: (r.n, r.suggestion, r.suggestion_n)
+               for r in searchlog.spelling_suggestions_job(spark, odd, factor).collect()}
+        assert got == _suggestions(counts, factor)

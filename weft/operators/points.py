@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,19 @@ def in_circle_ratio(points: DataFrame, radius: float = 1.0, inclusive: bool = Fa
     flag = inside_circle(F.col("x"), F.col("y"), radius, inclusive)
     agg = points.agg(F.count_if(flag).alias("_in"), F.count(F.lit(1)).alias("_n"))
     return agg.select(*pi_columns(F.col("_in").cast("bigint"), F.col("_n").cast("bigint")))
+
+
+def running_accuracy(points: DataFrame) -> DataFrame:
+    """Pi estimate and its standard error after each ``source``, in their order.
+
+    ``points`` has source, x, y and reason; rows with a reason are rejected
+    ones, which count for nothing but keep their source in the result.  Points
+    are added up per source first, so the running totals pass over one row
+    for each.
+    """
+    inside = inside_circle(F.col("x"), F.col("y")) & F.col("reason").isNull()
+    sources = points.groupBy("source").agg(F.count_if(inside).alias("_in"), F.count_if(F.col("reason").isNull()).alias("_n"))
+    so_far = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
+    totals = sources.select("source", *pi_columns(F.sum("_in").over(so_far), F.sum("_n").over(so_far)))
+    p = F.col("inside") / F.col("total")
+    return totals.withColumn("standard_error", F.when(F.col("total") > 0, 4 * F.sqrt(p * (1 - p) / F.col("total"))))

@@ -9,7 +9,7 @@ not concentrate rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.datetime import half_hour
@@ -169,3 +169,61 @@ def related_keywords(records: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("keyword").orderBy(F.desc("n"), "related")
     return (counts.select(F.inline(ways), "n").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("keyword", "rank", "related", "n"))
+
+
+def trending_keywords(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` keywords of each month whose searches rose most over the calendar month before.
+
+    Returns month (its first day), rank, keyword, n, before and rise.  The
+    first month with a record has no rows, as nothing is known before it.
+    """
+    months = records.select(F.trunc("ts", "month").alias("month"), "keywords")
+    first = months.agg(F.min("month")).scalar()
+    counts = months.select("month", F.explode("keywords").alias("keyword")).groupBy("month", "keyword").agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("keyword").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    rises = (counts.withColumn("before", F.when(follows, F.lag("n").over(earlier)).otherwise(F.lit(0)))
+             .withColumn("rise", F.col("n") - F.col("before")).where((F.col("rise") > 0) & (F.col("month") > first)))
+    best = Window.partitionBy("month").orderBy(F.desc("rise"), "keyword")
+    return rises.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "month", "rank", "keyword", "n", "before", "rise")
+
+
+def _shortened(with_place: bool) -> Column:
+    """Digests of ``keyword`` without one of its characters, for each character, if asked with its place."""
+    def digest(i: Column) -> Column:
+        rest = F.concat(F.substring("keyword", F.lit(1), i - 1), F.substring("keyword", i + 1, F.length("keyword")))
+        return F.md5(F.concat(i.cast("string"), F.lit(":"), rest) if with_place else rest)
+    return F.transform(F.sequence(F.lit(1), F.length("keyword")), digest)
+
+
+def spelling_suggestions(records: DataFrame, factor: int = 10) -> DataFrame:
+    """The most searched keyword one character away from each keyword that is ``factor`` times rarer.
+
+    Two keywords are one replaced character apart if they are equal without
+    the character at the same place, and one inserted character apart if one
+    of them, without some character, is the other.  Keywords therefore meet
+    on digests of such forms, and each form keeps only its most searched
+    keyword, so common forms stay small.  ``factor`` must be above 1.
+    """
+    if factor <= 1:
+        raise ValueError("factor must be above 1")
+    counts = records.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    replaced, removed, whole = _shortened(True), _shortened(False), F.array(F.md5("keyword"))
+
+    def tagged(way: str, keys: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(way).alias("way"), key.alias("key")))
+
+    def forms(same: Column, longer: Column, shorter: Column) -> Column:
+        """One row per digest, with how the suggestion differs from the keyword that it is for."""
+        return F.inline(F.concat(tagged("replaced", same), tagged("longer", longer), tagged("shorter", shorter)))
+
+    # A keyword searched less than ``factor`` times can be no one's suggestion.
+    offered = counts.where(F.col("n") >= factor).select("keyword", "n", forms(replaced, removed, whole))
+    best = offered.groupBy("way", "key").agg(
+        F.min(F.struct(F.negative("n").alias("n"), F.col("keyword").alias("word"))).alias("best"))
+    asked = counts.select("keyword", "n", forms(replaced, whole, removed))
+    found = asked.join(best, ["way", "key"]).groupBy("keyword", "n").agg(F.min("best").alias("best"))
+    return found.select("keyword", "n", F.col("best.word").alias("suggestion"),
+                        F.negative("best.n").alias("suggestion_n")).where(F.col("suggestion_n") >= F.col("n") * factor)

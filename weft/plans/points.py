@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.operators import points as ops
 from weft.session import run_dir
@@ -11,6 +12,7 @@ from weft.sources.checked import split_checked
 from weft.sources.sinks import read_sequence_file, write_sequence_file as write_pairs
 from weft.sources.sinks import write_table
 from weft.sources.tables import read_table, spread
+from weft.sources.textfiles import read_text_lines
 
 PI_ESTIMATE_SQL = r"""
 WITH f AS (
@@ -65,3 +67,16 @@ def write_sequence_file(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or run_dir(spark, "write_sequence_file")
     write_pairs(point_rows(spark, tables_dir), "seq", "line", f"{out}/pairs")
     return read_sequence_file(spark, f"{out}/pairs")
+
+
+def pi_accuracy_report(spark: SparkSession, text_dir: str, out_dir: str | None = None, sep: str = ";") -> DataFrame:
+    """How the pi estimate settles from source to source, from a folder of point text files.
+
+    The folder that a file lies in names its source; a leading ``name=`` is
+    not part of it.  Lines are parsed once into ``lines``, where
+    ``accepted=false`` holds the rejected ones with their reason.
+    """
+    out = out_dir or run_dir(spark, "pi_accuracy_report")
+    lines = read_text_lines(spark, text_dir).withColumn("source", F.regexp_extract("file", "([^/=]+)/[^/]+$", 1))
+    split_checked(reader.checked_points(lines, sep), ["source", "x", "y"], f"{out}/lines")
+    return write_table(ops.running_accuracy(spark.read.parquet(f"{out}/lines")), f"{out}/result")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.operators import listens as tracks
 from weft.operators import ordering
 from weft.operators import relational as ops
 from weft.session import run_dir
@@ -40,6 +41,29 @@ SELECT key, count(*) AS n FROM (
 ) WHERE key IS NOT NULL GROUP BY key
 """
 
+SIMILAR_TRACKS_SQL = r"""
+WITH f AS (
+  SELECT string_split(rtrim(regexp_replace(line, '\r$', ''), ' '), ' ') AS p FROM listen_lines
+), v AS (
+  SELECT list_transform(p, lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END) AS p
+  FROM f WHERE len(p) = 5
+), listeners AS (
+  SELECT DISTINCT p[1] AS u, p[2] AS track FROM v
+  WHERE len(list_filter(p, lambda x: x IS NOT NULL)) = 5 AND (p[3] > 0 OR p[4] > 0)
+), sizes AS (
+  SELECT track, count(*) AS n FROM listeners GROUP BY track
+), common AS (
+  SELECT a.track AS track_id, b.track AS "similar", count(*) AS common
+  FROM listeners a JOIN listeners b ON a.u = b.u AND a.track <> b.track GROUP BY ALL
+), measured AS (
+  SELECT track_id, "similar", common, common::DOUBLE / (s.n + t.n - common) AS similarity
+  FROM common JOIN sizes s ON s.track = track_id JOIN sizes t ON t.track = "similar"
+)
+SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY similarity DESC, "similar") AS rank, "similar", common,
+       similarity
+FROM measured QUALIFY rank <= 10
+"""
+
 
 def series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "number_series")
@@ -102,3 +126,14 @@ def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_play_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners, lines and play and skip totals per track."""
     return ops.track_play_totals(valid_listens(spark, tables_dir))
+
+
+def similar_tracks_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The tracks that share most listeners with each track; rejected lines are kept under ``lines``."""
+    found = read_listens(spark, tables_dir, out_dir or run_dir(spark, "similar_tracks_job"))
+    return tracks.similar_tracks(tracks.track_listeners(found), k)
+
+
+def recommend_tracks_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """New tracks that suit each user best; rejected lines are kept under ``lines``."""
+    return tracks.recommend_tracks(read_listens(spark, tables_dir, out_dir or run_dir(spark, "recommend_tracks_job")), k)

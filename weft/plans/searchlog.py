@@ -46,7 +46,7 @@ WITH t AS (
 ), ok_lines AS (
   SELECT file, "offset" FROM g GROUP BY file, "offset", n HAVING n % 4 = 0 AND bool_and(good)
 ), records AS (
-  SELECT g.file, g."offset", rec, mm AS month, hh AS hour, mi AS minute, ss AS second, ip,
+  SELECT g.file, g."offset", rec, yy AS year, mm AS month, hh AS hour, mi AS minute, ss AS second, ip,
          CASE WHEN mi < 30 THEN 0 ELSE 30 END AS slot_minute,
          list_filter(string_split(raw, '+'), lambda x: x <> '') AS keywords
   FROM g JOIN ok_lines USING (file, "offset")
@@ -87,6 +87,19 @@ FROM (SELECT DISTINCT month, hour, slot_minute FROM records) s
 LEFT JOIN best b ON s.month = b.month AND s.hour = b.hour AND s.slot_minute = b.slot_minute
 """
 
+TRENDING_KEYWORDS_SQL = SEARCH_RECORDS_CTE + r"""
+, counts AS (
+  SELECT make_date(year, month, 1) AS month, keyword, count(*) AS n
+  FROM (SELECT year, month, unnest(keywords) AS keyword FROM records) GROUP BY ALL
+), rises AS (
+  SELECT c.month, c.keyword, c.n, coalesce(b.n, 0) AS before, c.n - coalesce(b.n, 0) AS rise
+  FROM counts c LEFT JOIN counts b ON b.keyword = c.keyword AND b.month = c.month - INTERVAL 1 MONTH
+  WHERE c.month > (SELECT min(make_date(year, month, 1)) FROM records)
+)
+SELECT month, row_number() OVER (PARTITION BY month ORDER BY rise DESC, keyword) AS rank, keyword, n, before, rise
+FROM rises WHERE rise > 0 QUALIFY rank <= 10
+"""
+
 
 def search_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, "search_log")
@@ -205,3 +218,16 @@ def related_keywords_job(spark: SparkSession, tables_dir: str, k: int = 10, out_
     """The keywords most often searched together with each keyword; rejected lines are kept under ``lines``."""
     out = out_dir or run_dir(spark, "related_keywords_job")
     return ops.related_keywords(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"), k)
+
+
+def trending_keywords_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The keywords of each month whose searches rose most; rejected lines are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "trending_keywords_job")
+    return ops.trending_keywords(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"), k)
+
+
+def spelling_suggestions_job(spark: SparkSession, tables_dir: str, factor: int = 10,
+                             out_dir: str | None = None) -> DataFrame:
+    """A far more searched keyword for each probably misspelt one; rejected lines are kept under ``lines``."""
+    out = out_dir or run_dir(spark, "spelling_suggestions_job")
+    return ops.spelling_suggestions(split_search_log(search_lines(spark, tables_dir), f"{out}/lines"), factor)
