@@ -8,6 +8,8 @@ import numpy as np
 
 # Bounds are sums of rounded weights; a block this close to the limit is still scored.
 SLACK = 1e-9
+# Decimal digits of the scores by which rows are ranked.
+DIGITS = 12
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -63,21 +65,30 @@ class BlockMaxIndex:
         rows = np.flatnonzero(scores + SLACK >= least)
         return rows, scores[rows]
 
-    def top(self, query_terms: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, query_terms: np.ndarray, query: np.ndarray, k: int,
+            known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows of the highest positive scores, highest first.
 
         Blocks are opened from the highest bound down, twice as many each
         time, until no closed block can hold a higher score than the k-th.
+        ``known`` is what terms outside the index add to every row's score.
         """
         entries, factors, bounds = self._bounds(query_terms, query)
+        if known is not None:
+            bounds = bounds + np.maximum.reduceat(known, np.arange(0, self.size, self.block))
         order = np.argsort(-bounds, kind="stable")
-        rows, scores, done, step = np.empty(0, np.int64), np.empty(0), 0, 1
+        rows, scores, done, step = np.empty(0, np.int64), np.empty(0), 0, max(1, self.blocks // 8)
         while done < self.blocks and bounds[order[done]] > 0 and (
                 len(rows) < k or bounds[order[done]] > scores[-1] + SLACK):
             open_blocks = np.zeros(self.blocks, bool)
             open_blocks[order[done:done + step]] = True
             found = self._scores(entries, factors, open_blocks)
-            new = np.flatnonzero(found)
+            if known is not None:
+                found = found + known * np.repeat(open_blocks, self.block)[:self.size]
+            # Sums in another order differ in their last digits; ties must stay ties.
+            found = found.round(DIGITS)
+            # Only rows that may be among the best k are sorted.
+            new = np.flatnonzero(found >= scores[-1] if len(rows) == k else found)
             rows, scores = np.append(rows, new), np.append(scores, found[new])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores, done, step = rows[best], scores[best], done + step, 2 * step

@@ -18,8 +18,10 @@ read.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,12 +43,32 @@ TELLING_WEIGHT = 8.0
 MIN_RATIO = 10.0
 MIN_EVIDENCE = 15.0
 BEGINNINGS = (4, 5)
+# Words whose terms a worker remembers; they are forgotten all at once.
+REMEMBERED_WORDS = 500_000
 NEIGHBOURS = 25
 # Full votes that the share of toxic examples has (of those without telling terms, if the text has none):
 # a few distant neighbours decide little.
 PRIOR_VOTES = 0.5
-# Examples whose weights are bounded together; whole texts share too many words for small blocks to pay.
-BLOCK = 512
+# Examples whose weights are bounded together.
+BLOCK = 256
+# Terms that this share of the examples have are multiplied as a matrix; nearly every text opens all their blocks.
+COMMON_SHARE = 0.05
+# Texts that are multiplied together.
+TEXTS_AT_ONCE = 256
+
+
+class WordNumbers(dict):
+    """Numbers of the terms that each word stands for, remembered for the words seen."""
+
+    def __init__(self, number: dict[str, int]):
+        super().__init__()
+        self.number = number
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = [self.number[form] for form in word_forms(word) if form in self.number]
+        return found
 
 
 @dataclass
@@ -57,10 +79,15 @@ class Vocabulary:
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the terms in a text, ascending, and their counts."""
-        found = Counter(filter(self.number.__contains__, word_forms(text)))
-        numbers = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
-        order = np.argsort(numbers)
-        return numbers[order], np.fromiter(found.values(), np.int64, len(found))[order]
+        numbers = np.fromiter(chain.from_iterable(map(self.forms.__getitem__, terms(text))), np.int64)
+        return np.unique(numbers, return_counts=True)
+
+    @cached_property
+    def forms(self) -> WordNumbers:
+        return WordNumbers(self.number)
+
+    def __getstate__(self) -> dict:
+        return {"number": self.number, "telling": self.telling}
 
     def document_counts(self, texts: DataFrame) -> np.ndarray:
         """Number of documents that hold each term."""
@@ -86,7 +113,14 @@ class Examples:
         order = sorted((i for i, r in enumerate(rows) if len(r[0])), key=lambda i: (rows[i][0][:8].tolist(), examples.doc_id.iat[i]))
         plain = [toxic for toxic, (found, _) in zip(examples.toxic, rows) if not (found < vocabulary.telling).any()]
         self.share_of_plain = (sum(plain) + share) / (len(plain) + 1)
-        self.index = BlockMaxIndex([rows[i] for i in order], len(weights), BLOCK)
+        rows = [rows[i] for i in order]
+        held = np.bincount(np.concatenate([t for t, _ in rows] or [np.empty(0, np.int64)]), minlength=len(weights))
+        # Column of each common term, -1 for the others.
+        self.column = np.where(held >= COMMON_SHARE * max(1, len(rows)), 0, -1)
+        self.column[self.column == 0] = np.arange((self.column == 0).sum())
+        parts = [self._split(*r) for r in rows]
+        self._common = [common for common, _ in parts]
+        self.index = BlockMaxIndex([rare for _, rare in parts], len(weights), BLOCK)
         self.ids, self.toxic = examples.doc_id.to_numpy()[order], examples.toxic.to_numpy(float)[order]
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -95,28 +129,53 @@ class Examples:
         found = (1 + np.log(counts)) * self.weights[terms]
         return terms, found / (np.linalg.norm(found) or 1)
 
-    def score(self, text: str | None, k: int) -> tuple[float, list[int], list[float]]:
-        """Score of one text, and the ids and cosines of the examples that voted."""
-        terms, weights = self.vector(text)
+    def _split(self, terms: np.ndarray, weights: np.ndarray) -> tuple[tuple, tuple]:
+        """Columns and weights of the common terms, and numbers and weights of the others."""
+        columns = self.column[terms]
+        common = columns >= 0
+        return (columns[common], weights[common]), (terms[~common], weights[~common])
+
+    def _matrix(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Weights of the common terms, a row for each text."""
+        found = np.zeros((len(parts), self.column.max(initial=-1) + 1))
+        for row, (columns, weights) in zip(found, parts):
+            row[columns] = weights
+        return found
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Common terms of the examples; made by each worker, as it is much larger than what it is made from."""
+        return self._matrix(self._common).T.copy()
+
+    def score(self, texts: Sequence[str | None], k: int) -> Iterator[tuple[float, list[int], list[float]]]:
+        """Score of each text, and the ids and cosines of the examples that voted."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            vectors = [self.vector(t) for t in texts[start:start + TEXTS_AT_ONCE]]
+            parts = [self._split(*v) for v in vectors]
+            known = self._matrix([common for common, _ in parts]) @ self.common
+            for (terms, _), (_, rare), cosines in zip(vectors, parts, known):
+                yield self._vote(terms, rare, cosines, k)
+
+    def _vote(self, terms: np.ndarray, rare: tuple[np.ndarray, np.ndarray], known: np.ndarray,
+              k: int) -> tuple[float, list[int], list[float]]:
         if not len(terms) or not self.index.size:
             return self.share_of_plain, [], []
-        rows, cosines = self.index.top(terms, weights, k)
+        rows, cosines = self.index.top(*rare, k, known)
         votes, prior = cosines ** 3, self.share if terms[0] < self.vocabulary.telling else self.share_of_plain
         score = (votes @ self.toxic[rows] + PRIOR_VOTES * prior) / (votes.sum() + PRIOR_VOTES)
         return float(score), self.ids[rows].tolist(), cosines.tolist()
 
 
-def word_forms(text: str | None) -> list[str]:
-    """Words of a text, and the beginnings of the longer ones, marked by a star."""
-    words = terms(text)
-    return words + [w[:n] + "*" for n in BEGINNINGS for w in words if len(w) > n]
+def word_forms(word: str) -> tuple[str, ...]:
+    """A word, and its beginnings if it is longer, marked by a star."""
+    return word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
     """Word forms in ``examples`` (``text``, ``toxic``) that mark toxic ones, strongest first."""
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list(set(word_forms(t))))
+        return texts.map(lambda t: list({form for word in set(terms(t)) for form in word_forms(word)}))
 
     size = examples.agg(F.count("*"), F.sum("toxic")).first()
     n, toxic = size[0], size[1] or 0
@@ -169,6 +228,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, neighbours: int = NE
     @F.pandas_udf("score double, evidence array<bigint>, cosines array<double>")
     def vote(texts: pd.Series) -> pd.DataFrame:
         # Copies are scored once.
-        known = {text: model.score(text, neighbours) for text in texts.unique()}
+        different = texts.unique()
+        known = dict(zip(different, model.score(different, neighbours)))
         return pd.DataFrame([known[t] for t in texts], columns=["score", "evidence", "cosines"])
     return texts.select("doc_id", vote("text").alias("vote")).select("doc_id", "vote.*")
