@@ -50,11 +50,11 @@ NEIGHBOURS = 25
 # a few distant neighbours decide little.
 PRIOR_VOTES = 0.5
 # Examples whose weights are bounded together.
-BLOCK = 256
+BLOCK = 1024
 # Terms that this share of the examples have are multiplied as a matrix; nearly every text opens all their blocks.
 COMMON_SHARE = 0.05
 # Texts that are multiplied together.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 
 
 class WordNumbers(dict):
