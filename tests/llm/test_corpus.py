@@ -98,6 +98,10 @@ def test_block_max_index_is_exact():
         scores = matrix[:, terms] @ weights
         rows, found = index.top(terms, weights, 10)
         assert np.allclose(found, np.sort(scores)[::-1][:10]) and np.allclose(scores[rows], found)
+        # Terms outside the index count by what they add to every row.
+        outside = random.random(300) * (random.random(300) < 0.5)
+        rows, found = index.top(terms, weights, 10, outside)
+        assert np.allclose(found, np.sort(scores + outside)[::-1][:10]) and np.allclose((scores + outside)[rows], found)
         rows, _ = index.above(terms, weights, np.full(300, 0.5))
         assert rows.tolist() == np.flatnonzero(scores >= 0.5).tolist()
 

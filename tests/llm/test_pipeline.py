@@ -1,6 +1,7 @@
 """The corpus pipeline's stages on a small made-up table."""
 
 import os
+import re
 import random
 
 import pytest
@@ -46,7 +47,8 @@ def test_each_stage_keeps_what_it_should(spark, tables):
 
 def test_run_leaves_only_its_result(spark, tables):
     folder = shared_dir(spark)
-    tables_in = lambda: {os.path.join(top, d) for top, dirs, _ in os.walk(folder) for d in dirs if len(d) == 32}
+    tables_in = lambda: {os.path.join(top, d) for top, dirs, _ in os.walk(folder) for d in dirs
+                         if re.fullmatch("[0-9a-f]{32}", d)}
     before = tables_in()
     assert corpus_pipeline.run(spark, tables).count() > 0
     new = {os.path.relpath(path, folder).split(os.sep)[0] for path in tables_in() - before}

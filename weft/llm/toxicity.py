@@ -94,8 +94,8 @@ class Vocabulary:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen = np.zeros(len(self.number), np.int64)
             for batch in batches:
-                for text in batch.text:
-                    seen[self.count(text)[0]] += 1
+                for text, copies in Counter(batch.text).items():
+                    seen[self.count(text)[0]] += copies
             yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
         counts = np.zeros(len(self.number), np.int64)
         found = texts.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
