@@ -1,8 +1,8 @@
 """The corpus pipeline's stages on a small made-up table."""
 
 import os
-import re
 import random
+import re
 
 import pytest
 
