@@ -49,6 +49,13 @@ def test_fingerprint_links_match_all_pairs(spark):
                      if (prints[i] ^ prints[j]).bit_count() <= 4]
 
 
+def test_fingerprint_join_is_never_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/nodes")
+    links = simhash.link_fingerprints(spark.read.parquet(f"{tmp_path}/nodes"), 4)
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_odd_documents(spark, odd_documents):
     found = {r.doc_id: r for r in simhash.near_duplicates(odd_documents).collect()}
     assert [found[i].component_id for i in range(7)] == [0, 0, 0, 3, 3, 5, 5]

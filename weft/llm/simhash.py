@@ -87,6 +87,10 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     so the largest difference over all references discards most pairs; the
     rest are compared bit by bit.  A pair is kept under its first choice of
     blocks only, so every link comes out once.
+
+    The join merges whatever the size of ``nodes``: each fingerprint enters it
+    once for every choice, which Spark's estimate leaves out, so it would
+    broadcast a table far larger than the driver's memory.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
@@ -116,7 +120,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     further = equal.bitwiseXOR(F.col("l.blocks"))
     first_choice = (further == 0) | (further.bitwiseAND(-further) > F.col("l.blocks"))
     met = (F.col("l.blocks") == F.col("r.blocks")) & (F.col("l.value") == F.col("r.value"))
-    return left.join(right, met & (F.col("l.fingerprint") < F.col("r.fingerprint")) & near_pivots
+    return left.join(right.hint("merge"), met & (F.col("l.fingerprint") < F.col("r.fingerprint")) & near_pivots
                      & (F.bit_count(differing) <= max_distance) & first_choice).select(
         F.col("l.node").alias("a"), F.col("r.node").alias("b"))
 
