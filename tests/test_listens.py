@@ -32,6 +32,23 @@ def test_hidden_tracks_are_recommended_first(spark):
     assert len(found[102]) == 4 and 1 not in found[102]
 
 
+def test_candidates_are_not_shuffled(spark):
+    """A user's lines are brought together by one shuffle; candidates are added up and ranked where they are."""
+    found = ops.recommend_tracks(_taste_groups(spark), k=4)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    above = plan.split("BroadcastHashJoin")[0]
+    assert "Window" in above and "HashAggregate" in above and "Exchange" not in above and "ShuffleQueryStage" not in above
+
+
+def test_large_catalogues_give_the_same(spark, monkeypatch):
+    def found():
+        return sorted((r.user_id, r.rank, r.track_id, round(r.score, 9)) for r in ops.recommend_tracks(_taste_groups(spark)).collect())
+    expected = found()
+    monkeypatch.setattr(ops, "MAX_BROADCAST", 0)
+    assert found() == expected
+
+
 def test_recommendations_are_new_and_full(spark, odd):
     known = {(r.user_id, r.track_id) for r in relational.valid_listens(spark, odd).collect()}
     found = [(r.user_id, r.rank, r.track_id) for r in relational.recommend_tracks_job(spark, odd).collect()]
