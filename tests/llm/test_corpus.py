@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -122,6 +123,18 @@ def test_toxicity_learns_marked_words(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents, data.select("doc_id", "toxic").limit(0)).count() == 10
 
 
+def test_remembered_words_take_little_memory():
+    numbers = toxicity.WordNumbers({"known": 0, "know*": 1})
+    tracemalloc.start()
+    try:
+        for i in range(400_000):
+            assert numbers[f"word{i}"] == ()
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()
+    assert numbers["known"] == (0, 1)
+
+
 def test_toxicity_compares_whole_texts(spark):
     # Made-up texts; the toxic example's words occur in no other text, so none of them tells.
     rows = [(i, _words(60, i), 0) for i in range(40)] + [(100, " ".join(f"zq{i}" for i in range(30)), 1)]

@@ -43,8 +43,8 @@ TELLING_WEIGHT = 8.0
 MIN_RATIO = 10.0
 MIN_EVIDENCE = 15.0
 BEGINNINGS = (4, 5)
-# Words whose terms a worker remembers; they are forgotten all at once.
-REMEMBERED_WORDS = 500_000
+# Words whose terms a worker remembers; they are forgotten all at once.  More would take much memory and save little time.
+REMEMBERED_WORDS = 100_000
 NEIGHBOURS = 25
 # Full votes that the share of toxic examples has (of those without telling terms, if the text has none):
 # a few distant neighbours decide little.
@@ -53,8 +53,8 @@ PRIOR_VOTES = 0.5
 BLOCK = 1024
 # Terms that this share of the examples have are multiplied as a matrix; nearly every text opens all their blocks.
 COMMON_SHARE = 0.05
-# Texts that are multiplied together.
-TEXTS_AT_ONCE = 1024
+# Texts that are multiplied together; each needs a row of cosines with all examples.
+TEXTS_AT_ONCE = 256
 
 
 class WordNumbers(dict):
@@ -64,10 +64,10 @@ class WordNumbers(dict):
         super().__init__()
         self.number = number
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = found = [self.number[form] for form in word_forms(word) if form in self.number]
+        self[word] = found = tuple([self.number[form] for form in word_forms(word) if form in self.number])
         return found
 
 
