@@ -35,12 +35,14 @@ class BlockMaxIndex:
         weight = np.concatenate([np.asarray(w, float) for _, w in rows] or [np.empty(0)])
         row = np.repeat(np.arange(len(rows)), lengths)
         order = np.lexsort((row, term))
-        self._row, self._weight = row[order], weight[order]
-        key = term[order] * max(1, self.blocks) + self._row // block
+        # Every worker holds the index, so numbers of rows and blocks are short.
+        self._row, self._weight = row[order].astype(np.int32), weight[order]
+        key = term[order] * max(1, self.blocks) + row[order] // block
         first = np.flatnonzero(np.diff(key, prepend=-1))
-        self._start, self._end = first, np.append(first[1:], len(key)) if len(key) else first
+        # Where the rows of each entry start; those of the next one follow.
+        self._start = np.append(first, len(key))
         self._most = np.maximum.reduceat(self._weight, first) if len(key) else np.empty(0)
-        self._in_block = key[first] % max(1, self.blocks)
+        self._in_block = (key[first] % max(1, self.blocks)).astype(np.int32)
         self._of_term = np.searchsorted(key[first] // max(1, self.blocks), np.arange(n_terms + 1))
 
     def _bounds(self, query_terms: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ class BlockMaxIndex:
     def _scores(self, entries: np.ndarray, factors: np.ndarray, open_blocks: np.ndarray) -> np.ndarray:
         chosen = open_blocks[self._in_block[entries]]
         entries, factors = entries[chosen], factors[chosen]
-        starts, ends = self._start[entries], self._end[entries]
+        starts, ends = self._start[entries], self._start[entries + 1]
         at = ranges(starts, ends)
         return np.bincount(self._row[at], self._weight[at] * np.repeat(factors, ends - starts), self.size)
 
@@ -89,6 +91,8 @@ class BlockMaxIndex:
             found = found.round(DIGITS)
             # Only rows that may be among the best k are sorted.
             new = np.flatnonzero(found >= scores[-1] if len(rows) == k else found)
+            if len(new) > k:
+                new = new[found[new] >= np.partition(found[new], -k)[-k]]
             rows, scores = np.append(rows, new), np.append(scores, found[new])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores, done, step = rows[best], scores[best], done + step, 2 * step
