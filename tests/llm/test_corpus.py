@@ -135,6 +135,16 @@ def test_remembered_words_take_little_memory():
     assert numbers["known"] == (0, 1)
 
 
+def test_only_words_that_begin_like_a_term_are_remembered():
+    vocabulary = toxicity.Vocabulary({"vile*": 0, "été": 1, "plain_1": 2}, 1)
+    others = " ".join(f"word{i}" for i in range(1000))
+    for text, found in [(f"Vileness,PLAIN_1;vile\x1fplain_1 {others}", {0: 1, 2: 2}), (f"Été vileté {others}", {0: 1, 1: 1}),
+                        (others, {}), (None, {})]:
+        numbers, counts = vocabulary.count(text)
+        assert dict(zip(numbers.tolist(), counts.tolist())) == found
+    assert set(vocabulary.begun) == {"vileness", "vile", "vileté"}
+
+
 def test_toxicity_compares_whole_texts(spark):
     # Made-up texts; the toxic example's words occur in no other text, so none of them tells.
     rows = [(i, _words(60, i), 0) for i in range(40)] + [(100, " ".join(f"zq{i}" for i in range(30)), 1)]

@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -49,8 +49,8 @@ NEIGHBOURS = 25
 # Full votes that the share of toxic examples has (of those without telling terms, if the text has none):
 # a few distant neighbours decide little.
 PRIOR_VOTES = 0.5
-# Examples whose weights are bounded together.
-BLOCK = 1024
+# Examples whose weights are bounded together; with smaller blocks nearly every text opens all of them one after the other.
+BLOCK = 4096
 # Terms that this share of the examples have are multiplied as a matrix; nearly every text opens all their blocks.
 COMMON_SHARE = 0.05
 # Texts that are multiplied together; each needs a row of cosines with all examples.
@@ -77,14 +77,28 @@ class Vocabulary:
     number: dict[str, int]
     telling: int
 
+    def numbers(self, text: str | None) -> np.ndarray:
+        """Number of each term in a text, as often as it occurs."""
+        words = terms(text)
+        # Few words begin like a term; only for these are the beginnings looked up.
+        begun = [word for word in words if word[:BEGINNINGS[0]] in self.starts]
+        found = np.fromiter(chain(map(self.number.get, words, repeat(-1)), chain.from_iterable(
+            map(self.begun.__getitem__, begun))), np.int64)
+        return found[found >= 0]
+
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the terms in a text, ascending, and their counts."""
-        numbers = np.fromiter(chain.from_iterable(map(self.forms.__getitem__, terms(text))), np.int64)
-        return np.unique(numbers, return_counts=True)
+        return np.unique(self.numbers(text), return_counts=True)
+
+    @cached_property
+    def begun(self) -> WordNumbers:
+        """Numbers of the beginnings of each word."""
+        return WordNumbers({term: number for term, number in self.number.items() if term[-1] == "*"})
 
     @cached_property
-    def forms(self) -> WordNumbers:
-        return WordNumbers(self.number)
+    def starts(self) -> set[str]:
+        """First letters of all beginnings."""
+        return {term[:BEGINNINGS[0]] for term in self.begun.number}
 
     def __getstate__(self) -> dict:
         return {"number": self.number, "telling": self.telling}
@@ -95,7 +109,8 @@ class Vocabulary:
             seen = np.zeros(len(self.number), np.int64)
             for batch in batches:
                 for text, copies in Counter(batch.text).items():
-                    seen[self.count(text)[0]] += copies
+                    # A term that occurs again in the text adds nothing here.
+                    seen[self.numbers(text)] += copies
             yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
         counts = np.zeros(len(self.number), np.int64)
         found = texts.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
@@ -133,7 +148,7 @@ class Examples:
         """Columns and weights of the common terms, and numbers and weights of the others."""
         columns = self.column[terms]
         common = columns >= 0
-        return (columns[common], weights[common]), (terms[~common], weights[~common])
+        return (columns[common].astype(np.int32), weights[common]), (terms[~common], weights[~common])
 
     def _matrix(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Weights of the common terms, a row for each text."""
@@ -145,9 +160,9 @@ class Examples:
     @cached_property
     def common(self) -> np.ndarray:
         """Common terms of the examples; made by each worker, as it is much larger than what it is made from."""
-        return self._matrix(self._common).T.copy()
+        return self._matrix(self._common).T
 
-    def score(self, texts: Sequence[str | None], k: int) -> Iterator[tuple[float, list[int], list[float]]]:
+    def score(self, texts: Sequence[str | None], k: int) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
         """Score of each text, and the ids and cosines of the examples that voted."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             vectors = [self.vector(t) for t in texts[start:start + TEXTS_AT_ONCE]]
@@ -157,13 +172,13 @@ class Examples:
                 yield self._vote(terms, rare, cosines, k)
 
     def _vote(self, terms: np.ndarray, rare: tuple[np.ndarray, np.ndarray], known: np.ndarray,
-              k: int) -> tuple[float, list[int], list[float]]:
+              k: int) -> tuple[float, np.ndarray, np.ndarray]:
         if not len(terms) or not self.index.size:
-            return self.share_of_plain, [], []
+            return self.share_of_plain, self.ids[:0], np.empty(0)
         rows, cosines = self.index.top(*rare, k, known)
         votes, prior = cosines ** 3, self.share if terms[0] < self.vocabulary.telling else self.share_of_plain
         score = (votes @ self.toxic[rows] + PRIOR_VOTES * prior) / (votes.sum() + PRIOR_VOTES)
-        return float(score), self.ids[rows].tolist(), cosines.tolist()
+        return float(score), self.ids[rows], cosines
 
 
 def word_forms(word: str) -> tuple[str, ...]:

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 _TERM = re.compile(r"\w+")
+# Lower-case letters, digits and underscores; a space for every other ASCII character.
+_ASCII = bytes(ord(c.lower()) if _TERM.match(c) else 32 for c in map(chr, range(128))) + bytes(128)
 
 
 def terms(text: str | None) -> list[str]:
     """Lower-case runs of letters, digits and underscores, in order; none for null."""
-    return _TERM.findall(text.lower()) if text else []
+    if not text:
+        return []
+    return text.encode().translate(_ASCII).decode().split() if text.isascii() else _TERM.findall(text.lower())
 
 
 def count_words(text: Column) -> Column:
