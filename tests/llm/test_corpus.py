@@ -82,6 +82,19 @@ def test_similar_lines_match_all_pairs(spark, edits):
         (i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if _distance(texts[i], texts[j]) <= edits]
 
 
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    random.seed(6)
+    # Made up for the test: one sentence with another name in each line, and near copies of some lines.
+    names = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]
+    texts = [f"the parcel for {n} was handed over at the front door on the first day of the week" for n in names]
+    texts += [t.replace("front", "frond")[:-1] for t in texts[:20]] + [t.replace("parcel", "parcels") for t in texts[20:40]]
+    compared, within = [], lines._within
+    monkeypatch.setattr(lines, "_within", lambda pairs, *rest: compared.append(pairs.count()) or within(pairs, *rest))
+    found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "node bigint, line string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 400 + i) for i in range(40)]
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_repeated_lines(spark, odd_documents):
     a, b = "the first line of some length", "the last line, which is unlike it"
     documents = spark.createDataFrame([(1, f"{a}\nshort\n{b}"), (2, f"short\n{a}!"), (3, None), (4, a)], "doc_id bigint, text string")

@@ -5,7 +5,10 @@ is cut into at least one occurs unchanged in the other, near the same place.  Li
 are indexed by their segments and their length; every line looks up the few
 substrings that can match a segment of a line no longer than itself, and the
 pairs that meet are verified by their edit distance, computed in a band as
-wide as the limit.  Linked lines form classes, which keep one line.
+wide as the limit.  Where many lines share a segment, only those are compared
+that also agree on the rest of the text, but for one small place for each edit; so the
+comparisons do not grow with the square of a group of lines from one template.
+Linked lines form classes, which keep one line.
 
 Only DataFrame functions are used.  A line's 64-bit hash stands for its text; among a
 billion different lines two share one with a chance of 3 in 100.
@@ -19,13 +22,22 @@ result.  Further columns are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.llm.components import connected_components
 from weft.llm.storage import settle
 
 MAX_EDITS = 2
+# Lines that each line is compared with, at most, because they share one segment.
+MAX_SHARING = 16
+# The same for lines that share all but the places of their edits.
+MAX_AGREEING = 4
+# Parts that such a place is cut into where more lines agree.
+FINER = 8
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
@@ -68,6 +80,61 @@ def probe_keys(max_edits: int) -> Column:
     return F.array(*keys)
 
 
+def _rooms(max_edits: int) -> list[tuple[list[int], list[int]]]:
+    """Shifts of the texts between edits in a line up to ``max_edits`` longer, with the whole line as place of each edit."""
+    shifts = [(0, *s) for s in product(range(-max_edits, max_edits + 1), repeat=max_edits)]
+    return [(list(s), [0] * max_edits) for s in shifts
+            if s[-1] >= 0 and all(abs(after - before) <= 1 for before, after in zip(s, s[1:]))]
+
+
+def _rest_key(parts: int, max_edits: int) -> Column:
+    """Hash of a line without the ``places`` of its edits, which are parts of the shorter line."""
+    length, pieces = F.length("line") - F.col("shifts")[max_edits], []
+    for i in range(max_edits + 1):
+        start = F.floor(length * (F.col("places")[i - 1] + 1) / parts).cast("int") if i else F.lit(0)
+        end = F.floor(length * F.col("places")[i] / parts).cast("int") if i < max_edits else length
+        pieces.append(F.substring("line", start + F.col("shifts")[i] + 1, F.greatest(end - start, F.lit(0))))
+    return F.xxhash64(length, "places", *pieces)
+
+
+def _crowded_pairs(crowd: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``crowd`` (``node``, ``line``), which share much of their text, within ``max_edits`` edits.
+
+    Two such lines are equal but for one place for each edit.  Places are made
+    smaller, step by step, only where more than ``MAX_AGREEING`` lines agree on
+    all the rest, down to single characters.
+    """
+    spark, parts, pairs = crowd.sparkSession, 1, []
+    places = F.broadcast(spark.createDataFrame([(list(p),) for p in product(range(FINER), repeat=max_edits)], "part array<int>"))
+    rooms = crowd.crossJoin(F.broadcast(spark.createDataFrame(_rooms(max_edits), "shifts array<int>, places array<int>")))
+    while True:
+        parts *= FINER
+        same_key = Window.partitionBy("key")
+        rooms = rooms.crossJoin(places).withColumn(
+            "places", F.zip_with("places", "part", lambda place, part: place * FINER + part)).where(
+            F.col("places") == F.sort_array("places"))
+        rooms = rooms.select(
+            "node", "shifts", "places", _rest_key(parts, max_edits).alias("key"),
+            (F.length("line") - F.col("shifts")[max_edits] <= parts).alias("smallest"),
+            F.forall("shifts", lambda s: s == 0).alias("indexed"))
+        rooms = settle(rooms.withColumn("found", F.count_if("indexed").over(same_key)).withColumn(
+            "rows", F.count("*").over(same_key)).where("found > 0 and rows > 1"), "line-places")
+        few = rooms.where(F.col("smallest") | (F.col("found") <= MAX_AGREEING))
+        pairs.append(few.select(F.col("node").alias("other"), "key").join(few.where("indexed").select("node", "key"), "key").where(
+            "node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+        rooms = rooms.where(~F.col("smallest") & (F.col("found") > MAX_AGREEING)).select("node", "shifts", "places")
+        if rooms.isEmpty():
+            return _within(reduce(DataFrame.union, pairs).distinct(), crowd, max_edits).select("a", "b")
+        rooms = rooms.join(crowd, "node")
+
+
+def _within(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Those of ``pairs`` that are within ``max_edits`` edits, with the ``line`` of ``a``."""
+    first = pairs.join(lines.select(F.col("node").alias("a"), "line"), "a")
+    return first.join(lines.select(F.col("node").alias("b"), F.col("line").alias("other_line")), "b").where(
+        F.levenshtein("line", "other_line", max_edits) >= 0).select("a", "b", "line")
+
+
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """All pairs ``a``, ``b`` of ``lines`` (``node``, distinct ``line``) within ``max_edits`` edits.
 
@@ -75,13 +142,19 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     If ``lines`` is partitioned by ``node``, its texts are not moved again.
     """
     lines = lines.where(F.length("line") > max_edits)
-    indexed = lines.select("node", F.explode(segment_keys(max_edits)).alias("key"))
+    same_key = Window.partitionBy("key")
+    indexed = lines.select("node", F.explode(segment_keys(max_edits)).alias("key")).select(
+        "node", "key", (F.count("*").over(same_key) > MAX_SHARING).alias("crowded"), F.min("node").over(same_key).alias("least")).where(
+        "not crowded or node = least")
     probes = lines.select(F.col("node").alias("other"), F.explode(probe_keys(max_edits)).alias("key"))
-    pairs = probes.join(indexed, "key").where("node <> other").select(
+    # A line that meets a crowd is paired with itself, which brings its text along.
+    pairs = probes.join(indexed, "key").where("crowded or node <> other").withColumn(
+        "node", F.when(F.col("crowded"), F.col("other")).otherwise(F.col("node"))).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    first = pairs.join(lines.select(F.col("node").alias("a"), "line"), "a")
-    return first.join(lines.select(F.col("node").alias("b"), F.col("line").alias("other_line")), "b").where(
-        F.levenshtein("line", "other_line", max_edits) >= 0).select("a", "b")
+    found = settle(_within(pairs, lines, max_edits).withColumn("line", F.when(F.col("a") == F.col("b"), F.col("line"))),
+                   "line-pairs")
+    links, crowd = found.where("a <> b").select("a", "b"), found.where("a = b").select(F.col("a").alias("node"), "line")
+    return links if crowd.isEmpty() else links.union(_crowded_pairs(crowd, max_edits)).distinct()
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
