@@ -2,9 +2,9 @@
 
 One tokenizer is a byte-level vocabulary, the other a vocabulary of pieces
 with byte fallback.  Both are read as bytes of a space and the text, so a
-token is a range of bytes.  In batches of documents, an as-of merge keyed by
-document finds for each token start the other side's token that covers it;
-the matches of both directions are all overlaps.  Bytes where tokens of both
+token is a range of bytes.  In batches of documents, each byte is marked where
+a token starts, and counting the marks gives the token that covers a byte; the
+tokens of both sides at every mark are all overlaps.  Bytes where tokens of both
 sides end cut the sequences into groups.
 
 Defined cases: a null or empty text has no tokens, nor has one that the
@@ -106,32 +106,24 @@ def token_pair(byte_level_path: str, piece_path: str) -> TokenPair:
     return TokenPair(byte_level_path, piece_path)
 
 
-def _covering(starts: pd.DataFrame, tokens: pd.DataFrame) -> pd.DataFrame:
-    """For each token of ``starts`` the token of the other side that covers its first byte."""
-    return pd.merge_asof(starts, tokens, on="start", by="document")
-
-
 def align(ids: list[tuple[bytes, bytes]], lengths: list[np.ndarray]) -> list[tuple[np.ndarray, ...]]:
     """The columns of ``ALIGNED`` after ``doc_id`` for the token ids of a batch of documents."""
-    sides, tokens, ends, bounds = [], [], [], []
-    for side, name in enumerate("ab"):
+    sides, starts, covering, bounds = [], [], [], []
+    for side in range(2):
         parts = [np.frombuffer(pair[side], np.int32) for pair in ids]
-        sizes = np.array([len(p) for p in parts])
-        token = np.concatenate(parts)
-        end = np.cumsum(lengths[side][token])
+        sizes = lengths[side][np.concatenate(parts)]
+        # Bytes count on from document to document, alike on both sides.
+        start = np.zeros(sizes.sum(), bool)
+        start[np.cumsum(sizes) - sizes] = True
         sides.append(parts)
-        ends.append(end)
-        bounds.append(np.append(0, np.cumsum(sizes)))
-        # Bytes count on from document to document, so that the starts are in order.
-        tokens.append(pd.DataFrame({"document": np.repeat(np.arange(len(ids)), sizes),
-                                    "start": end - lengths[side][token], name: np.arange(len(token))}))
-    overlaps = pd.concat([_covering(*tokens), _covering(*tokens[::-1])])[["a", "b"]].to_numpy()
-    # As one number each, in order of the first side's tokens; tokens that start together were found twice.
-    links = np.sort(overlaps[:, 0] << 32 | overlaps[:, 1])
-    links = links[np.diff(links, prepend=-1) > 0]
-    links_a, links_b = links >> 32, links & 0xFFFFFFFF
-    common = np.intersect1d(*ends, assume_unique=True)
-    group_ends = [np.searchsorted(end, common) + 1 for end in ends]
+        starts.append(start)
+        covering.append(np.cumsum(start) - 1)
+        bounds.append(np.append(0, np.cumsum(list(map(len, parts)))))
+    # Two tokens overlap from the byte on where the later one starts.
+    either, both = np.flatnonzero(starts[0] | starts[1]), np.flatnonzero(starts[0] & starts[1])
+    links_a, links_b = [tokens[either] for tokens in covering]
+    # A group ends where the next one starts.
+    group_ends = [np.append(tokens[both[1:]], bound[-1])[:len(both)] for tokens, bound in zip(covering, bounds)]
 
     link_bounds = np.searchsorted(links_a, bounds[0])
     group_bounds = np.searchsorted(group_ends[0], bounds[0], side="right")
