@@ -1,9 +1,12 @@
 """Sessions, visitors, related keywords, price history and the jobs over text folders."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests import brute
 from weft.plans import catalog, sales, searchlog
 from weft.streaming import jobs
@@ -54,6 +57,28 @@ def test_session_edges(spark):
         ("b", at(3, 0, 0), at(3, 0, 30), 3, 1), ("c", at(1, 5, 0), at(1, 5, 0), 1, 0)]
 
 
+@pytest.mark.parametrize("gap", [timedelta(minutes=30), timedelta(hours=5), timedelta(hours=30)])
+def test_sessions_over_midnight(spark, gap):
+    from weft.operators.visits import search_sessions
+    # Made-up searches: a client who never stops, some who come now and then, and rows without address, time or keywords.
+    draw, start = random.Random(7), datetime(2020, 2, 27, 12)
+    searches = [(start + timedelta(minutes=20 * i), "busy", [f"w{i % 9}", f"w{i % 4}"]) for i in range(300)]
+    searches += [(start + timedelta(minutes=15 * draw.randrange(700)), f"c{draw.randrange(12)}",
+                  draw.choices("xyz", k=draw.randrange(4))) for _ in range(600)]
+    odd = [(None, "a", ["x"]), (start, None, ["x"]), (None, None, None), (start, "none", None), (start, "null", [None, "x", "x"])]
+    df = spark.createDataFrame(searches + odd, "ts timestamp_ntz, ip string, keywords array<string>")
+    found = search_sessions(df, f"{gap.total_seconds() / 60:.0f} minutes")
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [*_sessions(searches, gap), ("none", start, start, 1, 0), ("null", start, start, 1, 1)])
+
+
+def test_sessions_inside_a_day_are_complete_where_their_searches_meet(spark):
+    from weft.operators.visits import search_sessions
+    df = spark.createDataFrame([], "ip string, ts timestamp_ntz, keywords array<string>")
+    plan = search_sessions(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Window")]
+
+
 def test_daily_visitors_match_rules(spark, tables):
     days, seen, expected = defaultdict(list), set(), []
     for ts, ip, _ in _searches(tables):

@@ -1,8 +1,10 @@
 """Row numbering and running totals: dense, exact and partition-free."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
-from weft.operators.ordering import range_count, running_total, sort_by_key, top_per_group, with_row_index
+from weft.operators.ordering import range_count, running_total, sort_by_key, top_per_group, with_neighbour, with_row_index
 
 
 def _bag(spark):
@@ -52,3 +54,18 @@ def test_ranges_grow_with_the_rows(spark):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert range_count(spark.range(10), rows_per_range=100) == least
     assert [range_count(spark.range(n * 100 * least), rows_per_range=100) for n in (2, 4)] == [2 * least, 4 * least]
+
+
+def test_neighbours_within_a_distance(spark):
+    start = datetime(2020, 2, 28, 20)
+    times = {k: [start + timedelta(minutes=i * i * n) for i in range(30)] for k, n in (("a", 3), ("b", 11))}
+    df = spark.createDataFrame([(k, t) for k, ts in times.items() for t in ts] + [(None, start), ("a", None)],
+                               "k string, t timestamp_ntz")
+    for minutes in (45, 60 * 30):
+        for following in (False, True):
+            got = with_neighbour(df, "k", "t", "other", following, f"{minutes} minutes").select("k", "t", "other")
+            expected = []
+            for k, ts in times.items():
+                for t, other in zip(ts, [*ts[1:], None] if following else [None, *ts]):
+                    expected.append((k, t, other if other and abs(t - other) <= timedelta(minutes=minutes) else None))
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)

Search sessions: finish sessions inside a day where their searches meet

Symptom: search_sessions_job shuffled 870 MB and read 964 MB for 43 MB of search log, since every search and keyword was dealt out again for each join and count.
Evidence: the profiler showed 22 exchanges, 5 merge joins and 19 sorts; three stages moved all keywords to count distinct ones per session.
Fix: only searches that close to midnight look for a neighbour on another day, sessions inside one day are counted in the task that has their searches, and only sessions that may cross midnight are moved once more.
Effect: at 1 GB of input CPU 1078 -> 529 s, shuffle 8.88 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 621 -> 738 MB; at 6 GB of input CPU 5741 -> 2307 s, shuffle 53.47 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 8.16 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1022 -> 518 s, shuffle 8.88 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 621 -> 738 MB.

@@ -139,17 +139,28 @@ def top_per_group(df: DataFrame, by: Sequence[str], score: str, item: str,
                     F.negative(F.col("_best.s")).alias(score_alias or score)))
 
 
-def with_neighbour(df: DataFrame, key: str, time: str, out_col: str, following: bool = False) -> DataFrame:
+def with_neighbour(df: DataFrame, key: str, time: str, out_col: str, following: bool = False,
+                   within: str | None = None) -> DataFrame:
     """Add ``out_col``: the ``time`` of the row before (or ``following``) of the same ``key``; NULL at the end.
 
     Rows meet per key and day (kept as ``_day``), so a hot key spreads over
     tasks; the first or last row of a day gets its neighbour from a table
-    with one row per key and day.
+    with one row per key and day.  Rows without a key or time are left out.
+
+    With ``within``, an interval such as ``30 minutes``, neighbours further
+    away count as none.  Only rows that close to midnight can then have one
+    on another day, so that table is made from those rows alone.
     """
     edge, move = (F.min, F.lead) if following else (F.max, F.lag)
-    dated = df.withColumn("_day", F.to_date(time))
+    dated = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_day", F.to_date(time))
+    edges, found = dated, F.coalesce("_near", "_beyond")
+    if within:
+        most = F.expr(f"INTERVAL {within}")
+        edges = dated.where((F.col(time) - most < F.col("_day")) | (F.col(time) + most >= F.date_add("_day", 1)))
+        earlier, later = (F.col(time), found) if following else (found, F.col(time))
+        found = F.when(later <= earlier + most, found)
     beyond = move("_edge").over(Window.partitionBy(key).orderBy("_day"))
-    days = dated.groupBy(key, "_day").agg(edge(time).alias("_edge")).select(key, "_day", beyond.alias("_beyond"))
+    days = edges.groupBy(key, "_day").agg(edge(time).alias("_edge")).select(key, "_day", beyond.alias("_beyond"))
     near = move(time).over(Window.partitionBy(key, "_day").orderBy(time))
-    return (dated.withColumn("_near", near).join(days, [key, "_day"])
-            .withColumn(out_col, F.coalesce("_near", "_beyond")).drop("_near", "_beyond"))
+    return (dated.withColumn("_near", near).join(days.where("_beyond IS NOT NULL"), [key, "_day"], "left")
+            .withColumn(out_col, found).drop("_near", "_beyond"))

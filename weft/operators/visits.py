@@ -8,30 +8,49 @@ from pyspark.sql import functions as F
 from weft.operators.ordering import with_neighbour
 
 
+def _sessions(searches: DataFrame, *keys: str) -> DataFrame:
+    """One row per session, the searches that agree in ``keys``: their last time, number and distinct keywords.
+
+    Only keywords of sessions with several searches are compared between rows;
+    an ``_alone`` search counts its own.
+    """
+    own = F.when(F.col("_alone"), F.array_size(F.array_distinct(F.array_compact("keywords"))))
+    words = searches.select(*keys, "ts", own.alias("_own"), F.posexplode_outer(
+        F.when(~F.col("_alone"), F.col("keywords"))).alias("_i", "_word"))
+    return words.groupBy(*keys).agg(
+        F.max("ts").alias("session_end"), F.count_if(F.coalesce("_i", F.lit(0)) == 0).alias("searches"),
+        (F.count_distinct("_word") + F.coalesce(F.max("_own"), F.lit(0))).alias("keywords"))
+
+
 def search_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Searches of each ``ip`` grouped into sessions that end after more than ``gap`` of silence.
 
     Returns ip, session_start, session_end, searches, and keywords, the number
-    of distinct ones.  Sessions are first formed inside each day, where a busy
-    client's rows spread over tasks, and then joined across midnight.
+    of distinct ones.  The searches of a client and day meet in one task, so a
+    busy client's rows spread over tasks.  Most sessions are complete there;
+    only the searches of those that may cross midnight move once more.
     """
-    seen = with_neighbour(records.select("ip", "ts", "keywords"), "ip", "ts", "_before")
-    begins = F.col("_before").isNull() | (F.col("ts") > F.col("_before") + F.expr(f"INTERVAL {gap}"))
-    so_far = Window.partitionBy("ip", "_day").orderBy("ts")
-    # Searches that continue the session of an earlier day have no start of their own; midnight stands for it.
-    started = seen.withColumn("_start", F.max(F.when(begins, F.col("ts"))).over(so_far))
-    parts = started.withColumn("_part", F.coalesce("_start", F.col("_day").cast("timestamp_ntz")))
-    ordered = Window.partitionBy("ip").orderBy("_part")
-    stitched = parts.groupBy("ip", "_part").agg(
-        F.max("_start").alias("_start"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n")).withColumn(
-        "session_start", F.max("_start").over(ordered))
-    words = parts.select("ip", "_part", F.explode("keywords").alias("keyword")).distinct()
-    distinct = words.join(stitched.select("ip", "_part", "session_start"), ["ip", "_part"]).groupBy(
-        "ip", "session_start").agg(F.count_distinct("keyword").alias("keywords"))
-    sessions = stitched.groupBy("ip", "session_start").agg(
-        F.max("_end").alias("session_end"), F.sum("_n").alias("searches"))
-    return sessions.join(distinct, ["ip", "session_start"], "left").select(
-        "ip", "session_start", "session_end", "searches", F.coalesce("keywords", F.lit(0)).alias("keywords"))
+    seen = with_neighbour(records.select("ip", "ts", "keywords"), "ip", "ts", "_before", within=gap)
+    day = Window.partitionBy("ip", "_day")
+    begins = F.col("_before").isNull()
+    # Searches that continue the session of an earlier day have no start of their own.
+    started = seen.select(
+        "ip", "_day", "ts", "keywords", F.max(F.when(begins, F.col("ts"))).over(day.orderBy("ts")).alias("session_start"),
+        (begins & F.lead(begins, 1, True).over(day.orderBy("ts"))).alias("_alone"))
+    goes_on = ((F.max("ts").over(day) + F.expr(f"INTERVAL {gap}") >= F.date_add("_day", 1))
+               & (F.col("session_start") == F.max("session_start").over(day)))
+    parts = started.withColumn("_crosses", F.col("session_start").isNull() | goes_on)
+    columns = ["ip", "session_start", "session_end", "searches", "keywords"]
+    # The day among the keys tells Spark that the rows of these sessions are already together.
+    inside = _sessions(parts.where("NOT _crosses"), "ip", "_day", "session_start").select(*columns)
+
+    crossing = parts.where("_crosses")
+    earlier = Window.partitionBy("ip").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    begun = crossing.groupBy("ip", "_day").agg(F.max("session_start").alias("_start")).select(
+        "ip", "_day", F.max("_start").over(earlier).alias("_begun"))
+    joined = crossing.join(begun, ["ip", "_day"], "left").withColumn(
+        "session_start", F.coalesce("session_start", "_begun")).withColumn("_alone", F.lit(False))
+    return inside.unionByName(_sessions(joined, "ip", "session_start").select(*columns))
 
 
 def daily_visitors(records: DataFrame) -> DataFrame:
