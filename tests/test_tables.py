@@ -60,6 +60,20 @@ def test_small_updates_write_one_part(spark, tmp_path):
         before = after
 
 
+def test_updates_are_merged_without_a_copy_in_the_table(spark, tmp_path, monkeypatch):
+    table, written, write = str(tmp_path / "t"), [], store._write_parts
+    monkeypatch.setattr(store, "_write_parts", lambda df, folder, part: written.append(folder) or write(df, folder, part))
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = lambda *r: spark.createDataFrame(list(r), "row_key string, cell string")
+    store.upsert_keyed_table(spark, table, rows(("a", "1"), ("b", "2"), ("c", "3")))
+    # Made-up updates: a repeated one, one without a value, a new key and one that is missing.
+    merged = store.upsert_keyed_table(spark, table, rows(("a", "x"), ("a", "x"), ("b", None), ("d", "4"), (None, "5")))
+    assert written == [f"{table}/v00000001/rows", f"{table}/v00000002/rows"]
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(
+        [("a", "x"), ("b", "2"), ("c", "3"), ("d", "4"), (None, "5")], key=str)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
 def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
     table = str(tmp_path / "t")
     store.upsert_keyed_table(spark, table, spark.createDataFrame([("a", "1")], "row_key string, cell string"))

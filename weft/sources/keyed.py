@@ -14,12 +14,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weft.session import remove_folder
-
 KEY = "row_key"
 # Parts of a new table.  More of them make small updates of large tables cheaper.
 PARTS = 16
@@ -177,12 +176,15 @@ def upsert_keyed_table(spark: SparkSession, path: str, updates: DataFrame, key:
     if version is None:
         version, written = TableVersion(parts, changes.schema, {}), _write_parts(changes, f"{target}/rows", part)
     else:
-        touched = _write_parts(changes, f"{target}/updates", part)
-        changes = spark.read.schema(changes.schema).parquet(*touched.values()) if touched else changes.limit(0)
-        merged = merge_updates(version.read(spark, path, list(touched)), changes, key)
-        written = _write_parts(merged, f"{target}/rows", part)
+        # Kept on the executors' disks, as they tell the parts to read before they are merged.
+        changes = changes.persist(StorageLevel.DISK_ONLY)
+        try:
+            touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
+            merged = merge_updates(version.read(spark, path, touched), changes, key)
+            written = _write_parts(merged, f"{target}/rows", part)
+        finally:
+            changes.unpersist()
         version.schema = merged.schema
-        remove_folder(spark, f"{target}/updates")
     # Relative folders, so that a table can be moved.
     version.folders |= {p: folder[len(path) + 1:] for p, folder in written.items()}
     _complete(spark, target, version)
