@@ -74,6 +74,14 @@ def test_updates_are_merged_without_a_copy_in_the_table(spark, tmp_path, monkeyp
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
 
 
+def test_localities_are_written_once(spark, odd, monkeypatch):
+    written, write = [], store._write_parts
+    monkeypatch.setattr(store, "_write_parts", lambda df, folder, part: written.append(folder) or write(df, folder, part))
+    tables.update_localities(spark, odd)
+    assert ["/".join(folder.split("/")[-3:]) for folder in written] == [
+        "connections/v00000001/rows", "cities/v00000001/rows", "connections/v00000002/rows"]
+
+
 def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
     table = str(tmp_path / "t")
     store.upsert_keyed_table(spark, table, spark.createDataFrame([("a", "1")], "row_key string, cell string"))
